@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_CHUNK_ROWS = 2_000_000
 _CHUNK = "_chunk"
@@ -281,3 +282,92 @@ def with_neighbors(
         *[F.col(c) if c in keys else F.col(f"_me.{c}").alias(c) for c in df.columns if c in keys or c in own],
         *[F.col(_neighbor_name(o)) for o in offsets],
     )
+
+
+def trailing_range(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    lower: int,
+    aggs: Sequence[Running],
+    *,
+    target_rows: int = DEFAULT_CHUNK_ROWS,
+    plan: ChunkPlan | None = None,
+) -> DataFrame:
+    """Aggregate, per row, the rows of its key with ``time - lower <= t <= time``.
+
+    Rows at equal times see each other. Kinds ``sum``, ``count``, ``max`` and
+    ``min`` are supported. In chunked mode each row is also copied, as a
+    read-only *halo* row, into the next chunk when it lies within ``lower`` of
+    that chunk's start, so every frame is complete inside one chunk.
+    """
+    keys = list(keys)
+    plan = plan or plan_chunks(df, time_col, target_rows)
+    if plan.single:
+        w = Window.partitionBy(*keys).orderBy(F.col(time_col)).rangeBetween(-lower, 0)
+        out = df
+        for a in aggs:
+            out = out.withColumn(a.name, _within(a.kind, a.expr, w))
+        return out
+    width = max(plan.width, lower + 1)
+    chunk = F.floor(F.col(time_col) / F.lit(width)).cast("long")
+    next_start = (chunk + 1) * F.lit(width)
+    staged = df.select(
+        "*",
+        *[a.expr.alias(f"_v_{a.name}") for a in aggs],
+        F.explode(
+            F.when(F.col(time_col) + F.lit(lower) >= next_start, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        ).alias("_halo"),
+    ).withColumn(_CHUNK, chunk + F.col("_halo"))
+    w = Window.partitionBy(*keys, _CHUNK).orderBy(F.col(time_col)).rangeBetween(-lower, 0)
+    out = staged
+    for a in aggs:
+        out = out.withColumn(a.name, _within(a.kind, F.col(f"_v_{a.name}"), w))
+    return out.where(F.col("_halo") == 0).drop("_halo", _CHUNK, *[f"_v_{a.name}" for a in aggs])
+
+
+def keyed_scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    start,
+    step,
+    finish,
+    schema: str,
+) -> DataFrame:
+    """Run sequential per-key logic over rows sorted along ``order``.
+
+    Rows are hash-partitioned on ``keys`` and sorted within each partition;
+    Arrow batches then stream through ``step`` one row at a time, so memory
+    holds only the current key's state, however many rows the key has.
+
+    ``start(key) -> state``; ``step(state, row) -> (state, out_rows)`` with
+    ``row`` a dict; ``finish(state) -> out_rows`` at the end of each key.
+    Output rows are tuples matching DDL ``schema``.
+    """
+    import pandas as pd
+
+    keys, order = list(keys), list(order)
+    out_cols = [f.name for f in StructType.fromDDL(schema).fields]
+
+    def run(batches):
+        current, state, buf = None, None, []
+        for pdf in batches:
+            for row in pdf.to_dict("records"):
+                k = tuple(row[c] for c in keys)
+                if k != current:
+                    if current is not None:
+                        buf.extend(finish(state))
+                    current, state = k, start(k)
+                state, emitted = step(state, row)
+                buf.extend(emitted)
+            if buf:
+                yield pd.DataFrame.from_records(buf, columns=out_cols)
+                buf = []
+        if current is not None:
+            buf.extend(finish(state))
+        if buf:
+            yield pd.DataFrame.from_records(buf, columns=out_cols)
+
+    arranged = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
+    return arranged.mapInPandas(run, schema)
