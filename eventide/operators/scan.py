@@ -354,7 +354,7 @@ def keyed_scan(
         current, state, buf = None, None, []
         for pdf in batches:
             for row in pdf.to_dict("records"):
-                k = tuple(row[c] for c in keys)
+                k = tuple(None if pd.isna(row[c]) else row[c] for c in keys)
                 if k != current:
                     if current is not None:
                         buf.extend(finish(state))
