@@ -39,13 +39,18 @@ class ChunkPlan:
     column: str
     width: int
     chunks: int
+    is_time: bool = False
 
     @property
     def single(self) -> bool:
         return self.chunks <= 1
 
     def expr(self) -> Column:
-        return F.floor(F.col(self.column) / F.lit(self.width)).cast("long")
+        return F.floor(_numeric(F.col(self.column), self.is_time) / F.lit(self.width)).cast("long")
+
+
+def _numeric(col: Column, is_time: bool) -> Column:
+    return F.unix_micros(col) if is_time else col
 
 
 def plan_chunks(df: DataFrame, column: str, target_rows: int = DEFAULT_CHUNK_ROWS) -> ChunkPlan:
@@ -53,15 +58,17 @@ def plan_chunks(df: DataFrame, column: str, target_rows: int = DEFAULT_CHUNK_ROW
 
     Runs one small aggregate (min, max, count) over a single column.
     """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    is_time = df.schema[column].dataType.typeName() in ("timestamp", "timestamp_ntz")
+    c = _numeric(F.col(column), is_time)
+    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
-        return ChunkPlan(column, 1, 1)
+        return ChunkPlan(column, 1, 1, is_time)
     n, lo, hi = int(row["n"]), int(row["lo"]), int(row["hi"])
     chunks = max(1, -(-n // max(1, target_rows)))
     if chunks == 1:
-        return ChunkPlan(column, max(1, hi - lo + 1), 1)
+        return ChunkPlan(column, max(1, hi - lo + 1), 1, is_time)
     width = max(1, -(-(hi - lo + 1) // chunks))
-    return ChunkPlan(column, width, chunks)
+    return ChunkPlan(column, width, chunks, is_time)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from eventide.operators.scan import DEFAULT_CHUNK_ROWS, with_position
 
 
 def _flatten(grouped: DataFrame, keys: Sequence[str], start: str = "window_start", end: str = "window_end") -> DataFrame:
-    rest = [c for c in grouped.columns if c not in keys and c not in ("_w", "_n")]
+    rest = [c for c in grouped.columns if c not in keys and c not in ("_w", "_no_aggregate")]
     return grouped.select(*keys, F.col("_w.start").alias(start), F.col("_w.end").alias(end), *rest)
 
 
@@ -27,7 +27,7 @@ def tumble(df: DataFrame, keys: Sequence[str], time_col: str, size: str, aggs: S
 
     With no aggregates it returns the distinct ``(keys, window)`` pairs.
     """
-    aggs = list(aggs) or [F.count(F.lit(1)).alias("_n")]
+    aggs = list(aggs) or [F.count(F.lit(1)).alias("_no_aggregate")]
     return _flatten(df.groupBy(*keys, F.window(time_col, size).alias("_w")).agg(*aggs), keys)
 
 
