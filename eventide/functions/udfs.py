@@ -189,3 +189,29 @@ def lateral_words(lines: DataFrame, col: str, blocked: str, outer: bool = False,
     gen = F.inline_outer(pairs) if outer else F.inline(pairs)
     keep = [c for c in lines.columns if c != col]
     return lines.select(*keep, gen)
+
+
+def register_split_words(spark: SparkSession, name: str = "split_words", blocked: str = "redacted"):
+    """Register a Python table function ``name(text)`` yielding ``(word, len)`` for SQL ``LATERAL`` joins.
+
+    Text containing ``blocked`` yields nothing. It runs row by row in Python,
+    so the built-in :func:`lateral_words` is the faster choice in DataFrame
+    code; this form serves SQL users who call a table function by name.
+    """
+    import re
+
+    from pyspark.sql.functions import udtf
+
+    spaces = re.compile(" +")
+
+    @udtf(returnType="word: string, len: int")
+    class SplitWords:
+        def eval(self, text: str):
+            if text is None or blocked in text:
+                return
+            for piece in spaces.split(text):
+                if piece:
+                    yield piece, len(piece)
+
+    spark.udtf.register(name, SplitWords)
+    return SplitWords

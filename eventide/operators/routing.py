@@ -45,3 +45,15 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
 def co_map(a: DataFrame, b: DataFrame, fa: Callable[[DataFrame], DataFrame], fb: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge two differently shaped inputs, mapping each with its own projection first."""
     return fa(a).unionByName(fb(b))
+
+
+def redistribute(df: DataFrame, n: int, *keys: str) -> DataFrame:
+    """Spread rows over ``n`` partitions, by hash of ``keys`` when given, else evenly; contents unchanged."""
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
+def sql_query(spark, text: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL ``text`` over DataFrames registered as temporary views under the given names."""
+    for name, frame in tables.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(text)

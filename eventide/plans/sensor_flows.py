@@ -405,3 +405,22 @@ def keyed_process(spark: SparkSession, base: str) -> DataFrame:
         return state, out
 
     return keyed_scan(rows, ["id"], ["seq"], start, step, lambda s: [], "id string, seq long, kind string, value long")
+
+
+# ---------------------------------------------------------------- catalogs
+
+def catalog_table_read(spark: SparkSession, base: str, db: str = "eventide_metastore") -> DataFrame:
+    """Read same-named ``sensor_log`` tables from a metastore database and the default namespace.
+
+    The metastore entry is an external table over the stored log; the bare
+    name is a temporary view of the same log, so each reading appears once
+    per catalog.
+    """
+    from eventide.sources.catalog import register_external_table, same_named_tables
+    from eventide.sources.tables import table_path
+
+    folder = new_work_dir(spark, "metastore_table")
+    read_table(spark, base, "sensor_log").write.parquet(folder)
+    register_external_table(spark, db, "sensor_log_copy", folder)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW sensor_log_copy AS SELECT * FROM parquet.`{table_path(base, 'sensor_log')}`")
+    return same_named_tables(spark, db, "sensor_log_copy")

@@ -26,6 +26,38 @@ def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataF
     return spark.read.schema(_schema(schema)).json(path)
 
 
+_INTEGRAL = {"tinyint", "smallint", "int", "bigint"}
+
+
+def parse_delimited(df: DataFrame, col: str, schema: str | StructType, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Split text column ``col`` on ``sep`` and cast to ``schema``: (parsed rows, rejected rows).
+
+    A line is rejected when it has a different number of fields, or a field
+    fails its cast (integral fields must be plain base-10 integers in range).
+    Rejects keep every input column. Both outputs come from one pass.
+    """
+    schema = _schema(schema)
+    parts = F.split(F.col(col), sep, -1)
+    casts, oks = [], [F.size(parts) == len(schema.fields)]
+    for i, f in enumerate(schema.fields):
+        raw = parts.getItem(i)
+        if f.dataType.simpleString() in _INTEGRAL:
+            val = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast(f.dataType))
+        elif f.dataType.simpleString() == "string":
+            val = raw
+        else:
+            val = raw.try_cast(f.dataType)
+        casts.append(val.alias(f.name))
+        oks.append(val.isNotNull())
+    ok = F.lit(True)
+    for o in oks:
+        ok = ok & o
+    staged = df.select("*", F.coalesce(ok, F.lit(False)).alias("_ok"), F.struct(*casts).alias("_rec"))
+    parsed = staged.where("_ok").select("_rec.*")
+    rejected = staged.where(~F.col("_ok")).drop("_ok", "_rec")
+    return parsed, rejected
+
+
 def _refuse_updating(df: DataFrame) -> None:
     if df.isStreaming:
         raise ValueError(

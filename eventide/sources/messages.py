@@ -26,6 +26,24 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.when(F.abs(ms) <= F.lit(_MAX_MS), F.timestamp_millis(ms))
 
 
+def read_message_bus(spark: SparkSession, servers: str, topic: str, starting: str = "earliest", streaming: bool = True) -> DataFrame:
+    """Records of ``topic`` from a Kafka-compatible bus, in the message-log shape.
+
+    Needs Spark's Kafka connector package on the classpath. ``starting`` is
+    ``earliest`` or ``latest``; only committed records are read.
+    """
+    reader = spark.readStream if streaming else spark.read
+    raw = (
+        reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+        .option("startingOffsets", starting).option("kafka.isolation.level", "read_committed").load()
+    )
+    return raw.select(
+        "topic", "partition", "offset",
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("msg_ts"),
+    )
+
+
 def parse_csv_values(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``id,ts,vc`` payloads into (valid rows, quarantined records).
 
