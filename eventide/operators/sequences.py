@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_CHUNK_ROWS, Running, running, with_neighbors, with_position
+from eventide.operators.scan import DEFAULT_CHUNK_ROWS, Running, plan_chunks, running, with_neighbors, with_position
 
 
 def first_after(
@@ -55,18 +55,33 @@ def later_pairs(
     order: Sequence[str],
     first_name: str,
     second_name: str,
+    *,
+    inclusive: bool = False,
+    target_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Every pair of a row of ``firsts`` and a later row of ``seconds`` with equal keys.
 
-    Returns keys plus structs ``first_name`` and ``second_name`` holding each
-    side's columns. The work is proportional to the number of pairs.
+    "Later" compares ``order`` (at-or-after with ``inclusive``). Returns keys
+    plus structs ``first_name`` and ``second_name`` holding each side's
+    columns. The work is proportional to the number of pairs. When the input
+    is large, ``seconds`` is cut into chunks of ``order[0]`` and each first
+    row is sent only to its own chunk and the later chunks of its key, so the
+    pairs of one busy key are produced by many tasks.
     """
-    keys = list(keys)
+    keys, order = list(keys), list(order)
     a = firsts.select(*keys, F.struct(*[F.col(c) for c in firsts.columns if c not in keys]).alias(first_name))
     b = seconds.select(*keys, F.struct(*[F.col(c) for c in seconds.columns if c not in keys]).alias(second_name))
     pos_a = F.struct(*[F.col(f"{first_name}.{c}") for c in order])
     pos_b = F.struct(*[F.col(f"{second_name}.{c}") for c in order])
-    return a.join(b, keys).where(pos_a < pos_b)
+    later = (pos_a <= pos_b) if inclusive else (pos_a < pos_b)
+    plan = plan_chunks(seconds, order[0], target_rows)
+    if plan.single:
+        return a.join(b, keys).where(later)
+    chunk_of = lambda side: F.floor(F.col(f"{side}.{order[0]}") / F.lit(plan.width)).cast("long")
+    b = b.withColumn("_c", chunk_of(second_name))
+    last = b.groupBy(*keys).agg(F.max("_c").alias("_last"))
+    a = a.join(last, keys).withColumn("_c", F.explode(F.sequence(chunk_of(first_name), F.col("_last")))).drop("_last")
+    return a.join(b, [*keys, "_c"]).where(later).drop("_c")
 
 
 def segment_ids(
@@ -104,11 +119,9 @@ def runs_within_segments(
     seg = segment_ids(df, keys, order, stop, "_seg", target_rows=target_rows)
     stages = seg.where(stage)
     numbered = with_position(stages, [*keys, "_seg"], order, "_k", target_rows=target_rows)
-    own = [c for c in df.columns if c not in keys]
-    a = numbered.select(*keys, "_seg", F.col("_k").alias("_ka"), F.struct(*own).alias("first"))
-    b = numbered.select(*keys, "_seg", F.col("_k").alias("_kb"), F.struct(*own).alias("last"))
-    pairs = a.join(b, [*keys, "_seg"]).where(F.col("_ka") <= F.col("_kb"))
-    return pairs.select(*keys, "first", "last", (F.col("_kb") - F.col("_ka") + 1).cast("int").alias("n"))
+    pairs = later_pairs(numbered, numbered, [*keys, "_seg"], ["_k"], "first", "last", inclusive=True, target_rows=target_rows)
+    n = (F.col("last._k") - F.col("first._k") + 1).cast("int").alias("n")
+    return pairs.select(*keys, F.col("first").dropFields("_k").alias("first"), F.col("last").dropFields("_k").alias("last"), n)
 
 
 def skip_past_last(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_CHUNK_ROWS, with_position
+from eventide.operators.scan import DEFAULT_CHUNK_ROWS, Running, null_safe_join, running, with_neighbors, with_position
 
 
 def _flatten(grouped: DataFrame, keys: Sequence[str], start: str = "window_start", end: str = "window_end") -> DataFrame:
@@ -42,14 +42,42 @@ def hop(
     return _flatten(df.groupBy(*keys, F.window(time_col, size, slide).alias("_w")).agg(*aggs), keys)
 
 
-def session(df: DataFrame, keys: Sequence[str], time_col: str, gap: str, aggs: Sequence[Column]) -> DataFrame:
-    """Aggregate per key and burst of rows separated by more than ``gap``.
-
-    A session ends at its last row plus ``gap``; rows exactly ``gap`` apart
-    stay together.
+def session(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    gap_seconds: float,
+    aggs: Sequence[Column],
+    *,
+    target_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Aggregate per key and burst of rows separated by more than ``gap_seconds``.
+
+    A session starts at its first row and ends at its last row plus the gap;
+    rows exactly one gap apart stay together. Streams use Spark's
+    ``session_window``. Batches find session starts on the distinct
+    ``(key, time)`` pairs with the chunked neighbour and running helpers, then
+    join the start back and aggregate per ``(key, session)``, so a key with a
+    large share of the rows is not sent to a single task.
     """
-    grouped = df.groupBy(*keys, F.session_window(time_col, gap).alias("_w")).agg(*aggs)
-    return _flatten(grouped, keys, "session_start", "session_end")
+    keys = list(keys)
+    if df.isStreaming:
+        grouped = df.groupBy(*keys, F.session_window(time_col, f"{gap_seconds} seconds").alias("_w")).agg(*aggs)
+        return _flatten(grouped, keys, "session_start", "session_end")
+    gap_us = int(round(gap_seconds * 1_000_000))
+    times = df.select(*keys, F.unix_micros(F.col(time_col)).alias("_t")).distinct()
+    prev = with_neighbors(times, keys, ["_t"], [-1], ["_t"], target_rows=target_rows)
+    starts = prev.withColumn("_new", F.col("prev1").isNull() | (F.col("_t") - F.col("prev1._t") > gap_us))
+    starts = running(starts, keys, ["_t"], [Running("_start", "last", F.when(F.col("_new"), F.col("_t")))], target_rows=target_rows)
+    rows = null_safe_join(df.withColumn("_t", F.unix_micros(F.col(time_col))), starts.select(*keys, "_t", "_start"), [*keys, "_t"])
+    grouped = rows.groupBy(*keys, "_start").agg(*aggs, F.max("_t").alias("_last"))
+    rest = [c for c in grouped.columns if c not in keys and c not in ("_start", "_last")]
+    return grouped.select(
+        *keys,
+        F.timestamp_micros(F.col("_start")).alias("session_start"),
+        F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("session_end"),
+        *rest,
+    )
 
 
 def cumulate(

@@ -71,9 +71,9 @@ FROM starts WHERE ts >= s AND ts < s + 5000 GROUP BY id, s
 """
 
 
-def session_sums(spark: SparkSession, base: str, gap: str = "2 seconds") -> DataFrame:
-    """Readings and level sum per sensor and burst separated by more than ``gap``."""
-    return windows.session(sensors(spark, base), ["id"], "et", gap, [readings(), vc_sum()])
+def session_sums(spark: SparkSession, base: str, gap_seconds: float = 2) -> DataFrame:
+    """Readings and level sum per sensor and burst separated by more than ``gap_seconds``."""
+    return windows.session(sensors(spark, base), ["id"], "et", gap_seconds, [readings(), vc_sum()])
 
 
 SESSION_SUMS_SQL = """

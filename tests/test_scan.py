@@ -94,3 +94,15 @@ def test_keyed_scan_carries_state_per_key(spark):
         schema="k string, o int, total int",
     )
     assert sorted(map(tuple, out.collect())) == [("a", 1, 5), ("a", 2, 8), ("a", 3, 12), ("b", 1, 7), ("b", 2, 8)]
+
+
+def test_batch_sessions_chunked_match_session_window(spark, readings):
+    from eventide.operators.windows import session
+
+    rows = readings.withColumn("et", F.timestamp_millis("ts"))
+    aggs = lambda: [F.count(F.lit(1)).alias("n"), F.sum("vc").alias("s")]
+    chunked = session(rows, ["id"], "et", 2, aggs(), target_rows=700)
+    native = rows.groupBy("id", F.session_window("et", "2 seconds").alias("w")).agg(*aggs()).select(
+        "id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), "n", "s"
+    )
+    same(chunked, native)

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.sequences import first_after, runs_within_segments, skip_past_last
+from eventide.operators.sequences import first_after, later_pairs, runs_within_segments, skip_past_last
 from eventide.sources.tables import read_table
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
@@ -58,3 +58,14 @@ def test_runs_small_case(spark):
     out = runs_within_segments(df, ["user_id"], ORDER, F.col("behavior") == "A", F.col("behavior") == "B")
     got = sorted((r["first"]["seq"], r["last"]["seq"], r["n"]) for r in out.collect())
     assert got == [(0, 0, 1), (0, 1, 2), (0, 3, 3), (1, 1, 1), (1, 3, 2), (3, 3, 1), (5, 5, 1)]
+
+
+def test_later_pairs_chunked(behavior):
+    carts = behavior.where("behavior = 'cart'").select("user_id", "ts", "seq")
+    buys = behavior.where("behavior = 'buy'").select("user_id", "ts", "seq")
+    a = later_pairs(carts, buys, ["user_id"], ORDER, "a", "b", target_rows=300)
+    b = later_pairs(carts, buys, ["user_id"], ORDER, "a", "b")
+    same(a.select("a.seq", "b.seq"), b.select("a.seq", "b.seq"))
+    a = later_pairs(buys, buys, ["user_id"], ORDER, "a", "b", inclusive=True, target_rows=300)
+    b = later_pairs(buys, buys, ["user_id"], ORDER, "a", "b", inclusive=True)
+    same(a.select("a.seq", "b.seq"), b.select("a.seq", "b.seq"))
