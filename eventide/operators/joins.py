@@ -83,28 +83,53 @@ def asof_lookup(
 
     Among right rows at one time the greatest ``right_rank`` wins; rows before
     any right row get null. A right side of at most ``broadcast_limit``
-    distinct times (counted first) is broadcast as validity ranges; a larger
-    one is merged with the left rows in time order and carried forward by a
-    chunked running "last value", which needs no broadcast.
+    distinct times (counted first) becomes validity ranges, broadcast and
+    joined on a time bucket so each left row checks only the ranges that
+    overlap its bucket. A larger one is merged with the left rows in time
+    order and carried forward by a chunked running "last value", which needs
+    no broadcast.
     """
     latest = right.groupBy(right_time).agg(F.max_by(F.col(value), F.col(right_rank)).alias("_v"))
-    if latest.count() <= broadcast_limit:
-        w = Window.orderBy(right_time)
-        ranges = latest.select(
-            F.col(right_time).alias("_from"), F.lead(right_time).over(w).alias("_to"), F.col("_v")
-        )
-        t = F.col(left_time)
-        cond = (t >= F.col("_from")) & (F.col("_to").isNull() | (t < F.col("_to")))
-        return left.join(F.broadcast(ranges), cond, "left").drop("_from", "_to").withColumnRenamed("_v", name)
-
-    marks = latest.select(
+    n = latest.count()
+    if n <= broadcast_limit:
+        return _bucketed_range_lookup(left, latest, left_time, right_time, name, n)
+
+    # The value travels inside a struct so a rule whose value is null still counts as the latest rule.
+    boxed = latest.select(right_time, F.struct(F.col("_v").alias("v")).alias("_v"))
+    marks = boxed.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields],
         F.col(right_time).cast(left.schema[left_time].dataType).alias("_t"),
         F.lit(0).alias("_kind"),
         F.col("_v"),
     )
     rows = left.select(
-        "*", F.col(left_time).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast(latest.schema["_v"].dataType).alias("_v")
+        "*", F.col(left_time).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast(boxed.schema["_v"].dataType).alias("_v")
     )
-    merged = running(marks.unionByName(rows), [], ["_t", "_kind"], [Running(name, "last", F.col("_v"))], target_rows=target_rows)
-    return merged.where(F.col("_kind") == 1).drop("_t", "_kind", "_v")
+    merged = running(marks.unionByName(rows), [], ["_t", "_kind"], [Running("_found", "last", F.col("_v"))], target_rows=target_rows)
+    return merged.where(F.col("_kind") == 1).withColumn(name, F.col("_found.v")).drop("_t", "_kind", "_v", "_found")
+
+
+def _bucketed_range_lookup(left: DataFrame, latest: DataFrame, left_time: str, right_time: str, name: str, n: int) -> DataFrame:
+    """Broadcast equi-join of left rows with validity ranges ``[from, to)`` on a coarse time bucket.
+
+    The bucket width is the time span of the ranges divided by their number,
+    so the ranges expand into about ``2 n`` (bucket, range) rows. Left times
+    outside the span are clamped to the first or last bucket; the exact
+    containment test then decides.
+    """
+    w = Window.orderBy(right_time)
+    ranges = latest.select(F.col(right_time).alias("_from"), F.lead(right_time).over(w).alias("_to"), F.col("_v"))
+    bounds = latest.agg(F.min(right_time).alias("lo"), F.max(right_time).alias("hi")).first()
+    if bounds["lo"] is None:
+        return left.withColumn(name, F.lit(None).cast(latest.schema["_v"].dataType))
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, -(-(hi - lo + 1) // max(1, n)))
+    last_bucket = (hi - lo) // width
+    bucket = lambda c: F.floor((c - F.lit(lo)) / F.lit(width)).cast("long")
+    upto = F.when(F.col("_to").isNull(), F.lit(last_bucket)).otherwise(bucket(F.col("_to") - F.lit(1)))
+    expanded = ranges.withColumn("_b", F.explode(F.sequence(bucket(F.col("_from")), F.greatest(upto, bucket(F.col("_from"))))))
+    t = F.col(left_time)
+    probe = left.withColumn("_b", F.least(F.greatest(bucket(t), F.lit(0)), F.lit(last_bucket)))
+    cond = (probe["_b"] == expanded["_b"]) & (t >= F.col("_from")) & (F.col("_to").isNull() | (t < F.col("_to")))
+    joined = probe.join(F.broadcast(expanded), cond, "left")
+    return joined.drop("_b", "_from", "_to").withColumnRenamed("_v", name)

@@ -49,3 +49,17 @@ def test_catalog_table_read_sees_both(spark):
     out = sensor_flows.catalog_table_read(spark, base)
     counts = {r["catalog"]: r["count"] for r in out.groupBy("catalog").count().collect()}
     assert counts["eventide_metastore"] == counts["default"] > 0
+
+
+def test_asof_lookup_paths_agree(spark):
+    from eventide.operators.joins import asof_lookup
+    from eventide.sources.tables import read_table
+
+    base = os.path.join(data_root(), "sf0.01")
+    readings = read_table(spark, base, "sensor_log").select("seq", "ts")
+    rules = read_table(spark, base, "rule_changes")
+    small = asof_lookup(readings, rules, "ts", "effective_from", "seq", "value", "rule")
+    merged = asof_lookup(readings, rules, "ts", "effective_from", "seq", "value", "rule", broadcast_limit=0, target_rows=2000)
+    assert sorted(rows_of_spark(small), key=repr) == sorted(rows_of_spark(merged), key=repr)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan
