@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_CHUNK_ROWS, Running, running
+from eventide.operators.scan import Running, running
 
 BROADCAST_ROW_LIMIT = 10_000
 
@@ -77,7 +77,7 @@ def asof_lookup(
     name: str,
     *,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: ``right.value`` of the latest right row with ``right_time <= left_time``.
 

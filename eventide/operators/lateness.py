@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_CHUNK_ROWS, Running, running
+from eventide.operators.scan import Running, running
 
 
 def with_arrival_watermark(
@@ -24,7 +24,7 @@ def with_arrival_watermark(
     delay: int,
     name: str = "watermark",
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: max ``time_col`` over earlier arrivals minus ``delay`` (null for the first)."""
     out = running(df, [], [order_col], [Running("_seen", "max", F.col(time_col))], inclusive=False, target_rows=target_rows)
@@ -39,7 +39,7 @@ def classify_lateness(
     delay: int,
     grace: int = 0,
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Add ``window_start``/``window_end`` (epoch units of ``time_col``), ``watermark`` and ``lateness``.
 

@@ -29,9 +29,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DEFAULT_CHUNK_ROWS = 2_000_000
+CHUNK_ROWS_SETTING = "eventide.scan.chunkRows"
 _CHUNK = "_chunk"
 
 
+def chunk_rows(df: DataFrame, target_rows: int | None = None) -> int:
+    """Rows per chunk: ``target_rows`` if given, else the session setting ``eventide.scan.chunkRows``.
+
+    The default (two million rows) keeps a chunk's sort and window buffer
+    comfortably inside one task's memory.
+    """
+    if target_rows:
+        return int(target_rows)
+    try:
+        configured = df.sparkSession.conf.get(CHUNK_ROWS_SETTING, None)
+    except Exception:
+        configured = None
+    return int(configured) if configured else DEFAULT_CHUNK_ROWS
+
+
 @dataclass(frozen=True)
 class ChunkPlan:
     """How to cut rows into chunks along column ``column``."""
@@ -53,11 +69,12 @@ def _numeric(col: Column, is_time: bool) -> Column:
     return F.unix_micros(col) if is_time else col
 
 
-def plan_chunks(df: DataFrame, column: str, target_rows: int = DEFAULT_CHUNK_ROWS) -> ChunkPlan:
+def plan_chunks(df: DataFrame, column: str, target_rows: int | None = None) -> ChunkPlan:
     """Chunk width for ``column`` so that evenly spread rows give ``target_rows`` per chunk.
 
     Runs one small aggregate (min, max, count) over a single column.
     """
+    target_rows = chunk_rows(df, target_rows)
     is_time = df.schema[column].dataType.typeName() in ("timestamp", "timestamp_ntz")
     c = _numeric(F.col(column), is_time)
     row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(F.lit(1)).alias("n")).first()
@@ -173,7 +190,7 @@ def running(
     *,
     inclusive: bool = True,
     descending: bool = False,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
     plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """Add running aggregates per key along ``order``.
@@ -231,7 +248,7 @@ def with_position(
     order: Sequence[str],
     name: str = "pos",
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
     plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its key along ``order``."""
@@ -250,7 +267,7 @@ def with_neighbors(
     offsets: Sequence[int],
     cols: Sequence[str],
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
     plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """Add one struct column per offset holding ``cols`` of the row that far away.
@@ -298,7 +315,7 @@ def trailing_range(
     lower: int,
     aggs: Sequence[Running],
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
     plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """Aggregate, per row, the rows of its key with ``time - lower <= t <= time``.

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_CHUNK_ROWS, Running, plan_chunks, running, with_neighbors, with_position
+from eventide.operators.scan import Running, plan_chunks, running, with_neighbors, with_position
 
 
 def first_after(
@@ -35,7 +35,7 @@ def first_after(
     cols: Sequence[str],
     name: str,
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Add struct ``name`` with ``order`` and ``cols`` of the first later row of the key meeting ``cond``.
 
@@ -57,7 +57,7 @@ def later_pairs(
     second_name: str,
     *,
     inclusive: bool = False,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Every pair of a row of ``firsts`` and a later row of ``seconds`` with equal keys.
 
@@ -92,7 +92,7 @@ def segment_ids(
     name: str,
     *,
     inclusive: bool = True,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the number of ``boundary`` rows of the key so far (including this row if ``inclusive``)."""
     out = running(
@@ -108,7 +108,7 @@ def runs_within_segments(
     stage: Column,
     stop: Column,
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Every run of one or more ``stage`` rows not crossing a ``stop`` row (other rows skipped).
 
@@ -131,7 +131,7 @@ def skip_past_last(
     first: Column,
     second: Column,
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Non-overlapping ``first ... second`` matches, each search resuming after the last match.
 
@@ -159,7 +159,7 @@ def adjacent(
     offsets: Sequence[int],
     cols: Sequence[str],
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Rows with their neighbours at ``offsets`` (``next1``, ``prev2`` ... structs of ``cols``)."""
     return with_neighbors(df, keys, order, offsets, cols, target_rows=target_rows)

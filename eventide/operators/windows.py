@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_CHUNK_ROWS, Running, null_safe_join, running, with_neighbors, with_position
+from eventide.operators.scan import Running, null_safe_join, running, with_neighbors, with_position
 
 
 def _flatten(grouped: DataFrame, keys: Sequence[str], start: str = "window_start", end: str = "window_end") -> DataFrame:
@@ -49,7 +49,7 @@ def session(
     gap_seconds: float,
     aggs: Sequence[Column],
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Aggregate per key and burst of rows separated by more than ``gap_seconds``.
 
@@ -129,7 +129,7 @@ def count_tumble(
     n: int,
     aggs: Sequence[Column],
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Aggregate every ``n`` consecutive rows of a key; an incomplete tail emits nothing.
 
@@ -152,7 +152,7 @@ def count_slide(
     value_col: str,
     id_col: str,
     *,
-    target_rows: int = DEFAULT_CHUNK_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """On every ``step``-th row of a key, aggregate it and the ``size - 1`` rows before it.
 

@@ -276,7 +276,7 @@ def running_top_n_from(rows: DataFrame, n: int = 3, *, target_rows: int | None =
     afterwards (taking the ``n`` largest is associative).
     """
     present = rows.where(F.col("vc").isNotNull()).select("seq", "id", "vc")
-    plan = plan_chunks(present, "seq", target_rows) if target_rows else plan_chunks(present, "seq")
+    plan = plan_chunks(present, "seq", target_rows)
     chunked = present.withColumn("_chunk", plan.expr() if not plan.single else F.lit(0).cast("long"))
 
     def start(key):
