@@ -1,8 +1,7 @@
 """Structured Streaming jobs.
 
-Each job has a ``start_*``/``*_query`` form that takes streaming DataFrames
-and returns a ``DataStreamWriter`` (or runs one), and a ``(spark, base)``
-form that replays the stored logs under ``base`` through it: the logs are
+Each job has a ``*_stream`` form that turns streaming DataFrames into a
+streaming result, and a ``(spark, base)`` form that replays the stored logs under ``base`` through it: the logs are
 staged as arrival-order files in the shared folder, the query runs to the
 end of the available input with its checkpoint there, and the sink is read
 back. Sinks are exactly-once file sinks or ``foreachBatch`` writes that
@@ -411,3 +410,49 @@ def streaming_accumulate_words(spark: SparkSession, base: str) -> DataFrame:
         "source", F.coalesce("words", F.array().cast("array<string>")).alias("words")
     )
     return out.withColumn("n_words", F.size("words").cast("long"))
+
+
+# ---------------------------------------------------------------- updating aggregates
+
+def _tag_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    return batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+
+
+def latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """The newest version of every key in a folder of update-mode batches."""
+    updates = spark.read.parquet(folder)
+    rest = [c for c in updates.columns if c not in keys and c not in ("_batch", "batch")]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), "_batch").alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+def streaming_group_aggregate(spark: SparkSession, base: str) -> DataFrame:
+    """Readings and level sum per sensor, kept up to date as the log streams in (update mode)."""
+    work = new_work_dir(spark, "stream_group_aggregate")
+    rows = _staged(spark, base, "sensor_log", "seq", f"{work}/in")
+    sums = rows.groupBy("id").agg(F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum"))
+    sink = idempotent_batches(f"{work}/out", _tag_batch)
+    run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
+    return latest_per_key(spark, f"{work}/out", ["id"])
+
+
+def streaming_tumble_sums(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
+    """Five-second level sums per sensor on the stream, updated as rows arrive.
+
+    The watermark allowance ``delay`` bounds how long a window's state is
+    kept; rows later than that are dropped, so with an allowance above the
+    log's lateness the final values equal the batch sums.
+    """
+    from eventide.operators.windows import tumble
+
+    work = new_work_dir(spark, "stream_tumble_sums")
+    rows = _staged(spark, base, "sensor_log", "seq", f"{work}/in").withColumn("et", F.timestamp_millis("ts"))
+    sums = tumble(
+        rows.withWatermark("et", delay), ["id"], "et", "5 seconds",
+        [F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")],
+    )
+    sink = idempotent_batches(f"{work}/out", _tag_batch)
+    run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
+    return latest_per_key(spark, f"{work}/out", ["id", "window_start"]).select(
+        "id", "window_start", "window_end", "readings", "vc_sum"
+    )

@@ -93,3 +93,10 @@ def test_daily_sketch_rollup_within_bound(spark, base):
     approx = {r["day"]: r["uv_estimate"] for r in shop.visitor_sketch_rollup(spark, base).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[d] - exact[d]) <= max(2, 0.05 * exact[d]) for d in exact)
+
+
+def test_updating_aggregates_converge(spark, base):
+    from eventide.plans import sensors
+
+    assert multiset(jobs.streaming_group_aggregate(spark, base)) == multiset(sensors.group_aggregate(spark, base))
+    assert multiset(jobs.streaming_tumble_sums(spark, base)) == multiset(sensors.tumble_sums(spark, base))
