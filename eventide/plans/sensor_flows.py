@@ -132,9 +132,11 @@ FROM sensor_log s ASOF LEFT JOIN r ON s.ts >= r.effective_from
 RULE_RESOURCE_LIMIT = 100_000
 
 
-def _open_rules(path: str):
+def _open_rules(name: str):
     def opener():
-        with open(path, encoding="utf-8") as fh:
+        from pyspark import SparkFiles
+
+        with open(SparkFiles.get(name), encoding="utf-8") as fh:
             rows = [json.loads(line) for line in fh if line.strip()]
         rows.sort(key=lambda r: (r["effective_from"], r.get("seq", 0)))
         times = np.array([r["effective_from"] for r in rows], dtype="int64")
@@ -156,8 +158,8 @@ def enrich_with_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Tag readings through a rule lookup file that every task opens once and closes.
 
     The control-rule table is reduced to one rule per time, checked to be
-    small, written as one JSON-lines file to the shared folder, and read by
-    each task when it starts.
+    small, written as one JSON-lines file to the shared folder and shipped to
+    every executor with ``addFile``; each task loads it when it starts.
     """
     rules = read_table(spark, base, "rule_changes")
     latest = rules.groupBy("effective_from").agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
@@ -166,10 +168,10 @@ def enrich_with_lookup(spark: SparkSession, base: str) -> DataFrame:
     folder = new_work_dir(spark, "rule_lookup")
     latest.coalesce(1).write.json(folder)
     part = spark.read.text(folder).inputFiles()[0]
-    path = part[len("file:"):] if part.startswith("file:") else part
+    spark.sparkContext.addFile(part)
     readings = read_table(spark, base, "sensor_log")
     return udfs.map_with_resource(
-        readings, _open_rules(path), _tag_with_rules, "seq long, id string, ts long, vc int, logic string"
+        readings, _open_rules(part.rsplit("/", 1)[-1]), _tag_with_rules, "seq long, id string, ts long, vc int, logic string"
     )
 
 

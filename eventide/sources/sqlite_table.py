@@ -64,24 +64,40 @@ def read_sqlite_table(spark: SparkSession, path: str, table: str, schema: str, p
     )
 
 
-def replacing_writer(path: str, table: str, columns: list[str], keys: list[str]):
-    """``(opener, writer, closer)`` that replace rows of ``table`` by primary key ``keys``."""
+def replacing_writer(path: str, table: str, columns: list[str], keys: list[str], batch_rows: int = 1000):
+    """``(opener, writer, closer)`` that replace rows of ``table`` by primary key ``keys``.
+
+    Rows are buffered and written ``batch_rows`` at a time, each batch in one
+    short transaction, so parallel tasks hold the file lock only briefly.
+    """
     names = ", ".join(f'"{c}"' for c in columns)
     marks = ", ".join("?" for _ in columns)
+    key_list = ", ".join(f'"{k}"' for k in keys)
+    insert = f'INSERT OR REPLACE INTO "{table}" ({names}) VALUES ({marks})'
+
+    def flush(handle):
+        conn, buf = handle
+        if buf:
+            with conn:
+                conn.executemany(insert, buf)
+            buf.clear()
 
     def opener(partition_id: int):
         conn = sqlite3.connect(path, timeout=120)
-        conn.execute(
-            f'CREATE TABLE IF NOT EXISTS "{table}" ({names}, PRIMARY KEY ({", ".join(chr(34) + k + chr(34) for k in keys)}))'
-        )
-        return conn
-
-    def writer(conn, row):
-        conn.execute(f'INSERT OR REPLACE INTO "{table}" ({names}) VALUES ({marks})', tuple(row[c] for c in columns))
-
-    def closer(conn, error):
-        if error is None:
-            conn.commit()
-        conn.close()
+        with conn:
+            conn.execute(f'CREATE TABLE IF NOT EXISTS "{table}" ({names}, PRIMARY KEY ({key_list}))')
+        return conn, []
+
+    def writer(handle, row):
+        handle[1].append(tuple(row[c] for c in columns))
+        if len(handle[1]) >= batch_rows:
+            flush(handle)
+
+    def closer(handle, error):
+        try:
+            if error is None:
+                flush(handle)
+        finally:
+            handle[0].close()
 
     return opener, writer, closer

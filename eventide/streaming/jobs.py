@@ -43,7 +43,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
             pass
 
 
-def _staged(spark: SparkSession, base: str, table: str, order: str, folder: str, parts: int = 8) -> DataFrame:
+def _staged(spark: SparkSession, base: str, table: str, order: str, folder: str, parts: int = 4) -> DataFrame:
     stage_log(read_table(spark, base, table), folder, order, parts)
     return read_staged(spark, folder, schema_of(table))
 
