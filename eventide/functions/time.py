@@ -27,12 +27,36 @@ def with_processing_time(df: DataFrame, name: str = "proc_time") -> DataFrame:
     return df.withColumn(name, F.current_timestamp())
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of instant ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_wall_time(ts: Column) -> Column:
+    """Instant ``ts`` as a zone-less timestamp holding its UTC wall time, whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
+
+
+def local_wall_time(ts: Column, zone: str) -> Column:
+    """Instant ``ts`` as a zone-less timestamp holding its wall time in ``zone``."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_time(ts))
+
+
 def local_text(ts: Column, zone: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """The wall time of instant ``ts`` in ``zone`` formatted with ``pattern``.
 
-    The session time zone must be UTC, as in every session this library builds.
+    The patterns ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-dd`` are rendered from
+    casts of the zone-less wall time, which never consult the session time
+    zone. Other patterns go through ``date_format``, which renders wall times
+    that fall in a daylight-saving gap of the session zone an hour later.
     """
-    return F.date_format(F.from_utc_timestamp(ts, zone), pattern)
+    wall = local_wall_time(ts, zone)
+    if pattern == "yyyy-MM-dd HH:mm:ss":
+        return F.substring(wall.cast("string"), 1, 19)
+    if pattern == "yyyy-MM-dd":
+        return wall.cast("date").cast("string")
+    return F.date_format(wall, pattern)
 
 
 def time_columns(df: DataFrame, col: str, unit: str, zone: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import epoch_to_timestamp
+from eventide.functions.time import epoch_to_timestamp, utc_date
 from eventide.operators.joins import interval_join, window_join
 from eventide.operators.routing import co_map
 from eventide.operators.scan import with_position
@@ -23,7 +23,7 @@ def ad_blacklist_from(clicks: DataFrame, limit: int = 100) -> DataFrame:
     helper, so one very busy (user, ad) pair is still spread over tasks.
     """
     keys = ["user_id", "ad_id", "day"]
-    dated = clicks.select("seq", "user_id", "ad_id", "ts", F.to_date(epoch_to_timestamp("ts", "s")).alias("day"))
+    dated = clicks.select("seq", "user_id", "ad_id", "ts", utc_date(epoch_to_timestamp("ts", "s")).alias("day"))
     big = dated.groupBy(*keys).count().where(F.col("count") >= limit).drop("count")
     candidates = dated.join(big, keys, "left_semi")
     numbered = with_position(candidates, keys, ["seq"], "_n")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import epoch_to_timestamp, time_columns
+from eventide.functions.time import epoch_to_timestamp, time_columns, utc_date
 from eventide.operators.scan import with_neighbors
 from eventide.plans.ads import ad_blacklist_from
 from eventide.sources.tables import read_table
@@ -81,7 +81,7 @@ def daily_risk_users(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("ad_alerts")
     )
     logins = login_failures_by_time_from(read_table(spark, base, "login_log"))
-    pairs = logins.groupBy("user_id", F.to_date("second_ts").alias("day")).agg(F.count(F.lit(1)).alias("login_pairs"))
+    pairs = logins.groupBy("user_id", utc_date(F.col("second_ts")).alias("day")).agg(F.count(F.lit(1)).alias("login_pairs"))
     both = ads.join(pairs, ["user_id", "day"], "full_outer")
     return both.select(
         "day", "user_id",

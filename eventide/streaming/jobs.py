@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
-from eventide.functions.time import epoch_to_timestamp
+from eventide.functions.time import epoch_to_timestamp, utc_date
 from eventide.operators import text
 from eventide.operators.ranking import top_n
 from eventide.operators.scan import Running, running
@@ -96,7 +96,7 @@ def _count_to_limit(limit: int):
         if len(rows) >= need:
             hit = rows.iloc[need - 1]
             yield pd.DataFrame(
-                [[key[0], key[1], key[2], int(hit["seq"]), pd.Timestamp(int(hit["ts"]), unit="s")]],
+                [[key[0], key[1], key[2], int(hit["seq"]), pd.Timestamp(int(hit["ts"]), unit="s", tz="UTC")]],
                 columns=["user_id", "ad_id", "day", "seq", "click_time"],
             )
 
@@ -109,7 +109,7 @@ def ad_blacklist_stream(clicks: DataFrame, limit: int = 100) -> DataFrame:
     The count per key is kept in state (capped at ``limit``), so restarts
     resume the counts and alerts are neither repeated nor lost.
     """
-    dated = clicks.select("seq", "user_id", "ad_id", "ts", F.to_date(epoch_to_timestamp("ts", "s")).alias("day"))
+    dated = clicks.select("seq", "user_id", "ad_id", "ts", utc_date(epoch_to_timestamp("ts", "s")).alias("day"))
     return dated.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
         _count_to_limit(limit), BLACKLIST_SCHEMA, "clicks long", "append", "NoTimeout"
     )
@@ -271,8 +271,8 @@ def _login_pairs(span_s: int):
             state.setTimeoutTimestamp(pending[0][0] * 1000 + 1)
         if out:
             pdf = pd.DataFrame(out, columns=["user_id", "first_seq", "second_seq", "first_ts", "second_ts"])
-            pdf["first_ts"] = pd.to_datetime(pdf["first_ts"], unit="s")
-            pdf["second_ts"] = pd.to_datetime(pdf["second_ts"], unit="s")
+            pdf["first_ts"] = pd.to_datetime(pdf["first_ts"], unit="s", utc=True)
+            pdf["second_ts"] = pd.to_datetime(pdf["second_ts"], unit="s", utc=True)
             yield pdf
 
     return fn
@@ -354,7 +354,7 @@ def _order_timers(timeout_s: int):
             state.setTimeoutTimestamp((create_ts + timeout_s) * 1000)
         if out:
             pdf = pd.DataFrame(out, columns=["order_id", "status", "event_time"])
-            pdf["event_time"] = pd.to_datetime(pdf["event_time"], unit="s")
+            pdf["event_time"] = pd.to_datetime(pdf["event_time"], unit="s", utc=True)
             yield pdf
 
     return fn
