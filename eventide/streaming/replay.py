@@ -52,9 +52,29 @@ def read_staged(spark: SparkSession, folder: str, schema: str | StructType, file
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600) -> None:
-    """Start ``writer`` with ``checkpoint``, process everything available, and stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    timeout_s: int = 3600,
+    state_partitions: int | None = None,
+) -> None:
+    """Start ``writer`` with ``checkpoint``, process everything available, and stop.
+
+    A new query's shuffle and state-store partition count is fixed when it
+    first starts and kept in its checkpoint. It is set to
+    ``state_partitions`` (by default the cluster's default parallelism) for
+    the start only, then the session setting is restored; a restarted query
+    keeps the count stored in its checkpoint.
+    """
+    spark = SparkSession.getActiveSession()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(parts))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     try:
         query.awaitTermination(timeout_s)
     finally:
