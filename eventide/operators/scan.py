@@ -215,21 +215,27 @@ def running(
             out = out.withColumn(a.name, col)
         return out
 
-    chunked = df.withColumn(_CHUNK, plan.expr())
-    w_in = Window.partitionBy(*keys, _CHUNK).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, frame_end)
+    # One struct column holds the key and the chunk: struct equality treats null
+    # fields as equal, so the join back is a plain equi-join that reuses the
+    # window's hash partitioning instead of shuffling the rows again.
+    group_key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    chunked = df.withColumn("_gk", group_key).withColumn(_CHUNK, plan.expr())
+    chunked = chunked.withColumn("_ck", F.struct("_gk", _CHUNK))
+    w_in = Window.partitionBy("_ck").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, frame_end)
     inside = chunked
     for a in aggs:
         inside = inside.withColumn(f"_in_{a.name}", _within(a.kind, a.expr, w_in))
 
-    totals = chunked.groupBy(*keys, _CHUNK).agg(
+    totals = chunked.groupBy("_gk", _CHUNK).agg(
         *[_chunk_total(a.kind, a.expr, order, descending).alias(f"_tot_{a.name}") for a in aggs]
     )
     chunk_order = F.col(_CHUNK).desc() if descending else F.col(_CHUNK).asc()
-    w_chunks = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+    w_chunks = Window.partitionBy("_gk").orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
-        *keys, _CHUNK, *[_chunk_prefix(a.kind, F.col(f"_tot_{a.name}"), w_chunks).alias(f"_pre_{a.name}") for a in aggs]
+        F.struct("_gk", _CHUNK).alias("_ck"),
+        *[_chunk_prefix(a.kind, F.col(f"_tot_{a.name}"), w_chunks).alias(f"_pre_{a.name}") for a in aggs],
     )
-    joined = null_safe_join(inside, prefix, [*keys, _CHUNK], "left")
+    joined = inside.join(prefix, "_ck", "left")
     for a in aggs:
         ins, pre = F.col(f"_in_{a.name}"), F.col(f"_pre_{a.name}")
         if a.kind == "set":
@@ -238,7 +244,7 @@ def running(
         else:
             col = _combine(a.kind, ins, pre)
         joined = joined.withColumn(a.name, col)
-    drop = [_CHUNK] + [f"_in_{a.name}" for a in aggs] + [f"_pre_{a.name}" for a in aggs]
+    drop = ["_gk", "_ck", _CHUNK] + [f"_in_{a.name}" for a in aggs] + [f"_pre_{a.name}" for a in aggs]
     return joined.drop(*drop)
 
 

@@ -69,19 +69,22 @@ def later_pairs(
     pairs of one busy key are produced by many tasks.
     """
     keys, order = list(keys), list(order)
-    a = firsts.select(*keys, F.struct(*[F.col(c) for c in firsts.columns if c not in keys]).alias(first_name))
-    b = seconds.select(*keys, F.struct(*[F.col(c) for c in seconds.columns if c not in keys]).alias(second_name))
+    # Keys travel as one struct so rows with null keys pair among themselves, as in a grouping.
+    gk = F.struct(*[F.col(k) for k in keys]).alias("_gk")
+    a = firsts.select(gk, F.struct(*[F.col(c) for c in firsts.columns if c not in keys]).alias(first_name))
+    b = seconds.select(gk, F.struct(*[F.col(c) for c in seconds.columns if c not in keys]).alias(second_name))
     pos_a = F.struct(*[F.col(f"{first_name}.{c}") for c in order])
     pos_b = F.struct(*[F.col(f"{second_name}.{c}") for c in order])
     later = (pos_a <= pos_b) if inclusive else (pos_a < pos_b)
+    unpack = [F.col(f"_gk.{k}").alias(k) for k in keys]
     plan = plan_chunks(seconds, order[0], target_rows)
     if plan.single:
-        return a.join(b, keys).where(later)
+        return a.join(b, "_gk").where(later).select(*unpack, first_name, second_name)
     chunk_of = lambda side: F.floor(F.col(f"{side}.{order[0]}") / F.lit(plan.width)).cast("long")
     b = b.withColumn("_c", chunk_of(second_name))
-    last = b.groupBy(*keys).agg(F.max("_c").alias("_last"))
-    a = a.join(last, keys).withColumn("_c", F.explode(F.sequence(chunk_of(first_name), F.col("_last")))).drop("_last")
-    return a.join(b, [*keys, "_c"]).where(later).drop("_c")
+    last = b.groupBy("_gk").agg(F.max("_c").alias("_last"))
+    a = a.join(last, "_gk").withColumn("_c", F.explode(F.sequence(chunk_of(first_name), F.col("_last")))).drop("_last")
+    return a.join(b, ["_gk", "_c"]).where(later).select(*unpack, first_name, second_name)
 
 
 def segment_ids(

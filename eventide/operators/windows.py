@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Running, null_safe_join, plan_chunks, running, with_neighbors, with_position
+from eventide.operators.scan import Running, plan_chunks, running, with_neighbors, with_position
 
 
 def _flatten(grouped: DataFrame, keys: Sequence[str], start: str = "window_start", end: str = "window_end") -> DataFrame:
@@ -70,7 +70,10 @@ def session(
     prev = with_neighbors(times, keys, ["_t"], [-1], ["_t"], target_rows=target_rows)
     starts = prev.withColumn("_new", F.col("prev1").isNull() | (F.col("_t") - F.col("prev1._t") > gap_us))
     starts = running(starts, keys, ["_t"], [Running("_start", "last", F.when(F.col("_new"), F.col("_t")))], target_rows=target_rows)
-    rows = null_safe_join(df.withColumn("_t", F.unix_micros(F.col(time_col))), starts.select(*keys, "_t", "_start"), [*keys, "_t"])
+    # Join on one struct of key and time: struct equality treats null keys as equal.
+    join_key = F.struct(F.struct(*[F.col(k) for k in keys]), F.col("_t"))
+    rows = df.withColumn("_t", F.unix_micros(F.col(time_col))).withColumn("_kt", join_key)
+    rows = rows.join(starts.select(join_key.alias("_kt"), "_start"), "_kt").drop("_kt")
     grouped = rows.groupBy(*keys, "_start").agg(*aggs, F.max("_t").alias("_last"))
     rest = [c for c in grouped.columns if c not in keys and c not in ("_start", "_last")]
     return grouped.select(
