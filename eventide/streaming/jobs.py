@@ -143,7 +143,7 @@ def first_page_views_stream(behavior: DataFrame) -> DataFrame:
     )
 
 
-def _visitor_totals(folder: str):
+def number_new_visitors(folder: str):
     """foreachBatch body numbering new visitors after those of earlier batches.
 
     Batches replay the log in arrival order, so every new visitor of batch
@@ -171,7 +171,7 @@ def streaming_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "stream_visitors")
     behavior = _staged(spark, base, "user_behavior", "seq", f"{work}/behavior")
     firsts = first_page_views_stream(behavior)
-    run_to_end(firsts.writeStream.foreachBatch(_visitor_totals(work)), f"{work}/checkpoint")
+    run_to_end(firsts.writeStream.foreachBatch(number_new_visitors(work)), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select("user_id", "first_seq", "uv_so_far")
 
 
@@ -184,7 +184,7 @@ def word_count_stream(records: DataFrame, topic: str = "text-lines") -> DataFram
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _publish_counts(batch: DataFrame, batch_id: int) -> DataFrame:
+def counts_as_messages(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch.select(
         F.col("word").alias("key"),
         F.to_json(F.struct("word", "cnt")).alias("value"),
@@ -210,7 +210,7 @@ def restartable_word_count(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "stream_words")
     records = _staged(spark, base, "message_log", "offset", f"{work}/records")
     counts = word_count_stream(records)
-    sink = idempotent_batches(f"{work}/topic", _publish_counts)
+    sink = idempotent_batches(f"{work}/topic", counts_as_messages)
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
     return latest_counts(spark, f"{work}/topic")
 

@@ -100,3 +100,56 @@ def test_updating_aggregates_converge(spark, base):
 
     assert multiset(jobs.streaming_group_aggregate(spark, base)) == multiset(sensors.group_aggregate(spark, base))
     assert multiset(jobs.streaming_tumble_sums(spark, base)) == multiset(sensors.tumble_sums(spark, base))
+
+
+def _two_sittings(spark, base, table, order, work, start_query):
+    """Stage the first half of a log, run, stage the rest, run again on the same checkpoint."""
+    rows = read_table(spark, base, table)
+    stage_log(rows, f"{work}/{table}", order, parts=6, first=0, last=3)
+    start_query()
+    stage_log(rows, f"{work}/{table}", order, parts=6, first=3)
+    start_query()
+
+
+def test_reconciliation_survives_restart(spark, base):
+    work = new_work_dir(spark, "restart_reconcile")
+    orders_log, receipts = read_table(spark, base, "order_log"), read_table(spark, base, "receipt_log")
+    stage_log(receipts, f"{work}/receipt_log", "ts", parts=1)
+
+    def start():
+        out = jobs.reconcile_stream(
+            read_staged(spark, f"{work}/order_log", schema_of("order_log")),
+            read_staged(spark, f"{work}/receipt_log", schema_of("receipt_log")),
+        )
+        run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/cp")
+
+    _two_sittings(spark, base, "order_log", "seq", work, start)
+    want = orders.payment_reconciliation_from(orders_log, receipts)
+    assert multiset(spark.read.parquet(f"{work}/out")) == multiset(want)
+
+
+def test_visitor_numbers_survive_restart(spark, base):
+    work = new_work_dir(spark, "restart_visitors")
+
+    def start():
+        firsts = jobs.first_page_views_stream(read_staged(spark, f"{work}/user_behavior", schema_of("user_behavior")))
+        run_to_end(firsts.writeStream.foreachBatch(jobs.number_new_visitors(work)), f"{work}/cp")
+
+    _two_sittings(spark, base, "user_behavior", "seq", work, start)
+    got = multiset(spark.read.parquet(f"{work}/out").select("user_id", "first_seq", "uv_so_far"))
+    assert got == multiset(jobs.streaming_unique_visitors(spark, base))
+
+
+def test_word_count_survives_restart(spark, base):
+    from eventide.streaming.replay import idempotent_batches
+
+    work = new_work_dir(spark, "restart_words")
+
+    def start():
+        counts = jobs.word_count_stream(read_staged(spark, f"{work}/message_log", schema_of("message_log")))
+        sink = idempotent_batches(f"{work}/topic", jobs.counts_as_messages)
+        run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink), f"{work}/cp")
+
+    _two_sittings(spark, base, "message_log", "offset", work, start)
+    records = read_table(spark, base, "message_log").where("topic = 'text-lines'").withColumnRenamed("value", "line")
+    assert multiset(jobs.latest_counts(spark, f"{work}/topic")) == multiset(text_ops.word_count(records, "line"))
