@@ -22,6 +22,15 @@ def with_event_time(df: DataFrame, col: str, unit: str, name: str = "et") -> Dat
     return df.withColumn(name, epoch_to_timestamp(col, unit))
 
 
+def with_disorder(df: DataFrame, time_col: str, delay: str) -> DataFrame:
+    """Allow ``delay`` (e.g. ``"3 seconds"``) of event-time disorder on a stream.
+
+    Windows and timers downstream close once the watermark, the largest event
+    time seen minus ``delay``, passes them; rows behind it may be dropped.
+    """
+    return df.withWatermark(time_col, delay)
+
+
 def with_processing_time(df: DataFrame, name: str = "proc_time") -> DataFrame:
     """Add the time the rows are processed; constant within a query or micro-batch."""
     return df.withColumn(name, F.current_timestamp())
