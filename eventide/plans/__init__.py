@@ -1,0 +1 @@
+"""Ready-made jobs over the event logs, each callable as ``job(spark, base)``."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and the replay source for stored logs."""

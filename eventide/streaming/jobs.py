@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
-from eventide.functions.time import epoch_to_timestamp, utc_date
+from eventide.functions.time import epoch_to_timestamp, utc_date, with_disorder
 from eventide.operators import text
 from eventide.operators.ranking import top_n
 from eventide.operators.scan import Running, running
@@ -220,7 +220,7 @@ def restartable_word_count(spark: SparkSession, base: str) -> DataFrame:
 def hot_items_stream(behavior: DataFrame, delay: str = "2 seconds", size: str = "1 hour") -> DataFrame:
     """Page-view counts per item and window, each window emitted once after the watermark passes it."""
     pv = behavior.where(F.col("behavior") == "pv").withColumn("et", epoch_to_timestamp("ts", "s"))
-    counted = pv.withWatermark("et", delay).groupBy(F.window("et", size).alias("w"), "item_id").agg(
+    counted = with_disorder(pv, "et", delay).groupBy(F.window("et", size).alias("w"), "item_id").agg(
         F.count(F.lit(1)).alias("item_count")
     )
     return counted.select(F.col("w.end").alias("window_end"), "item_id", "item_count")
@@ -294,7 +294,8 @@ def login_alerts_stream(logins: DataFrame, delay: str = "3 seconds", span_s: int
     rows = logins.select(
         "user_id", "seq", "ts", (F.col("event_type") == "fail").alias("is_fail"),
         epoch_to_timestamp("ts", "s").alias("et"),
-    ).withWatermark("et", delay)
+    )
+    rows = with_disorder(rows, "et", delay)
     return rows.groupBy("user_id").applyInPandasWithState(
         _login_pairs(span_s), LOGIN_PAIR_SCHEMA, LOGIN_STATE_SCHEMA, "append", "EventTimeTimeout"
     )
@@ -367,7 +368,7 @@ def order_timeouts_stream(orders: DataFrame, delay: str = "1 hour", timeout_s: i
     ``pay_without_create``. ``delay`` is the disorder allowance of the
     watermark that drives the timers.
     """
-    rows = orders.select("order_id", "seq", "event_type", "ts", epoch_to_timestamp("ts", "s").alias("et")).withWatermark("et", delay)
+    rows = with_disorder(orders.select("order_id", "seq", "event_type", "ts", epoch_to_timestamp("ts", "s").alias("et")), "et", delay)
     return rows.groupBy("order_id").applyInPandasWithState(
         _order_timers(timeout_s), ORDER_OUT_SCHEMA, ORDER_STATE_SCHEMA, "append", "EventTimeTimeout"
     )
@@ -448,7 +449,7 @@ def streaming_tumble_sums(spark: SparkSession, base: str, delay: str = "1 day")
     work = new_work_dir(spark, "stream_tumble_sums")
     rows = _staged(spark, base, "sensor_log", "seq", f"{work}/in").withColumn("et", F.timestamp_millis("ts"))
     sums = tumble(
-        rows.withWatermark("et", delay), ["id"], "et", "5 seconds",
+        with_disorder(rows, "et", delay), ["id"], "et", "5 seconds",
         [F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")],
     )
     sink = idempotent_batches(f"{work}/out", _tag_batch)
