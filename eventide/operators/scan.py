@@ -170,18 +170,6 @@ def _combine(kind: str, inside: Column, before: Column) -> Column:
     raise ValueError(f"unknown running kind {kind!r}")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` treating nulls as equal; keeps one copy of each join column."""
-    if not cols:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
-
-
 def running(
     df: DataFrame,
     keys: Sequence[str],

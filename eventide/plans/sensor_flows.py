@@ -18,6 +18,7 @@ from eventide.functions import udfs
 from eventide.functions.time import with_processing_time
 from eventide.operators.joins import asof_lookup
 from eventide.operators.lateness import classify_lateness, late_firings
+from eventide.operators.ranking import top_n
 from eventide.operators.routing import route, write_outputs
 from eventide.operators.scan import Running, keyed_scan, plan_chunks, running, with_neighbors
 from eventide.plans.sensors import delayed_alert_from
@@ -294,9 +295,8 @@ def running_top_n_from(rows: DataFrame, n: int = 3, *, target_rows: int | None =
     )
     if plan.single:
         return inside.select("seq", "id", F.col("top").alias(f"top{n}"))
-    chunk_top = chunked.groupBy("id", "_chunk").agg(
-        F.slice(F.sort_array(F.collect_list("vc"), asc=False), 1, n).alias("_ct")
-    )
+    best = top_n(chunked, ["id", "_chunk"], [F.col("vc").desc(), F.col("seq").asc()], n, "_r")
+    chunk_top = best.groupBy("id", "_chunk").agg(F.slice(F.sort_array(F.collect_list("vc"), asc=False), 1, n).alias("_ct"))
     w = Window.partitionBy("id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = chunk_top.select(
         "id", "_chunk", F.slice(F.sort_array(F.flatten(F.collect_list("_ct").over(w)), asc=False), 1, n).alias("_pt")
