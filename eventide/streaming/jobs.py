@@ -316,7 +316,7 @@ def streaming_login_alerts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def login_alerts_reference(spark: SparkSession, base: str) -> DataFrame:
+def login_alerts_batch(spark: SparkSession, base: str) -> DataFrame:
     """The batch answer the login stream converges to when nothing arrives late."""
     return login_failures_by_time_from(read_table(spark, base, "login_log"))
 

@@ -63,7 +63,7 @@ def test_hot_items_stream_within_bounds(spark, base):
 
 def test_login_stream_alerts_are_batch_alerts(spark, base):
     got = set(rows_of_spark(jobs.streaming_login_alerts(spark, base)))
-    want = set(rows_of_spark(jobs.login_alerts_reference(spark, base)))
+    want = set(rows_of_spark(jobs.login_alerts_batch(spark, base)))
     assert got <= want and len(got) > 0
 
 
