@@ -70,9 +70,13 @@ def _numeric(col: Column, is_time: bool) -> Column:
 
 
 def plan_chunks(df: DataFrame, column: str, target_rows: int | None = None) -> ChunkPlan:
-    """Chunk width for ``column`` so that evenly spread rows give ``target_rows`` per chunk.
+    """Chunk width for ``column`` so that no chunk holds much more than ``target_rows`` rows.
 
-    Runs one small aggregate (min, max, count) over a single column.
+    One small aggregate (min, max, count of one column) decides whether one
+    chunk suffices. If not, a histogram over equal-width chunks (one row per
+    chunk) finds the densest one, and the width is narrowed in proportion so
+    that even a burst (one key sending a large share of all rows within a
+    short span) is split: any key's rows in a chunk are at most all rows in it.
     """
     target_rows = chunk_rows(df, target_rows)
     is_time = df.schema[column].dataType.typeName() in ("timestamp", "timestamp_ntz")
@@ -85,7 +89,12 @@ def plan_chunks(df: DataFrame, column: str, target_rows: int | None = None) -> C
     if chunks == 1:
         return ChunkPlan(column, max(1, hi - lo + 1), 1, is_time)
     width = max(1, -(-(hi - lo + 1) // chunks))
-    return ChunkPlan(column, width, chunks, is_time)
+    densest = (
+        df.groupBy(F.floor(c / F.lit(width)).alias("_b")).count().agg(F.max("count").alias("m")).first()["m"]
+    )
+    if densest and densest > target_rows:
+        width = max(1, (width * target_rows) // int(densest))
+    return ChunkPlan(column, width, max(chunks, -(-(hi - lo + 1) // width)), is_time)
 
 
 @dataclass(frozen=True)
