@@ -427,14 +427,28 @@ def latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFra
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
+def run_updating(
+    spark: SparkSession, base: str, table: str, order: str, job: str, build, keys: list[str]
+) -> DataFrame:
+    """Replay ``table`` through the updating aggregate ``build(stream)`` and return the latest row per key.
+
+    Each micro-batch writes the rows that changed, tagged with the batch id
+    (replacing the batch's earlier attempt); the newest version of every key
+    is the aggregate's current value.
+    """
+    work = new_work_dir(spark, job)
+    rows = _staged(spark, base, table, order, f"{work}/in")
+    sink = idempotent_batches(f"{work}/out", _tag_batch)
+    run_to_end(build(rows).writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
+    return latest_per_key(spark, f"{work}/out", keys)
+
+
 def streaming_group_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """Readings and level sum per sensor, kept up to date as the log streams in (update mode)."""
-    work = new_work_dir(spark, "stream_group_aggregate")
-    rows = _staged(spark, base, "sensor_log", "seq", f"{work}/in")
-    sums = rows.groupBy("id").agg(F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum"))
-    sink = idempotent_batches(f"{work}/out", _tag_batch)
-    run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
-    return latest_per_key(spark, f"{work}/out", ["id"])
+    build = lambda rows: rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")
+    )
+    return run_updating(spark, base, "sensor_log", "seq", "stream_group_aggregate", build, ["id"])
 
 
 def streaming_tumble_sums(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
@@ -446,14 +460,53 @@ def streaming_tumble_sums(spark: SparkSession, base: str, delay: str = "1 day")
     """
     from eventide.operators.windows import tumble
 
-    work = new_work_dir(spark, "stream_tumble_sums")
-    rows = _staged(spark, base, "sensor_log", "seq", f"{work}/in").withColumn("et", F.timestamp_millis("ts"))
-    sums = tumble(
-        with_disorder(rows, "et", delay), ["id"], "et", "5 seconds",
-        [F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")],
-    )
-    sink = idempotent_batches(f"{work}/out", _tag_batch)
-    run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
-    return latest_per_key(spark, f"{work}/out", ["id", "window_start"]).select(
-        "id", "window_start", "window_end", "readings", "vc_sum"
-    )
+    aggs = [F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")]
+    build = lambda rows: tumble(_sensor_time(rows, delay), ["id"], "et", "5 seconds", aggs)
+    out = run_updating(spark, base, "sensor_log", "seq", "stream_tumble_sums", build, ["id", "window_start"])
+    return out.select("id", "window_start", "window_end", "readings", "vc_sum")
+
+
+def _sensor_time(rows: DataFrame, delay: str) -> DataFrame:
+    return with_disorder(rows.withColumn("et", F.timestamp_millis("ts")), "et", delay)
+
+
+def streaming_hop_sums(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
+    """Level sums per sensor in five-second windows sliding by two seconds, updated on the stream."""
+    from eventide.operators.windows import hop
+
+    build = lambda rows: hop(_sensor_time(rows, delay), ["id"], "et", "5 seconds", "2 seconds", [F.sum("vc").cast("long").alias("vc_sum")])
+    out = run_updating(spark, base, "sensor_log", "seq", "stream_hop_sums", build, ["id", "window_start"])
+    return out.select("id", "window_start", "window_end", "vc_sum")
+
+
+def streaming_cumulate_sums(spark: SparkSession, base: str) -> DataFrame:
+    """Level sums over windows growing by five seconds up to twenty, updated on the stream."""
+    from eventide.operators.windows import cumulate
+
+    build = lambda rows: cumulate(rows.withColumn("et", F.timestamp_millis("ts")), ["id"], "et", 5000, 20000, [F.sum("vc").cast("long").alias("vc_sum")])
+    out = run_updating(spark, base, "sensor_log", "seq", "stream_cumulate_sums", build, ["id", "window_start", "window_end"])
+    return out.select("id", "window_start", "window_end", "vc_sum")
+
+
+def streaming_window_all_counts(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
+    """Readings and level sum per five-second window across all sensors, updated on the stream."""
+    from eventide.operators.windows import window_all
+
+    aggs = [F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")]
+    build = lambda rows: window_all(_sensor_time(rows, delay), "et", "5 seconds", aggs)
+    out = run_updating(spark, base, "sensor_log", "seq", "stream_window_all", build, ["window_start"])
+    return out.select("window_start", "window_end", "readings", "vc_sum")
+
+
+def streaming_window_cube(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
+    """Hourly ad clicks with every subtotal over province and city, updated on the click stream."""
+    from eventide.plans.ads import _subtotals
+
+    def build(clicks: DataFrame) -> DataFrame:
+        timed = with_disorder(clicks.withColumn("et", epoch_to_timestamp("ts", "s")), "et", delay)
+        rows = timed.select("province", "city", F.window("et", "1 hour").alias("w"))
+        return _subtotals(rows, [["province", "city"], ["province"], ["city"], []], ["province", "city"])
+
+    keys = ["window_start", "province", "city", "province_all", "city_all"]
+    out = run_updating(spark, base, "ad_click_log", "seq", "stream_window_cube", build, keys)
+    return out.select("window_start", "window_end", "province", "city", "province_all", "city_all", "clicks")

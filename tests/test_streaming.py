@@ -153,3 +153,21 @@ def test_word_count_survives_restart(spark, base):
     _two_sittings(spark, base, "message_log", "offset", work, start)
     records = read_table(spark, base, "message_log").where("topic = 'text-lines'").withColumnRenamed("value", "line")
     assert multiset(jobs.latest_counts(spark, f"{work}/topic")) == multiset(text_ops.word_count(records, "line"))
+
+
+@pytest.mark.parametrize(
+    "stream_job,batch_job",
+    [
+        ("streaming_hop_sums", "hop_sums"),
+        ("streaming_cumulate_sums", "cumulate_sums"),
+        ("streaming_window_all_counts", "window_all_counts"),
+    ],
+)
+def test_updating_windows_converge(spark, base, stream_job, batch_job):
+    from eventide.plans import sensors
+
+    assert multiset(getattr(jobs, stream_job)(spark, base)) == multiset(getattr(sensors, batch_job)(spark, base))
+
+
+def test_updating_cube_converges(spark, base):
+    assert multiset(jobs.streaming_window_cube(spark, base)) == multiset(ads.window_cube(spark, base))
