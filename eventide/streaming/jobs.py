@@ -510,3 +510,63 @@ def streaming_window_cube(spark: SparkSession, base: str, delay: str = "1 day")
     keys = ["window_start", "province", "city", "province_all", "city_all"]
     out = run_updating(spark, base, "ad_click_log", "seq", "stream_window_cube", build, keys)
     return out.select("window_start", "window_end", "province", "city", "province_all", "city_all", "clicks")
+
+
+# ---------------------------------------------------------------- per-reading sensor state
+
+def _clean(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
+def running_avg_stream(readings: DataFrame) -> DataFrame:
+    """After each reading, the sensor's mean level so far, with sum and count kept in state."""
+    from eventide.streaming.keyed import keyed_stream_scan
+
+    def step(st, row):
+        vc = _clean(row["vc"])
+        if vc is not None:
+            st["sum"] += vc
+            st["n"] += 1
+        avg = st["sum"] / st["n"] if st["n"] else None
+        return st, [(int(row["seq"]), row["id"], avg)]
+
+    return keyed_stream_scan(
+        readings.select("seq", "id", "vc"), ["id"], ["seq"], lambda k: {"sum": 0, "n": 0}, step,
+        "seq long, id string, vc_avg double",
+    )
+
+
+def consecutive_high_stream(readings: DataFrame, limit: int = 10) -> DataFrame:
+    """A reading above ``limit`` whose previous reading was also above it, with the previous reading in state."""
+    from eventide.streaming.keyed import keyed_stream_scan
+
+    def step(st, row):
+        vc, out = _clean(row["vc"]), []
+        prev = st.get("prev")
+        if prev is not None and vc is not None and vc > limit and prev[1] is not None and prev[1] > limit:
+            out.append((row["id"], int(row["seq"]), prev[0], vc, prev[1]))
+        st["prev"] = [int(row["seq"]), vc]
+        return st, out
+
+    return keyed_stream_scan(
+        readings.select("seq", "id", "vc"), ["id"], ["seq"], lambda k: {"prev": None}, step,
+        "id string, seq long, prev_seq long, vc int, prev_vc int",
+    )
+
+
+def _run_append(spark: SparkSession, base: str, job: str, build) -> DataFrame:
+    _use_rocksdb(spark)
+    work = new_work_dir(spark, job)
+    rows = _staged(spark, base, "sensor_log", "seq", f"{work}/in")
+    run_to_end(build(rows).writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def streaming_running_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Per-reading running mean level per sensor on the sensor stream."""
+    return _run_append(spark, base, "stream_running_avg", running_avg_stream)
+
+
+def streaming_consecutive_high(spark: SparkSession, base: str) -> DataFrame:
+    """Consecutive-high alerts on the sensor stream, surviving restarts."""
+    return _run_append(spark, base, "stream_consecutive_high", consecutive_high_stream)

@@ -171,3 +171,10 @@ def test_updating_windows_converge(spark, base, stream_job, batch_job):
 
 def test_updating_cube_converges(spark, base):
     assert multiset(jobs.streaming_window_cube(spark, base)) == multiset(ads.window_cube(spark, base))
+
+
+def test_keyed_stream_scans_equal_batch(spark, base):
+    from eventide.plans import sensors
+
+    assert multiset(jobs.streaming_running_avg(spark, base)) == multiset(sensors.running_avg(spark, base))
+    assert multiset(jobs.streaming_consecutive_high(spark, base)) == multiset(sensors.consecutive_high(spark, base))
