@@ -43,9 +43,23 @@ def _use_rocksdb(spark: SparkSession) -> None:
             pass
 
 
+# The column each log is partitioned by on the bus, which keeps each key's rows in order.
+STREAM_KEYS = {
+    "user_behavior": "user_id",
+    "ad_click_log": "user_id",
+    "login_log": "user_id",
+    "order_log": "order_id",
+    "receipt_log": "tx_id",
+    "sensor_log": "id",
+    "text_lines": "source",
+    "message_log": "partition",
+}
+
+
 def _staged(spark: SparkSession, base: str, table: str, order: str, folder: str, parts: int = 4) -> DataFrame:
-    stage_log(read_table(spark, base, table), folder, order, parts)
-    return read_staged(spark, folder, schema_of(table))
+    files = spark.sparkContext.defaultParallelism
+    stage_log(read_table(spark, base, table), folder, order, parts, key=STREAM_KEYS[table], files_per_range=files)
+    return read_staged(spark, folder, schema_of(table), files_per_batch=files)
 
 
 # ---------------------------------------------------------------- payment reconciliation
@@ -144,11 +158,11 @@ def first_page_views_stream(behavior: DataFrame) -> DataFrame:
 
 
 def number_new_visitors(folder: str):
-    """foreachBatch body numbering new visitors after those of earlier batches.
+    """foreachBatch body storing each batch's first page views and the visitor total after it.
 
-    Batches replay the log in arrival order, so every new visitor of batch
-    ``k`` arrived after those of earlier batches; the running total of the
-    previous batch is stored next to the output.
+    The total after a batch is a count, right in whatever order users arrive;
+    it is stored next to the output so the next batch can add to it. A
+    replayed batch rewrites its own folders.
     """
 
     def body(batch: DataFrame, batch_id: int) -> None:
@@ -156,15 +170,20 @@ def number_new_visitors(folder: str):
         before = 0
         if batch_id > 0:
             before = spark.read.parquet(f"{folder}/totals/batch={batch_id - 1}").first()["total"]
-        numbered = running(batch, [], ["first_seq"], [Running("_k", "count", F.lit(1))])
-        out = numbered.select("user_id", "first_seq", (F.col("_k") + F.lit(before)).cast("long").alias("uv_so_far"))
-        out.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
+        batch.select("user_id", "first_seq").write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
         total = spark.read.parquet(f"{folder}/out/batch={batch_id}").count() + before
         spark.createDataFrame([(total,)], "total long").write.mode("overwrite").parquet(f"{folder}/totals/batch={batch_id}")
 
     return body
 
 
+def visitor_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor with the number of visitors whose first page view came no later (a chunked global rank)."""
+    firsts = spark.read.parquet(f"{folder}/out").select("user_id", "first_seq")
+    numbered = running(firsts, [], ["first_seq"], [Running("uv_so_far", "count", F.lit(1))])
+    return numbered.select("user_id", "first_seq", F.col("uv_so_far").cast("long"))
+
+
 def streaming_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Visitor counter emitting a new total for each user's first page view."""
     _use_rocksdb(spark)
@@ -172,7 +191,7 @@ def streaming_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     behavior = _staged(spark, base, "user_behavior", "seq", f"{work}/behavior")
     firsts = first_page_views_stream(behavior)
     run_to_end(firsts.writeStream.foreachBatch(number_new_visitors(work)), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select("user_id", "first_seq", "uv_so_far")
+    return visitor_numbers(spark, work)
 
 
 # ---------------------------------------------------------------- restartable word count

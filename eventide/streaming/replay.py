@@ -26,16 +26,31 @@ def range_bounds(df: DataFrame, order_col: str, parts: int) -> list[float]:
     return sorted(set(df.approxQuantile(order_col, probs, 0.001)))
 
 
-def stage_log(df: DataFrame, folder: str, order_col: str, parts: int = 8, first: int = 0, last: int | None = None) -> None:
+def stage_log(
+    df: DataFrame,
+    folder: str,
+    order_col: str,
+    parts: int = 8,
+    first: int = 0,
+    last: int | None = None,
+    key: str | None = None,
+    files_per_range: int | None = None,
+) -> None:
     """Write ``df`` to ``folder`` as ``parts`` arrival-order ranges, one write per range, in order.
 
     ``first``/``last`` stage only ranges ``first..last-1`` (to replay a log
     in several sittings, as a stream that stops and resumes would see it).
+    With ``key``, each range is hash-partitioned on it into at most
+    ``files_per_range`` files (default: the cluster's parallelism), as a
+    message bus partitions by key: all rows of one key in one range sit in
+    one file, so each key's rows reach the stream in arrival order however
+    the files are batched.
     """
     bounds = range_bounds(df, order_col, parts)
     edges = [None, *bounds, None]
     stop = len(edges) - 1 if last is None else min(last, len(edges) - 1)
     col = F.col(order_col)
+    files = files_per_range or df.sparkSession.sparkContext.defaultParallelism
     for i in range(first, stop):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
@@ -43,7 +58,10 @@ def stage_log(df: DataFrame, folder: str, order_col: str, parts: int = 8, first:
             cond = cond & (col > F.lit(lo))
         if hi is not None:
             cond = cond & (col <= F.lit(hi))
-        df.where(cond).sortWithinPartitions(order_col).write.mode("append").parquet(folder)
+        chunk = df.where(cond)
+        if key is not None:
+            chunk = chunk.repartition(files, key)
+        chunk.sortWithinPartitions(order_col).write.mode("append").parquet(folder)
 
 
 def read_staged(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int = 1) -> DataFrame:

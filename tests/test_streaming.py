@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators import text as text_ops
 from eventide.plans import ads, orders, shop
@@ -136,8 +137,9 @@ def test_visitor_numbers_survive_restart(spark, base):
         run_to_end(firsts.writeStream.foreachBatch(jobs.number_new_visitors(work)), f"{work}/cp")
 
     _two_sittings(spark, base, "user_behavior", "seq", work, start)
-    got = multiset(spark.read.parquet(f"{work}/out").select("user_id", "first_seq", "uv_so_far"))
-    assert got == multiset(jobs.streaming_unique_visitors(spark, base))
+    assert multiset(jobs.visitor_numbers(spark, work)) == multiset(jobs.streaming_unique_visitors(spark, base))
+    totals = spark.read.parquet(f"{work}/totals").orderBy(F.desc("batch")).first()["total"]
+    assert totals == shop.unique_visitors(spark, base).first()["uv"]
 
 
 def test_word_count_survives_restart(spark, base):
