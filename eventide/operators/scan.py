@@ -69,14 +69,16 @@ def _numeric(col: Column, is_time: bool) -> Column:
     return F.unix_micros(col) if is_time else col
 
 
-def plan_chunks(df: DataFrame, column: str, target_rows: int | None = None) -> ChunkPlan:
-    """Chunk width for ``column`` so that no chunk holds much more than ``target_rows`` rows.
+def plan_chunks(df: DataFrame, column: str, target_rows: int | None = None, max_rounds: int = 8) -> ChunkPlan:
+    """Chunk width for ``column`` so that no chunk holds more than about twice ``target_rows`` rows.
 
     One small aggregate (min, max, count of one column) decides whether one
-    chunk suffices. If not, a histogram over equal-width chunks (one row per
-    chunk) finds the densest one, and the width is narrowed in proportion so
-    that even a burst (one key sending a large share of all rows within a
-    short span) is split: any key's rows in a chunk are at most all rows in it.
+    chunk suffices. If not, a histogram over equal-width intervals finds the
+    densest one and the width is narrowed in proportion, repeated (at most
+    ``max_rounds`` times) until the densest interval fits. A burst, one key
+    sending a large share of all rows within a short span, is split this way:
+    any key's rows in an interval are at most all rows in it. Inputs without
+    bursts need a single histogram.
     """
     target_rows = chunk_rows(df, target_rows)
     is_time = df.schema[column].dataType.typeName() in ("timestamp", "timestamp_ntz")
@@ -89,10 +91,10 @@ def plan_chunks(df: DataFrame, column: str, target_rows: int | None = None) -> C
     if chunks == 1:
         return ChunkPlan(column, max(1, hi - lo + 1), 1, is_time)
     width = max(1, -(-(hi - lo + 1) // chunks))
-    densest = (
-        df.groupBy(F.floor(c / F.lit(width)).alias("_b")).count().agg(F.max("count").alias("m")).first()["m"]
-    )
-    if densest and densest > target_rows:
+    for _ in range(max_rounds):
+        densest = df.groupBy(F.floor(c / F.lit(width)).alias("_b")).count().agg(F.max("count").alias("m")).first()["m"]
+        if not densest or densest <= 2 * target_rows or width == 1:
+            break
         width = max(1, (width * target_rows) // int(densest))
     return ChunkPlan(column, width, max(chunks, -(-(hi - lo + 1) // width)), is_time)
 

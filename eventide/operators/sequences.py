@@ -65,8 +65,8 @@ def later_pairs(
     plus structs ``first_name`` and ``second_name`` holding each side's
     columns. The work is proportional to the number of pairs. When the input
     is large, ``seconds`` is cut into chunks of ``order[0]`` and each first
-    row is sent only to its own chunk and the later chunks of its key, so the
-    pairs of one busy key are produced by many tasks.
+    row is sent only to its own chunk and the later non-empty chunks of its
+    key, so the pairs of one busy key are produced by many tasks.
     """
     keys, order = list(keys), list(order)
     # Keys travel as one struct so rows with null keys pair among themselves, as in a grouping.
@@ -82,8 +82,11 @@ def later_pairs(
         return a.join(b, "_gk").where(later).select(*unpack, first_name, second_name)
     chunk_of = lambda side: F.floor(F.col(f"{side}.{order[0]}") / F.lit(plan.width)).cast("long")
     b = b.withColumn("_c", chunk_of(second_name))
-    last = b.groupBy("_gk").agg(F.max("_c").alias("_last"))
-    a = a.join(last, "_gk").withColumn("_c", F.explode(F.sequence(chunk_of(first_name), F.col("_last")))).drop("_last")
+    # Each first row goes only to the non-empty chunks of its key at or after its own
+    # chunk, so the copies never outnumber the pairs they produce.
+    filled = b.select("_gk", F.col("_c").alias("_bc")).distinct()
+    a = a.withColumn("_ac", chunk_of(first_name)).join(filled, "_gk").where(F.col("_bc") >= F.col("_ac"))
+    a = a.drop("_ac").withColumnRenamed("_bc", "_c")
     return a.join(b, ["_gk", "_c"]).where(later).select(*unpack, first_name, second_name)
 
 

@@ -123,3 +123,20 @@ def test_chunks_split_a_concentrated_key(spark):
     out = running(rows, ["k"], ["ts", "seq"], [Running("n", "count", F.lit(1))], target_rows=500)
     plain = running(rows, ["k"], ["ts", "seq"], [Running("n", "count", F.lit(1))])
     same(out.select("seq", "n"), plain.select("seq", "n"))
+
+
+def test_chunks_split_a_sharp_burst(spark):
+    # Made-up log: one key sends half of all rows within four seconds, others spread over a day.
+    spread = spark.range(0, 4000).select(
+        F.col("id").alias("seq"), (F.col("id") % 50).cast("string").alias("k"), (F.col("id") * 21_600).alias("ts")
+    )
+    burst = spark.range(0, 4000).select(
+        (F.col("id") + 10_000).alias("seq"), F.lit("hot").alias("k"), (F.lit(40_000_000) + F.col("id")).alias("ts")
+    )
+    rows = spread.unionByName(burst)
+    plan = plan_chunks(rows, "ts", 500)
+    per_chunk = rows.groupBy("k", plan.expr().alias("c")).count().agg(F.max("count")).first()[0]
+    assert per_chunk <= 2 * 500
+    out = running(rows, ["k"], ["ts", "seq"], [Running("n", "count", F.lit(1))], target_rows=500)
+    plain = running(rows, ["k"], ["ts", "seq"], [Running("n", "count", F.lit(1))])
+    same(out.select("seq", "n"), plain.select("seq", "n"))
