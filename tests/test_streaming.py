@@ -33,12 +33,14 @@ def test_reconciliation_stream_equals_batch(spark, base):
 def test_blacklist_survives_restart(spark, base):
     clicks = read_table(spark, base, "ad_click_log")
     work = new_work_dir(spark, "restart_blacklist")
-    query = lambda: jobs.ad_blacklist_stream(read_staged(spark, f"{work}/in", schema_of("ad_click_log")))
+    # Each range is four files partitioned by user, read three files per micro-batch,
+    # so batches mix files of neighbouring ranges.
+    query = lambda: jobs.ad_blacklist_stream(read_staged(spark, f"{work}/in", schema_of("ad_click_log"), files_per_batch=3))
     # First sitting: only the first half of the log has arrived.
-    stage_log(clicks, f"{work}/in", "seq", parts=8, first=0, last=4)
+    stage_log(clicks, f"{work}/in", "seq", parts=8, first=0, last=4, key="user_id", files_per_range=4)
     run_to_end(query().writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/cp")
     # The rest arrives; the query resumes from its checkpoint.
-    stage_log(clicks, f"{work}/in", "seq", parts=8, first=4)
+    stage_log(clicks, f"{work}/in", "seq", parts=8, first=4, key="user_id", files_per_range=4)
     run_to_end(query().writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/cp")
     assert multiset(spark.read.parquet(f"{work}/out")) == multiset(ads.ad_blacklist(spark, base))
 
