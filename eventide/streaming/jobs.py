@@ -26,22 +26,7 @@ from eventide.plans.logins import login_failures_by_time_from
 from eventide.plans.shop import hot_items_from
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table, schema_of
-from eventide.streaming.replay import idempotent_batches, read_staged, run_to_end, stage_log
-
-STATEFUL_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
-
-def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large keyed state in RocksDB (off-heap, spills to disk) rather than the JVM heap."""
-    for k, v in STATEFUL_CONF.items():
-        try:
-            spark.conf.set(k, v)
-        except Exception:
-            pass
-
+from eventide.streaming.replay import ROCKSDB, idempotent_batches, read_staged, run_to_end, stage_log
 
 # The column each log is partitioned by on the bus, which keeps each key's rows in order.
 STREAM_KEYS = {
@@ -131,11 +116,10 @@ def ad_blacklist_stream(clicks: DataFrame, limit: int = 100) -> DataFrame:
 
 def streaming_ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
     """Click-fraud blacklist on the click stream."""
-    _use_rocksdb(spark)
     work = new_work_dir(spark, "stream_blacklist")
     clicks = _staged(spark, base, "ad_click_log", "seq", f"{work}/clicks")
     out = ad_blacklist_stream(clicks)
-    run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.parquet(f"{work}/out")
 
 
@@ -186,11 +170,10 @@ def visitor_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Visitor counter emitting a new total for each user's first page view."""
-    _use_rocksdb(spark)
     work = new_work_dir(spark, "stream_visitors")
     behavior = _staged(spark, base, "user_behavior", "seq", f"{work}/behavior")
     firsts = first_page_views_stream(behavior)
-    run_to_end(firsts.writeStream.foreachBatch(number_new_visitors(work)), f"{work}/checkpoint")
+    run_to_end(firsts.writeStream.foreachBatch(number_new_visitors(work)), f"{work}/checkpoint", state_store=ROCKSDB)
     return visitor_numbers(spark, work)
 
 
@@ -327,11 +310,10 @@ def streaming_login_alerts(spark: SparkSession, base: str) -> DataFrame:
     ends; failures within the allowance of the latest event stay pending, as
     in a running stream.
     """
-    _use_rocksdb(spark)
     work = new_work_dir(spark, "stream_logins")
     logins = _staged(spark, base, "login_log", "seq", f"{work}/logins")
     out = login_alerts_stream(logins)
-    run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.parquet(f"{work}/out")
 
 
@@ -395,11 +377,10 @@ def order_timeouts_stream(orders: DataFrame, delay: str = "1 hour", timeout_s: i
 
 def streaming_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """Order timeout check on the order stream with event-time timers."""
-    _use_rocksdb(spark)
     work = new_work_dir(spark, "stream_orders")
     orders = _staged(spark, base, "order_log", "seq", f"{work}/orders")
     out = order_timeouts_stream(orders)
-    run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.parquet(f"{work}/out")
 
 
@@ -418,11 +399,13 @@ def _words_snapshot(batch: DataFrame, batch_id: int) -> DataFrame:
 
 def streaming_accumulate_words(spark: SparkSession, base: str) -> DataFrame:
     """Per text source, the ordered list of all words seen, kept in state that survives restarts."""
-    _use_rocksdb(spark)
     work = new_work_dir(spark, "stream_accumulate")
     lines = _staged(spark, base, "text_lines", "seq", f"{work}/lines")
     sink = idempotent_batches(f"{work}/out", _words_snapshot)
-    run_to_end(accumulated_words_stream(lines).writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
+    run_to_end(
+        accumulated_words_stream(lines).writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint",
+        state_store=ROCKSDB,
+    )
     snaps = spark.read.parquet(f"{work}/out")
     latest = snaps.groupBy("source").agg(F.max_by("words", "batch").alias("words"))
     everyone = spark.read.parquet(f"{work}/lines").select("source").distinct()
@@ -574,10 +557,9 @@ def consecutive_high_stream(readings: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def _run_append(spark: SparkSession, base: str, job: str, build) -> DataFrame:
-    _use_rocksdb(spark)
     work = new_work_dir(spark, job)
     rows = _staged(spark, base, "sensor_log", "seq", f"{work}/in")
-    run_to_end(build(rows).writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    run_to_end(build(rows).writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.parquet(f"{work}/out")
 
 

@@ -70,29 +70,41 @@ def read_staged(spark: SparkSession, folder: str, schema: str | StructType, file
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_to_end(
     writer: DataStreamWriter,
     checkpoint: str,
     timeout_s: int = 3600,
     state_partitions: int | None = None,
+    state_store: str | None = None,
 ) -> None:
     """Start ``writer`` with ``checkpoint``, process everything available, and stop.
 
-    A new query's shuffle and state-store partition count is fixed when it
-    first starts and kept in its checkpoint. It is set to
-    ``state_partitions`` (by default the cluster's default parallelism) for
-    the start only, then the session setting is restored; a restarted query
-    keeps the count stored in its checkpoint.
+    A new query's shuffle and state-store partition count, and its state
+    store, are fixed when it first starts and kept in its checkpoint. The
+    count is set to ``state_partitions`` (by default the cluster's default
+    parallelism) and the store to ``state_store`` (a provider class, e.g.
+    :data:`ROCKSDB` for state larger than memory) for the start only; the
+    session's own settings are restored right after, so other queries in
+    the session are unaffected.
     """
     spark = SparkSession.getActiveSession()
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(parts))
+    temporary = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    if state_store:
+        temporary["spark.sql.streaming.stateStore.providerClass"] = state_store
+    before = {k: spark.conf.get(k, None) for k in temporary}
+    for k, v in temporary.items():
+        spark.conf.set(k, v)
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     try:
         query.awaitTermination(timeout_s)
     finally:
