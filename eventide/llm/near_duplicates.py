@@ -184,3 +184,8 @@ def duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", text_c
     every = rows.select("id").join(named, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
     sizes = every.groupBy("class_id").agg(F.count("*").alias("class_size"))
     return every.join(sizes, "class_id").select(F.col("id").alias(id_column), "class_id", "class_size")
+
+
+def document_classes(spark: SparkSession, base: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return duplicate_classes(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"))
