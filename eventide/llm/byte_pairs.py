@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_50k.tiktoken"
 _POSITIONS = 4096
 _LONG_WORD = 512
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 1_200_000
 
 # A row's key is its word's number times 4096 plus its position. `best` packs the
 # merged token with the positions of the pair's left and right token.
