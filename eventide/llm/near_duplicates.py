@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.session import shared_root
+
 from .components import connected_components
 from .text_arrays import byte_class, find_words, hash_ranges, hash_windows, lower_ascii, mix, prefix_sums, text_blocks
 
@@ -162,7 +164,8 @@ def duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", text_c
     ignored, and an empty table gives an empty result.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketched = rows.mapInArrow(_sketch, "id long, bag long, bag2 long, bands array<long>")
+    shared_root(documents.sparkSession)
+    sketched = rows.mapInArrow(_sketch, "id long, bag long, bag2 long, bands array<long>").checkpoint()
     # Equal bags are one text from here on, so a thousand copies cost as much as one.
     texts = sketched.groupBy("bag", "bag2").agg(F.min("id").alias("same"), F.first("bands").alias("bands"))
     found = texts.select("same", F.explode("bands").alias("band"))
