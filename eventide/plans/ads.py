@@ -10,24 +10,20 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_to_timestamp, utc_date
 from eventide.operators.joins import interval_join, window_join
+from eventide.operators.ranking import top_n
 from eventide.operators.routing import co_map
-from eventide.operators.scan import with_position
 from eventide.sources.tables import read_table
 
 
 def ad_blacklist_from(clicks: DataFrame, limit: int = 100) -> DataFrame:
     """One alert per (user, ad, UTC day) at the click that brings the count to ``limit``.
 
-    Groups below ``limit`` are dropped by a partial count first, so only
-    groups that can alert are numbered; numbering uses the chunked position
-    helper, so one very busy (user, ad) pair is still spread over tasks.
+    Each task forwards at most ``limit`` clicks of a group, so a very busy
+    (user, ad) pair stays harmless.
     """
     keys = ["user_id", "ad_id", "day"]
     dated = clicks.select("seq", "user_id", "ad_id", "ts", utc_date(epoch_to_timestamp("ts", "s")).alias("day"))
-    big = dated.groupBy(*keys).count().where(F.col("count") >= limit).drop("count")
-    candidates = dated.join(big, keys, "left_semi")
-    numbered = with_position(candidates, keys, ["seq"], "_n")
-    return numbered.where(F.col("_n") == limit).select(
+    return top_n(dated, keys, [F.col("seq")], limit, "_n").where(F.col("_n") == limit).select(
         *keys, "seq", epoch_to_timestamp("ts", "s").alias("click_time")
     )
 

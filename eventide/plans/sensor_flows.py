@@ -421,8 +421,22 @@ def catalog_table_read(spark: SparkSession, base: str, db: str = "eventide_metas
     from eventide.sources.catalog import register_external_table, same_named_tables
     from eventide.sources.tables import table_path
 
-    folder = new_work_dir(spark, "metastore_table")
-    read_table(spark, base, "sensor_log").write.parquet(folder)
-    register_external_table(spark, db, "sensor_log_copy", folder)
+    register_external_table(spark, db, "sensor_log_copy", table_path(base, "sensor_log"))
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW sensor_log_copy AS SELECT * FROM parquet.`{table_path(base, 'sensor_log')}`")
     return same_named_tables(spark, db, "sensor_log_copy")
+
+
+def hub_relative_levels(spark: SparkSession, base: str, hub: str = "ws-hub") -> DataFrame:
+    """Every other sensor's reading next to the hub's latest level at that time: ``hub_seq`` and the difference."""
+    log = read_table(spark, base, "sensor_log")
+    levels = log.where((F.col("id") == hub) & F.col("vc").isNotNull()).select("ts", "seq", F.struct("seq", "vc").alias("_level"))
+    others = log.where(F.col("id") != hub)
+    found = asof_lookup(others, levels, "ts", "ts", "seq", "_level", "_hub")
+    return found.select("seq", "id", F.col("_hub.seq").alias("hub_seq"), (F.col("vc").cast("long") - F.col("_hub.vc")).alias("diff"))
+
+
+HUB_RELATIVE_LEVELS_SQL = """
+WITH h AS (SELECT ts, max(seq) AS seq, arg_max(vc, seq) AS vc FROM sensor_log WHERE id = 'ws-hub' AND vc IS NOT NULL GROUP BY ts)
+SELECT s.seq, s.id, h.seq AS hub_seq, s.vc::BIGINT - h.vc AS diff
+FROM (SELECT * FROM sensor_log WHERE id <> 'ws-hub') s ASOF LEFT JOIN h ON s.ts >= h.ts
+"""

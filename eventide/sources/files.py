@@ -42,7 +42,7 @@ def parse_delimited(df: DataFrame, col: str, schema: str | StructType, sep: str
     for i, f in enumerate(schema.fields):
         raw = parts.getItem(i)
         if f.dataType.simpleString() in _INTEGRAL:
-            val = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast(f.dataType))
+            val = F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast(f.dataType))
         elif f.dataType.simpleString() == "string":
             val = raw
         else:

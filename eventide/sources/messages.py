@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_INT = r"^-?[0-9]+$"
+# \z, unlike $, does not match before a line break at the end.
+_INT = r"\A-?[0-9]+\z"
 _LONG_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # Epoch milliseconds whose microsecond value still fits in 64 bits.
 _MAX_MS = 9_223_372_036_854_775
@@ -76,8 +77,11 @@ def parse_json_values(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     null. Other fields are ignored. Types are checked exactly on the parsed
     variant, so ``"3"`` or ``3.0`` is not an integer.
     """
-    v = F.expr("try_parse_json(value)")
-    staged = records.select("partition", "offset", "value", v.alias("_v"))
+    # The parser ignores what follows a complete value. Inside an array whose last
+    # element is the payload's checksum, anything extra moves or breaks that element.
+    boxed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(',"'), F.md5("value"), F.lit('"]')))
+    whole = F.try_variant_get(boxed, "$[1]", "string") == F.md5("value")
+    staged = records.select("partition", "offset", "value", F.when(whole, F.variant_get(boxed, "$[0]", "variant")).alias("_v"))
     doc = F.col("_v")
     kind = F.expr("schema_of_variant(_v)")
     id_t = F.expr("schema_of_variant(variant_get(_v, '$.id'))")
@@ -87,10 +91,9 @@ def parse_json_values(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     id_ = F.expr("try_variant_get(_v, '$.id', 'string')")
     ts = F.expr("try_variant_get(_v, '$.ts', 'bigint')")
     vc = F.expr("try_variant_get(_v, '$.vc', 'int')")
-    complete = F.rtrim(F.col("value")).endswith("}")
     vc_ok = vc_raw.isNull() | (vc_t == "VOID") | (vc_t.isin(*_LONG_TYPES) & vc.isNotNull())
     ok = (
-        doc.isNotNull() & complete & kind.startswith("OBJECT")
+        doc.isNotNull() & kind.startswith("OBJECT")
         & (id_t == "STRING") & (F.length(id_) > 0)
         & ts_t.isin(*_LONG_TYPES) & ts.isNotNull()
         & vc_ok

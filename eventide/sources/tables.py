@@ -20,6 +20,7 @@ SCHEMAS: dict[str, str] = {
     "marketing_log": "user_id BIGINT, behavior STRING, channel STRING, ts BIGINT",
     "text_lines": "seq BIGINT, source STRING, line STRING",
     "message_log": "topic STRING, partition INT, offset BIGINT, key STRING, value STRING, msg_ts TIMESTAMP",
+    "txn_log": "seq BIGINT, producer_id BIGINT, kind STRING, value STRING, ts BIGINT",
     "rule_changes": "seq BIGINT, effective_from BIGINT, value STRING",
 }
 

@@ -325,37 +325,33 @@ def login_alerts_batch(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- order timeouts
 
 ORDER_OUT_SCHEMA = "order_id long, status string, event_time timestamp"
-ORDER_STATE_SCHEMA = "create_ts long, reported boolean"
+ORDER_STATE_SCHEMA = "create_ts long, pay_ts long, reported boolean"
 
 
 def _order_timers(timeout_s: int):
+    """One outcome for each order, from its first create and its first pay; re-sent events change nothing."""
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        create_ts, reported = (state.get if state.exists else (None, False))
-        out = []
-        if state.hasTimedOut:
-            if create_ts is not None and not reported:
-                out.append((key[0], "unpaid", create_ts + timeout_s))
-                reported = True
-        else:
-            rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "seq"])
-            for etype, ts in zip(rows["event_type"], rows["ts"]):
-                ts = int(ts)
-                if etype == "create":
-                    if create_ts is None or ts < create_ts:
-                        create_ts = ts
-                elif etype == "pay":
-                    if create_ts is None:
-                        out.append((key[0], "pay_without_create", ts))
-                    elif ts - create_ts < timeout_s and not reported:
-                        out.append((key[0], "normal", ts))
-                    else:
-                        out.append((key[0], "paid_late", ts))
-                    reported = True
-        state.update((create_ts, reported))
-        if create_ts is not None and not reported:
-            state.setTimeoutTimestamp((create_ts + timeout_s) * 1000)
-        if out:
-            pdf = pd.DataFrame(out, columns=["order_id", "status", "event_time"])
+        create_ts, pay_ts, reported = state.get if state.exists else (None, None, False)
+        for rows in batches if not state.hasTimedOut else ():
+            for kind, ts in rows.groupby("event_type")["ts"].min().items():
+                if kind == "create":
+                    create_ts = int(ts) if create_ts is None else min(create_ts, int(ts))
+                elif kind == "pay":
+                    pay_ts = int(ts) if pay_ts is None else min(pay_ts, int(ts))
+        outcome = None
+        if create_ts is not None and pay_ts is not None and pay_ts >= create_ts:
+            outcome = ("normal" if pay_ts - create_ts < timeout_s else "paid_late", pay_ts)
+        elif state.hasTimedOut:
+            outcome = ("unpaid", create_ts + timeout_s) if pay_ts is None else ("pay_without_create", pay_ts)
+        report = outcome is not None and not reported
+        reported = reported or report
+        state.update((create_ts, pay_ts, reported))
+        if not reported and (create_ts is not None or pay_ts is not None):
+            # A pay alone waits until its create can no longer arrive. A timer must lie ahead of the watermark.
+            due = create_ts + timeout_s if pay_ts is None else pay_ts
+            state.setTimeoutTimestamp(max(due * 1000, state.getCurrentWatermarkMs() + 1))
+        if report:
+            pdf = pd.DataFrame([(key[0], *outcome)], columns=["order_id", "status", "event_time"])
             pdf["event_time"] = pd.to_datetime(pdf["event_time"], unit="s", utc=True)
             yield pdf
 
@@ -366,7 +362,7 @@ def order_timeouts_stream(orders: DataFrame, delay: str = "1 hour", timeout_s: i
     """Per order, an event-time timer at create + ``timeout_s`` reports ``unpaid`` if no pay came first.
 
     Pays report ``normal`` (within the timeout), ``paid_late`` or
-    ``pay_without_create``. ``delay`` is the disorder allowance of the
+    ``pay_without_create``; every order is reported once. ``delay`` is the disorder allowance of the
     watermark that drives the timers.
     """
     rows = with_disorder(orders.select("order_id", "seq", "event_type", "ts", epoch_to_timestamp("ts", "s").alias("et")), "et", delay)

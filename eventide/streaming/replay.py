@@ -76,12 +76,16 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def run_to_end(
     writer: DataStreamWriter,
     checkpoint: str,
-    timeout_s: int = 3600,
+    timeout_s: float | None = None,
     state_partitions: int | None = None,
     state_store: str | None = None,
 ) -> None:
     """Start ``writer`` with ``checkpoint``, process everything available, and stop.
 
+    Waits as long as that takes. If ``timeout_s`` is given and passes first, the
+    query is stopped and :class:`TimeoutError` is raised, since its output is
+    incomplete; a later start with the same checkpoint goes on from there.
+
     A new query's shuffle and state-store partition count, and its state
     store, are fixed when it first starts and kept in its checkpoint. The
     count is set to ``state_partitions`` (by default the cluster's default
@@ -106,12 +110,14 @@ def run_to_end(
             else:
                 spark.conf.set(k, v)
     try:
-        query.awaitTermination(timeout_s)
+        ended = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() or True
     finally:
         if query.isActive:
             query.stop()
     if query.exception() is not None:
         raise query.exception()
+    if not ended:
+        raise TimeoutError(f"the stream had not processed all available input after {timeout_s} seconds")
 
 
 def idempotent_batches(folder: str, fn: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:

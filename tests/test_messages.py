@@ -34,6 +34,10 @@ def test_json_payload_rules(spark):
         '{"id": "a", "ts": 92233720368547758070}',  # ts beyond 64 bits
         None,
         "",
+        '{"id": "a", "ts": 5}{"x": 1}',           # more than one object
+        '{"id": "a", "ts": 5} junk}',             # text after the object
+        '{"id": "a", "ts": 5}]}',                 # brackets after the object
+        '{"id": "a", "ts": 5}, {"x": 1}',         # a list without its brackets
     ]
     valid, invalid = messages.parse_json_values(_records(spark, values))
     got = sorted((r["offset"], r["id"], r["ts"], r["vc"]) for r in valid.collect())
@@ -64,3 +68,9 @@ def test_accumulate_words_chunked(spark):
     a = sorted(rows_of_spark(text.accumulate_words_from(lines, target_rows=60)))
     b = sorted(rows_of_spark(text.accumulate_words_from(lines)))
     assert a == b
+
+
+def test_line_break_after_a_payload(spark):
+    # Made-up payloads: white space belongs to a JSON text, but not to a number.
+    assert messages.parse_json_values(_records(spark, ['{"id": "a", "ts": 5}\n']))[0].count() == 1
+    assert messages.parse_csv_values(_records(spark, ["a,1,2\n", "a,1,2"]))[0].count() == 1

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.operators import text as text_ops
@@ -59,9 +61,14 @@ def test_word_count_stream(spark, base):
 
 
 def test_hot_items_stream_within_bounds(spark, base):
-    got = {(r["window_end"], r["rk"]): r for r in jobs.streaming_hot_items(spark, base).collect()}
-    want = {(r["window_end"], r["rk"]): r for r in shop.hot_items(spark, base).collect()}
-    assert set(got) == set(want)
+    got = jobs.streaming_hot_items(spark, base).toPandas()
+    assert set(zip(got.window_end, got.rk)) == {(r["window_end"], r["rk"]) for r in shop.hot_items(spark, base).toPandas().to_dict("records")}
+    views = read_table(spark, base, "user_behavior").toPandas().sort_values("seq")
+    views["end"] = pd.to_datetime((views.ts // 3600 + 1) * 3600, unit="s")
+    views["on_time"] = views.end.astype("datetime64[s]").astype("int64") > views.ts.cummax().shift(fill_value=0) - 2
+    counts = views[views.behavior == "pv"].groupby(["end", "item_id"]).on_time.agg(["sum", "size"])
+    bounds = counts.loc[list(zip(got.window_end, got.item_id))]
+    assert ((bounds["sum"].to_numpy() <= got.item_count) & (got.item_count <= bounds["size"].to_numpy())).all()
 
 
 def test_login_stream_alerts_are_batch_alerts(spark, base):
@@ -70,10 +77,23 @@ def test_login_stream_alerts_are_batch_alerts(spark, base):
     assert got <= want and len(got) > 0
 
 
-def test_order_timeouts_stream_statuses(spark, base):
-    out = jobs.streaming_order_timeouts(spark, base)
-    assert {r["status"] for r in out.select("status").distinct().collect()} <= {"normal", "paid_late", "pay_without_create", "unpaid"}
-    assert out.count() > 0
+def test_order_timeouts_stream_is_the_batch_status(spark, base):
+    got = jobs.streaming_order_timeouts(spark, base).select("order_id", "status").collect()
+    status = dict(got)
+    assert len(got) == len(status), "an order is reported once"
+    log = read_table(spark, base, "order_log")
+    late = {r[0] for r in log.withColumn("top", F.max("ts").over(Window.orderBy("seq"))).where("top - ts > 600").select("order_id").collect()}
+    want = {r["order_id"]: r["status"] for r in orders.order_status_by_pattern(spark, base).collect() if r["order_id"] not in late}
+    wrong = {o: (status[o], s) for o, s in want.items() if o in status and status[o] != s}
+    assert not wrong and len(status.keys() & want.keys()) > 0.9 * len(want)
+
+
+def test_a_stream_cut_short_raises(spark, base):
+    work = new_work_dir(spark, "cut_short")
+    read_table(spark, base, "login_log").write.parquet(f"{work}/in")
+    rows = read_staged(spark, f"{work}/in", schema_of("login_log"))
+    with pytest.raises(TimeoutError):
+        run_to_end(rows.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/cp", timeout_s=0.001)
 
 
 def test_accumulate_words_stream(spark, base):
