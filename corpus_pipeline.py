@@ -16,9 +16,9 @@ from eventide.session import new_work_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that score as toxic. The classifier learns from the labelled documents of the original table."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     known = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
-    scored = toxicity.score(docs, toxicity.train(known.join(labels, "doc_id")), score_column="_toxicity")
+    scored = toxicity.score(docs, toxicity.train(toxicity.labelled_sample(known, labels)), score_column="_toxicity")
     return scored.where(F.col("_toxicity") < toxicity.DECISION).drop("_toxicity")
 
 
@@ -41,9 +41,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds token ids as ``tokens`` and checks that they decode to the text, as ``lossless``."""
-    encoded = byte_pairs.decode(byte_pairs.encode(docs), bytes_column="_bytes")
-    same = F.col("_bytes") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumn("lossless", same).drop("_bytes")
+    return byte_pairs.encode(docs, check_column="lossless")
 
 
 STAGES = [

@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_50k.tiktoken"
 _POSITIONS = 4096
 _LONG_WORD = 512
-_KEPT_WORDS = 1_200_000
+_KEPT_WORDS = 800_000
 
 # A row's key is its word's number times 4096 plus its position. `best` packs the
 # merged token with the positions of the pair's left and right token.
@@ -176,17 +176,6 @@ def _shared_ranks(spark: SparkSession, path: str | None):
     return spark.sparkContext.broadcast({"key": hash(frozenset(ranks.items())), "ranks": ranks})
 
 
-def _added(documents: DataFrame, column: str, name: str, kind: str, arrow: pa.DataType, ranks, work) -> DataFrame:
-    kept = documents.drop(name)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, values in work(_coder(ranks), batch, batch.column(column)):
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, arrow)], [*part.schema.names, name])
-
-    return kept.mapInArrow(run, StructType(list(kept.schema)).add(name, kind))
-
-
 def _encoded(coder: BytePairCoder, batch: pa.RecordBatch, texts: pa.Array):
     for block in text_blocks(texts):
         rows = slice(block.first, block.last)
@@ -198,21 +187,45 @@ def _decoded(coder: BytePairCoder, batch: pa.RecordBatch, tokens: pa.Array):
         yield batch.slice(start, 256), coder.decode([ids or b"" for ids in tokens.slice(start, 256).to_pylist()])
 
 
-def encode(documents: DataFrame, *, text_column: str = "text", tokens_column: str = "tokens", rank_file: str | None = None) -> DataFrame:
+def encode(documents: DataFrame, *, text_column: str = "text", tokens_column: str = "tokens", check_column: str | None = None,
+           rank_file: str | None = None) -> DataFrame:
     """``documents`` with the token ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
     ``rank_file`` defaults to the 50k vocabulary in the folder that TOKENIZER_DIR
     names. Strings of special tokens in a text are ordinary text. Null and empty
-    texts have no tokens. An existing ``tokens_column`` is replaced.
+    texts have no tokens. With ``check_column`` the ids are decoded at once, and
+    that column says whether they give the text again. Existing columns of these
+    names are replaced.
     """
     ranks = _shared_ranks(documents.sparkSession, rank_file)
-    return _added(documents, text_column, tokens_column, "binary", pa.binary(), ranks, _encoded)
+    added = [name for name in (tokens_column, check_column) if name]
+    kept = documents.drop(*added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(ranks)
+        for batch in batches:
+            for part, tokens in _encoded(coder, batch, batch.column(text_column)):
+                columns = [*part.columns, pa.array(tokens, pa.binary())]
+                if check_column:
+                    texts = part.column(text_column).to_pylist()
+                    columns.append(pa.array([(text or "").encode() == back for text, back in zip(texts, coder.decode(tokens), strict=True)]))
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, *added])
+
+    schema = StructType(list(kept.schema)).add(tokens_column, "binary")
+    return kept.mapInArrow(run, schema.add(check_column, "boolean") if check_column else schema)
 
 
 def decode(encoded: DataFrame, *, tokens_column: str = "tokens", bytes_column: str = "bytes", rank_file: str | None = None) -> DataFrame:
     """``encoded`` with the bytes that its token ids stand for; no ids (or null) give no bytes."""
     ranks = _shared_ranks(encoded.sparkSession, rank_file)
-    return _added(encoded, tokens_column, bytes_column, "binary", pa.binary(), ranks, _decoded)
+    kept = encoded.drop(bytes_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in _decoded(_coder(ranks), batch, batch.column(tokens_column)):
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, bytes_column])
+
+    return kept.mapInArrow(run, StructType(list(kept.schema)).add(bytes_column, "binary"))
 
 
 def round_trip(documents: DataFrame, *, text_column: str = "text", rank_file: str | None = None) -> DataFrame:

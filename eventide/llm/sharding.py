@@ -24,7 +24,7 @@ VIRTUAL_NODES = 64
 def _ring(spark: SparkSession, shards: int) -> list[int]:
     """The shard that owns each cell of the ring."""
     places = spark.range(shards * VIRTUAL_NODES).select(
-        F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(CELLS)).alias("cell"), (F.col("id") % shards).cast("int").alias("shard"))
+        F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(CELLS)).alias("cell"), F.floor(F.col("id") / VIRTUAL_NODES).cast("int").alias("shard"))
     stands = dict(places.groupBy("cell").agg(F.min("shard")).collect())
     owners, owner = [0] * CELLS, stands[min(stands)]
     for cell in reversed(range(CELLS)):

@@ -193,6 +193,16 @@ def best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
     return float((logits[order][at] + below) / 2)
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", label_column: str = "toxic", per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """``documents`` with their label, for at most ``per_label`` ids of each label, chosen by the hash of the id.
+
+    The choice is made among the labels, so that only chosen texts move.
+    """
+    known = labels.where(F.col(id_column).isNotNull()).select(id_column, label_column)
+    chosen = [known.where(F.col(label_column) == label).orderBy(F.xxhash64(id_column), id_column).limit(per_label) for label in (0, 1)]
+    return documents.join(F.broadcast(chosen[0].unionByName(chosen[1])), id_column)
+
+
 def train(labelled: DataFrame, *, text_column: str = "text", label_column: str = "toxic", language_column: str | None = "lang",
           per_label: int = SAMPLE_PER_LABEL) -> ConvolutionalClassifier:
     """Fits the classifier on at most ``per_label`` texts of each label, chosen by text hash.
@@ -250,7 +260,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones; the rest tests it."""
     documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
-    labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic")
-    model = train(documents.where(~held_out).join(labels.where("toxic is not null"), "doc_id"))
+    labels = spark.read.parquet(f"{base}/labels.parquet").where(~held_out)
+    model = train(labelled_sample(documents, labels))
     scored = score(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= DECISION).cast("int").alias("predicted"))
