@@ -42,7 +42,7 @@ def test_json_payload_rules(spark):
     valid, invalid = messages.parse_json_values(_records(spark, values))
     got = sorted((r["offset"], r["id"], r["ts"], r["vc"]) for r in valid.collect())
     assert got == [(0, "a", 5, 3), (1, "a", 5, None), (2, "a", 5, None)]
-    assert sorted(r["offset"] for r in invalid.collect()) == list(range(3, 13))
+    assert sorted(r["offset"] for r in invalid.collect()) == list(range(3, len(values)))
 
 
 def test_csv_payload_rules(spark):
