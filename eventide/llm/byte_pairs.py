@@ -202,7 +202,8 @@ def encode(documents: DataFrame, *, text_column: str = "text", tokens_column: st
     kept = documents.drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks)
+        # Encoding is often one step of many, so its tables and words go when the task ends.
+        coder = BytePairCoder(ranks.value["ranks"])
         for batch in batches:
             for part, tokens in _encoded(coder, batch, batch.column(text_column)):
                 columns = [*part.columns, pa.array(tokens, pa.binary())]
