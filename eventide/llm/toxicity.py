@@ -203,6 +203,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, *, id_column: str =
     return documents.join(F.broadcast(chosen[0].unionByName(chosen[1])), id_column)
 
 
+def _pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, whole, stem, first in hashed_words(batch.column("text")):
+            packed = [pa.array([words[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary()) for words in (whole, stem)]
+            part = batch.slice(row, len(first) - 1)
+            yield pa.RecordBatch.from_arrays([*packed, part.column("toxic"), part.column("lang")], ["whole", "stem", "toxic", "lang"])
+
+
 def train(labelled: DataFrame, *, text_column: str = "text", label_column: str = "toxic", language_column: str | None = "lang",
           per_label: int = SAMPLE_PER_LABEL) -> ConvolutionalClassifier:
     """Fits the classifier on at most ``per_label`` texts of each label, chosen by text hash.
@@ -213,15 +221,14 @@ def train(labelled: DataFrame, *, text_column: str = "text", label_column: str =
     language = F.col(language_column) if language_column else F.lit(None).cast("string")
     rows = labelled.select(F.coalesce(text_column, F.lit("")).alias("text"), F.col(label_column).cast("int").alias("toxic"), language.alias("lang"))
     parts = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(per_label) for label in (0, 1)]
-    sample = parts[0].unionByName(parts[1]).toArrow()
+    # Tasks hash the words, so the driver holds word numbers only.
+    sample = parts[0].unionByName(parts[1]).mapInArrow(_pack_words, "whole binary, stem binary, toxic int, lang string").toArrow()
     model = ConvolutionalClassifier()
     if not sample.num_rows:
         model.thresholds += 1
         return model
-    texts = []
-    for chunk in sample.column("text").chunks:
-        for _, whole, stem, first in hashed_words(chunk):
-            texts += [(whole[a:b], stem[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+    packed = (([np.frombuffer(x.as_buffer(), np.int32) for x in sample.column(name)]) for name in ("whole", "stem"))
+    texts = list(zip(*packed, strict=True))
     toxic, languages = sample.column("toxic").to_numpy(), sample.column("lang").to_pylist()
     held = np.arange(len(texts)) % 5 == 0
     use = np.flatnonzero(~held)
