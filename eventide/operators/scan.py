@@ -2,27 +2,24 @@
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one
 task, so a key holding a third of the data becomes a third of the job in a
-single task. The helpers here cut each key's rows into *chunks*: ranges of the
-first order column whose width is chosen from the column's statistics so that
-a chunk holds at most about ``target_rows`` rows even if one key owns a large
-share of the data. Work then runs in two levels:
+single task. The helpers here first count rows per key. If no key has more than
+``target_rows`` rows, one plain window per key does the work. Otherwise the
+*busy* keys alone are cut into *chunks*, ranges of the first order column
+narrow enough to hold about ``target_rows`` rows, and work runs in two levels:
 
 1. inside each ``(key, chunk)`` with an ordinary window, in parallel;
-2. a small per-chunk table carries what earlier chunks contribute (a prefix
-   over chunk totals), and is joined back on ``(key, chunk)``.
+2. a small table with one row per chunk of a busy key carries what its other
+   chunks contribute (a prefix over chunk totals, or the rows next to its
+   borders), and is joined back on ``(key, chunk)``.
 
-When the whole input fits in one chunk the helpers fall back to one plain
-window per key, which is the cheapest plan for small inputs.
-
-``with_neighbors`` finds rows at fixed offsets (previous, next, next-but-one)
-without a per-key window: each row is sent to the anchors it is a neighbour
-of and regrouped on ``(key, anchor position)``, groups of a few rows each.
+Cut points come from exact counts, so a task that runs again after a lost
+executor cuts the rows in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,53 +47,66 @@ def chunk_rows(df: DataFrame, target_rows: int | None = None) -> int:
 
 @dataclass(frozen=True)
 class ChunkPlan:
-    """How to cut rows into chunks along column ``column``."""
+    """How to cut the rows of busy keys into chunks of ``width`` along ``column``; other keys are one chunk.
+
+    ``busy`` holds the hashes of the busy keys. Without ``keys`` all rows count as one busy key.
+    """
 
     column: str
     width: int
     chunks: int
     is_time: bool = False
+    keys: tuple[str, ...] = ()
+    busy: tuple[int, ...] = ()
 
     @property
     def single(self) -> bool:
         return self.chunks <= 1
 
-    def expr(self) -> Column:
-        return F.floor(_numeric(F.col(self.column), self.is_time) / F.lit(self.width)).cast("long")
+    def is_busy(self, within: str = "") -> Column:
+        """Whether a row's key is busy; ``within`` names the struct that holds the keys, if any."""
+        return F.xxhash64(*[F.col(within + k) for k in self.keys]).isin(*self.busy) if self.keys else F.lit(True)
+
+    def expr(self, column: str | None = None, within: str = "") -> Column:
+        """A row's chunk number. Rows without a value in the column come first, as in an ascending sort."""
+        number = F.floor(_numeric(F.col(column or self.column), self.is_time) / F.lit(self.width)).cast("long")
+        return F.when(self.is_busy(within), F.coalesce(number, F.lit(-(2**62)))).otherwise(F.lit(0).cast("long"))
 
 
 def _numeric(col: Column, is_time: bool) -> Column:
     return F.unix_micros(col) if is_time else col
 
 
-def plan_chunks(df: DataFrame, column: str, target_rows: int | None = None, max_rounds: int = 8) -> ChunkPlan:
-    """Chunk width for ``column`` so that no chunk holds more than about twice ``target_rows`` rows.
+def plan_chunks(
+    df: DataFrame, column: str, target_rows: int | None = None, max_rounds: int = 8, keys: Sequence[str] = ()
+) -> ChunkPlan:
+    """Chunk width for ``column`` so that no chunk of a key holds more than about twice ``target_rows`` rows.
 
-    One small aggregate (min, max, count of one column) decides whether one
-    chunk suffices. If not, a histogram over equal-width intervals finds the
-    densest one and the width is narrowed in proportion, repeated (at most
-    ``max_rounds`` times) until the densest interval fits. A burst, one key
-    sending a large share of all rows within a short span, is split this way:
-    any key's rows in an interval are at most all rows in it. Inputs without
-    bursts need a single histogram.
+    One aggregate counts rows per key. Only keys above ``target_rows`` reach
+    the driver, as one number each, so at most one for every ``target_rows``
+    rows of input. If there are any, a histogram over equal-width intervals of
+    their rows finds the densest one and the width is narrowed in proportion,
+    repeated (at most ``max_rounds`` times) until the densest interval fits.
     """
-    target_rows = chunk_rows(df, target_rows)
+    target_rows, keys = chunk_rows(df, target_rows), tuple(keys)
     is_time = df.schema[column].dataType.typeName() in ("timestamp", "timestamp_ntz")
     c = _numeric(F.col(column), is_time)
-    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return ChunkPlan(column, 1, 1, is_time)
-    n, lo, hi = int(row["n"]), int(row["lo"]), int(row["hi"])
-    chunks = max(1, -(-n // max(1, target_rows)))
-    if chunks == 1:
-        return ChunkPlan(column, max(1, hi - lo + 1), 1, is_time)
-    width = max(1, -(-(hi - lo + 1) // chunks))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(c).alias("_lo"), F.max(c).alias("_hi"))
+    hashed = F.xxhash64(*[F.col(k) for k in keys]) if keys else F.lit(0).cast("long")
+    busy = sizes.where(F.col("_n") > target_rows).select(hashed.alias("_h"), "_n", "_lo", "_hi").collect()
+    busy = [row for row in busy if row["_lo"] is not None]
+    if not busy:
+        return ChunkPlan(column, 1, 1, is_time, keys)
+    found = tuple(sorted({row["_h"] for row in busy}))
+    width = min(max(1, -(-(int(row["_hi"]) - int(row["_lo"]) + 1) // -(-row["_n"] // target_rows))) for row in busy)
+    rows = df.where(hashed.isin(*found)) if keys else df
     for _ in range(max_rounds):
-        densest = df.groupBy(F.floor(c / F.lit(width)).alias("_b")).count().agg(F.max("count").alias("m")).first()["m"]
-        if not densest or densest <= 2 * target_rows or width == 1:
+        densest = rows.groupBy(*keys, F.floor(c / F.lit(width)).alias("_b")).count().agg(F.max("count").alias("m")).first()["m"]
+        if densest <= 2 * target_rows or width == 1:
             break
         width = max(1, (width * target_rows) // int(densest))
-    return ChunkPlan(column, width, max(chunks, -(-(hi - lo + 1) // width)), is_time)
+    chunks = max(2, *(-(-(int(row["_hi"]) - int(row["_lo"]) + 1) // width) for row in busy))
+    return ChunkPlan(column, width, chunks, is_time, keys, found)
 
 
 @dataclass(frozen=True)
@@ -181,6 +191,16 @@ def _combine(kind: str, inside: Column, before: Column) -> Column:
     raise ValueError(f"unknown running kind {kind!r}")
 
 
+def _with_chunks(df: DataFrame, keys: Sequence[str], plan: ChunkPlan) -> DataFrame:
+    """Add the key as ``_gk``, the chunk, and both together as ``_ck``.
+
+    Struct equality treats null fields as equal, so joining on ``_ck`` is a plain
+    equi-join that reuses the partitioning of a window over ``_ck``.
+    """
+    group_key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    return df.withColumn("_gk", group_key).withColumn(_CHUNK, plan.expr()).withColumn("_ck", F.struct("_gk", _CHUNK))
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -199,7 +219,7 @@ def running(
     aggregates). ``order`` must be a total order within each key.
     """
     keys, order = list(keys), list(order)
-    plan = plan or plan_chunks(df, order[0], target_rows)
+    plan = plan or plan_chunks(df, order[0], target_rows, keys=keys)
     frame_end = 0 if inclusive else -1
     ordered = _order_cols(order, descending)
     set_types = {a.name: df.select(a.expr).schema.fields[0].dataType for a in aggs if a.kind == "set"}
@@ -214,18 +234,13 @@ def running(
             out = out.withColumn(a.name, col)
         return out
 
-    # One struct column holds the key and the chunk: struct equality treats null
-    # fields as equal, so the join back is a plain equi-join that reuses the
-    # window's hash partitioning instead of shuffling the rows again.
-    group_key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    chunked = df.withColumn("_gk", group_key).withColumn(_CHUNK, plan.expr())
-    chunked = chunked.withColumn("_ck", F.struct("_gk", _CHUNK))
+    chunked = _with_chunks(df, keys, plan)
     w_in = Window.partitionBy("_ck").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, frame_end)
     inside = chunked
     for a in aggs:
         inside = inside.withColumn(f"_in_{a.name}", _within(a.kind, a.expr, w_in))
 
-    totals = chunked.groupBy("_gk", _CHUNK).agg(
+    totals = chunked.where(plan.is_busy()).groupBy("_gk", _CHUNK).agg(
         *[_chunk_total(a.kind, a.expr, order, descending).alias(f"_tot_{a.name}") for a in aggs]
     )
     chunk_order = F.col(_CHUNK).desc() if descending else F.col(_CHUNK).asc()
@@ -282,35 +297,42 @@ def with_neighbors(
     null.
     """
     keys, order, cols = list(keys), list(order), list(cols)
-    plan = plan or plan_chunks(df, order[0], target_rows)
+    plan = plan or plan_chunks(df, order[0], target_rows, keys=keys)
+    packed = F.struct(*[F.col(c) for c in cols])
+    shifted = lambda o, w: (F.lead(packed, o) if o > 0 else F.lag(packed, -o)).over(w)
     if plan.single:
         w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
-        packed = F.struct(*[F.col(c) for c in cols])
-        out = df
-        for o in offsets:
-            fn = F.lead(packed, o) if o > 0 else F.lag(packed, -o)
-            out = out.withColumn(_neighbor_name(o), fn.over(w))
-        return out
+        return df.select("*", *[shifted(o, w).alias(_neighbor_name(o)) for o in offsets])
 
-    pos = "_pos"
-    positioned = with_position(df, keys, order, pos, plan=plan)
-    shifts = [0, *offsets]
-    packed_all = F.struct(*[F.col(c) for c in positioned.columns if c not in keys and c != pos])
-    sent = positioned.select(
-        *keys,
-        F.col(pos),
-        packed_all.alias("_self"),
-        F.struct(*[F.col(c) for c in cols]).alias("_part"),
-        F.explode(F.array(*[F.lit(s) for s in shifts])).alias("_shift"),
-    ).withColumn("_anchor", F.col(pos) - F.col("_shift"))
-    aggs = [F.max(F.when(F.col("_shift") == 0, F.col("_self"))).alias("_me")]
-    aggs += [F.max(F.when(F.col("_shift") == o, F.col("_part"))).alias(_neighbor_name(o)) for o in offsets]
-    grouped = sent.groupBy(*keys, "_anchor").agg(*aggs).where(F.col("_me").isNotNull())
-    own = [c for c in df.columns if c not in keys]
-    return grouped.select(
-        *[F.col(c) if c in keys else F.col(f"_me.{c}").alias(c) for c in df.columns if c in keys or c in own],
-        *[F.col(_neighbor_name(o)) for o in offsets],
+    w = Window.partitionBy("_ck").orderBy(*[F.col(c) for c in order])
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inside = _with_chunks(df, keys, plan).select(
+        "*",
+        F.row_number().over(w).alias("_from_start"),
+        F.count(F.lit(1)).over(whole).alias("_rows"),
+        *[shifted(o, w).alias(_neighbor_name(o)) for o in offsets],
+    ).withColumn("_to_end", F.col("_rows") - F.col("_from_start"))
+
+    # Every chunk has a row, so the rows within reach of a border lie in the next `back` or `ahead` chunks.
+    back, ahead = max(0, *[-o for o in offsets]), max(0, *offsets)
+    first, last = F.col("_from_start") <= ahead, F.col("_to_end") < back
+    placed = F.struct("_from_start", packed.alias("row"))
+    borders = inside.where(plan.is_busy() & (first | last)).groupBy("_gk", _CHUNK).agg(
+        F.array_sort(F.collect_list(F.when(first, placed))).alias("_first"),
+        F.array_sort(F.collect_list(F.when(last, placed))).alias("_last"),
     )
+    chunks = Window.partitionBy("_gk").orderBy(_CHUNK)
+    around = borders.select(
+        F.struct("_gk", _CHUNK).alias("_ck"),
+        F.flatten(F.collect_list("_last").over(chunks.rowsBetween(-max(back, 1), -1)))["row"].alias("_before"),
+        F.flatten(F.collect_list("_first").over(chunks.rowsBetween(1, max(ahead, 1))))["row"].alias("_after"),
+    )
+
+    def neighbor(o: int) -> Column:
+        beyond = F.get("_after", F.lit(o - 1) - F.col("_to_end")) if o > 0 else F.get("_before", F.size("_before") + F.lit(o - 1) + F.col("_from_start"))
+        return F.coalesce(F.col(_neighbor_name(o)), beyond).alias(_neighbor_name(o))
+
+    return inside.join(around, "_ck", "left").select(*df.columns, *[neighbor(o) for o in offsets])
 
 
 def trailing_range(
@@ -326,26 +348,26 @@ def trailing_range(
     """Aggregate, per row, the rows of its key with ``time - lower <= t <= time``.
 
     Rows at equal times see each other. Kinds ``sum``, ``count``, ``max`` and
-    ``min`` are supported. In chunked mode each row is also copied, as a
+    ``min`` are supported. Each row of a busy key is also copied, as a
     read-only *halo* row, into the next chunk when it lies within ``lower`` of
     that chunk's start, so every frame is complete inside one chunk.
     """
     keys = list(keys)
-    plan = plan or plan_chunks(df, time_col, target_rows)
+    plan = plan or plan_chunks(df, time_col, target_rows, keys=keys)
     if plan.single:
         w = Window.partitionBy(*keys).orderBy(F.col(time_col)).rangeBetween(-lower, 0)
         out = df
         for a in aggs:
             out = out.withColumn(a.name, _within(a.kind, a.expr, w))
         return out
-    width = max(plan.width, lower + 1)
-    chunk = F.floor(F.col(time_col) / F.lit(width)).cast("long")
-    next_start = (chunk + 1) * F.lit(width)
+    plan = replace(plan, width=max(plan.width, lower + 1))
+    chunk = plan.expr()
+    next_start = (chunk + 1) * F.lit(plan.width)
     staged = df.select(
         "*",
         *[a.expr.alias(f"_v_{a.name}") for a in aggs],
         F.explode(
-            F.when(F.col(time_col) + F.lit(lower) >= next_start, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+            F.when(plan.is_busy() & (F.col(time_col) + F.lit(lower) >= next_start), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
         ).alias("_halo"),
     ).withColumn(_CHUNK, chunk + F.col("_halo"))
     w = Window.partitionBy(*keys, _CHUNK).orderBy(F.col(time_col)).rangeBetween(-lower, 0)

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Running, plan_chunks, running, with_neighbors, with_position
+from eventide.operators.scan import ChunkPlan, Running, plan_chunks, running, with_neighbors, with_position
 
 
 def first_after(
@@ -58,13 +58,14 @@ def later_pairs(
     *,
     inclusive: bool = False,
     target_rows: int | None = None,
+    plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """Every pair of a row of ``firsts`` and a later row of ``seconds`` with equal keys.
 
     "Later" compares ``order`` (at-or-after with ``inclusive``). Returns keys
     plus structs ``first_name`` and ``second_name`` holding each side's
-    columns. The work is proportional to the number of pairs. When the input
-    is large, ``seconds`` is cut into chunks of ``order[0]`` and each first
+    columns. The work is proportional to the number of pairs. The rows
+    of busy keys in ``seconds`` are cut into chunks of ``order[0]`` and each first
     row is sent only to its own chunk and the later non-empty chunks of its
     key, so the pairs of one busy key are produced by many tasks.
     """
@@ -77,16 +78,16 @@ def later_pairs(
     pos_b = F.struct(*[F.col(f"{second_name}.{c}") for c in order])
     later = (pos_a <= pos_b) if inclusive else (pos_a < pos_b)
     unpack = [F.col(f"_gk.{k}").alias(k) for k in keys]
-    plan = plan_chunks(seconds, order[0], target_rows)
+    plan = plan or plan_chunks(seconds, order[0], target_rows, keys=keys)
     if plan.single:
         return a.join(b, "_gk").where(later).select(*unpack, first_name, second_name)
-    chunk_of = lambda side: F.floor(F.col(f"{side}.{order[0]}") / F.lit(plan.width)).cast("long")
-    b = b.withColumn("_c", chunk_of(second_name))
+    a = a.withColumn("_ac", plan.expr(f"{first_name}.{order[0]}", "_gk."))
+    b = b.withColumn("_c", plan.expr(f"{second_name}.{order[0]}", "_gk."))
     # Each first row goes only to the non-empty chunks of its key at or after its own
-    # chunk, so the copies never outnumber the pairs they produce.
-    filled = b.select("_gk", F.col("_c").alias("_bc")).distinct()
-    a = a.withColumn("_ac", chunk_of(first_name)).join(filled, "_gk").where(F.col("_bc") >= F.col("_ac"))
-    a = a.drop("_ac").withColumnRenamed("_bc", "_c")
+    # chunk, so the copies never outnumber the pairs they produce. The chunks are
+    # matched first, among themselves, so a busy key's rows never meet in one task.
+    reached = a.select("_gk", "_ac").distinct().join(b.select("_gk", "_c").distinct(), "_gk").where(F.col("_c") >= F.col("_ac"))
+    a = a.join(reached, ["_gk", "_ac"]).drop("_ac")
     return a.join(b, ["_gk", "_c"]).where(later).select(*unpack, first_name, second_name)
 
 
@@ -99,10 +100,12 @@ def segment_ids(
     *,
     inclusive: bool = True,
     target_rows: int | None = None,
+    plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """Add ``name``: the number of ``boundary`` rows of the key so far (including this row if ``inclusive``)."""
     out = running(
-        df, keys, order, [Running(name, "count", F.when(boundary, F.lit(1)))], inclusive=inclusive, target_rows=target_rows
+        df, keys, order, [Running(name, "count", F.when(boundary, F.lit(1)))], inclusive=inclusive,
+        target_rows=target_rows, plan=plan,
     )
     return out.withColumn(name, F.col(name).cast("long"))
 
@@ -122,10 +125,12 @@ def runs_within_segments(
     the number of stage rows in it.
     """
     keys = list(keys)
-    seg = segment_ids(df, keys, order, stop, "_seg", target_rows=target_rows)
-    stages = seg.where(stage)
-    numbered = with_position(stages, [*keys, "_seg"], order, "_k", target_rows=target_rows)
-    pairs = later_pairs(numbered, numbered, [*keys, "_seg"], ["_k"], "first", "last", inclusive=True, target_rows=target_rows)
+    plan = plan_chunks(df, order[0], target_rows, keys=keys)
+    seg = segment_ids(df, keys, order, stop, "_seg", plan=plan)
+    # Segments are parts of their key: if no key is busy, no segment is.
+    plan = plan if plan.single else None
+    numbered = with_position(seg.where(stage), [*keys, "_seg"], order, "_k", target_rows=target_rows, plan=plan)
+    pairs = later_pairs(numbered, numbered, [*keys, "_seg"], ["_k"], "first", "last", inclusive=True, target_rows=target_rows, plan=plan)
     n = (F.col("last._k") - F.col("first._k") + 1).cast("int").alias("n")
     return pairs.select(*keys, F.col("first").dropFields("_k").alias("first"), F.col("last").dropFields("_k").alias("last"), n)
 

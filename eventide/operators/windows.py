@@ -54,15 +54,15 @@ def session(
     """Aggregate per key and burst of rows separated by more than ``gap_seconds``.
 
     A session starts at its first row and ends at its last row plus the gap;
-    rows exactly one gap apart stay together. Streams, and batches small
-    enough for one chunk, use Spark's ``session_window``. Larger batches find
+    rows exactly one gap apart stay together. Streams, and batches without
+    a busy key, use Spark's ``session_window``. Other batches find
     session starts on the distinct
     ``(key, time)`` pairs with the chunked neighbour and running helpers, then
     join the start back and aggregate per ``(key, session)``, so a key with a
     large share of the rows is not sent to a single task.
     """
     keys = list(keys)
-    if df.isStreaming or plan_chunks(df, time_col, target_rows).single:
+    if df.isStreaming or plan_chunks(df, time_col, target_rows, keys=keys).single:
         grouped = df.groupBy(*keys, F.session_window(time_col, f"{gap_seconds} seconds").alias("_w")).agg(*aggs)
         return _flatten(grouped, keys, "session_start", "session_end")
     gap_us = int(round(gap_seconds * 1_000_000))

@@ -274,25 +274,23 @@ WHERE r <= 2
 def running_top_n_from(rows: DataFrame, n: int = 3, *, target_rows: int | None = None) -> DataFrame:
     """After each non-null reading, the sensor's ``n`` largest levels so far, descending.
 
-    Chunks of each sensor's arrival order are scanned in parallel with a
-    small sorted buffer; the largest values of earlier chunks are merged in
+    Each place keeps the larger of its value and the incoming one and hands
+    the smaller one down to the next place, so a place is a running maximum
+    over what the place above handed down. A busy sensor's readings are ranked
+    in chunks, and the largest values of earlier chunks are merged in
     afterwards (taking the ``n`` largest is associative).
     """
     present = rows.where(F.col("vc").isNotNull()).select("seq", "id", "vc")
-    plan = plan_chunks(present, "seq", target_rows)
-    chunked = present.withColumn("_chunk", plan.expr() if not plan.single else F.lit(0).cast("long"))
-
-    def start(key):
-        return []
-
-    def step(top, row):
-        top = sorted([*top, int(row["vc"])], reverse=True)[:n]
-        return top, [(row["seq"], row["id"], row["_chunk"], list(top))]
-
-    inside = keyed_scan(
-        chunked, ["id", "_chunk"], ["seq"], start, step, lambda top: [],
-        "seq long, id string, _chunk long, top array<int>",
-    )
+    plan = plan_chunks(present, "seq", target_rows, keys=["id"])
+    chunked = present.withColumn("_chunk", F.lit(0).cast("long") if plan.single else plan.expr())
+    w = Window.partitionBy("id", "_chunk").orderBy("seq")
+    inside = chunked.withColumn("_in", F.col("vc"))
+    for place in range(n):
+        held = F.max("_in").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        inside = inside.withColumn("_held", held).withColumn(f"_top{place}", F.greatest("_held", "_in"))
+        inside = inside.withColumn("_in", F.when(F.col("_held").isNotNull() & F.col("_in").isNotNull(), F.least("_held", "_in")))
+    top = F.array_compact(F.array(*[F.col(f"_top{place}") for place in range(n)]))
+    inside = inside.select("seq", "id", "_chunk", top.alias("top"))
     if plan.single:
         return inside.select("seq", "id", F.col("top").alias(f"top{n}"))
     best = top_n(chunked, ["id", "_chunk"], [F.col("vc").desc(), F.col("seq").asc()], n, "_r")

@@ -69,7 +69,7 @@ def accumulate_words_from(lines: DataFrame, *, target_rows: int | None = None) -
     cut into chunks of line numbers, each chunk's words are sorted on their
     own, and the per-source row only concatenates the sorted chunks.
     """
-    plan = plan_chunks(lines, "seq", target_rows)
+    plan = plan_chunks(lines, "seq", target_rows, keys=["source"])
     tokens = lines.select(
         "source", F.col("seq"), plan.expr().alias("_chunk"),
         F.posexplode_outer(text.words_of(F.col("line"))).alias("pos", "word"),

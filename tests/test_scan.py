@@ -38,6 +38,15 @@ def test_plan_splits_when_large(readings):
     assert plan_chunks(readings, "seq").single
 
 
+def test_only_busy_keys_are_split(readings):
+    plan = plan_chunks(readings, "seq", 1000, keys=["id"])
+    busy = {row["id"] for row in readings.groupBy("id").count().where("count > 1000").collect()}
+    chunks = {row["id"]: row["n"] for row in readings.groupBy("id").agg(F.countDistinct(plan.expr()).alias("n")).collect()}
+    assert "hot" in busy and {key for key, n in chunks.items() if n > 1} == busy
+    largest = readings.groupBy("id", plan.expr().alias("c")).count().agg(F.max("count")).first()[0]
+    assert largest <= 2 * 1000
+
+
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_chunked_matches_window(readings, inclusive, descending):
@@ -117,7 +126,7 @@ def test_chunks_split_a_concentrated_key(spark):
         (F.col("id") + 10_000).alias("seq"), F.lit("hot").alias("k"), (F.lit(40_000_000) + F.col("id") * 1_300).alias("ts")
     )
     rows = spread.unionByName(burst)
-    plan = plan_chunks(rows, "ts", 500)
+    plan = plan_chunks(rows, "ts", 500, keys=["k"])
     per_chunk = rows.groupBy("k", plan.expr().alias("c")).count().agg(F.max("count")).first()[0]
     assert per_chunk <= 2 * 500
     out = running(rows, ["k"], ["ts", "seq"], [Running("n", "count", F.lit(1))], target_rows=500)
@@ -134,7 +143,7 @@ def test_chunks_split_a_sharp_burst(spark):
         (F.col("id") + 10_000).alias("seq"), F.lit("hot").alias("k"), (F.lit(40_000_000) + F.col("id")).alias("ts")
     )
     rows = spread.unionByName(burst)
-    plan = plan_chunks(rows, "ts", 500)
+    plan = plan_chunks(rows, "ts", 500, keys=["k"])
     per_chunk = rows.groupBy("k", plan.expr().alias("c")).count().agg(F.max("count")).first()[0]
     assert per_chunk <= 2 * 500
     out = running(rows, ["k"], ["ts", "seq"], [Running("n", "count", F.lit(1))], target_rows=500)
