@@ -7,10 +7,12 @@ all sensors that arrived earlier, minus the allowed disorder.
 
 from __future__ import annotations
 
-import json
+import glob
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,49 +132,57 @@ FROM sensor_log s ASOF LEFT JOIN r ON s.ts >= r.effective_from
 """
 
 
-RULE_RESOURCE_LIMIT = 100_000
+class RuleReader:
+    """Control rules by time in a folder of Parquet files, of which only the needed row groups are read."""
 
+    def __init__(self, folder: str):
+        self.files = [pq.ParquetFile(path) for path in sorted(glob.glob(f"{folder}/*.parquet"))]
 
-def _open_rules(name: str):
-    def opener():
-        from pyspark import SparkFiles
+    def between(self, first: int, last: int) -> pd.DataFrame:
+        """Rules in effect at any time from ``first`` to ``last``, in order of time."""
+        found = [pd.DataFrame({"starts": [], "value": []}, dtype="object")]
+        for file in self.files:
+            for i in range(file.metadata.num_row_groups):
+                starts, ends = (file.metadata.row_group(i).column(c).statistics for c in (0, 1))
+                if starts.min <= last and ends.max > first:
+                    rules = file.read_row_group(i).to_pandas()
+                    found.append(rules.loc[(rules["starts"] <= last) & (rules["ends"] > first), ["starts", "value"]])
+        return pd.concat(found).sort_values("starts")
 
-        with open(SparkFiles.get(name), encoding="utf-8") as fh:
-            rows = [json.loads(line) for line in fh if line.strip()]
-        rows.sort(key=lambda r: (r["effective_from"], r.get("seq", 0)))
-        times = np.array([r["effective_from"] for r in rows], dtype="int64")
-        values = [r.get("value") for r in rows]
-        return times, values
+    def close(self) -> None:
+        for file in self.files:
+            file.close(force=True)
 
-    return opener
 
-
-def _tag_with_rules(resource, pdf: pd.DataFrame) -> pd.DataFrame:
-    times, values = resource
-    idx = np.searchsorted(times, pdf["ts"].to_numpy(dtype="int64"), side="right") - 1
-    picked = [values[i] if i >= 0 else None for i in idx]
-    logic = [v if v in ("1", "2", "3") else "default" for v in picked]
-    return pd.DataFrame({"seq": pdf["seq"], "id": pdf["id"], "ts": pdf["ts"], "vc": pdf["vc"], "logic": logic})
+def _tag_with_rules(rules: RuleReader, readings: pd.DataFrame) -> pd.DataFrame:
+    times = readings["ts"].to_numpy("int64")
+    known = rules.between(int(times.min()), int(times.max())) if len(times) else rules.between(0, -1)
+    values = np.array([None, *known["value"]], dtype="object")
+    picked = values[np.searchsorted(known["starts"].to_numpy("int64"), times, side="right")]
+    logic = [value if value in ("1", "2", "3") else "default" for value in picked]
+    return readings[["seq", "id", "ts", "vc"]].assign(logic=logic)
 
 
 def enrich_with_lookup(spark: SparkSession, base: str) -> DataFrame:
-    """Tag readings through a rule lookup file that every task opens once and closes.
+    """Tag readings through a rule lookup that every task opens once and closes.
 
-    The control-rule table is reduced to one rule per time, checked to be
-    small, written as one JSON-lines file to the shared folder and shipped to
-    every executor with ``addFile``; each task loads it when it starts.
+    The control rules are stored as Parquet files sorted by time, each rule with
+    the time at which the next one replaces it, and ``addFile`` copies them to
+    every executor's disk. A task reads only the rules in effect during a batch
+    of its readings, so its memory does not grow with the number of rules.
     """
-    rules = read_table(spark, base, "rule_changes")
-    latest = rules.groupBy("effective_from").agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
-    if latest.count() > RULE_RESOURCE_LIMIT:
-        raise ValueError("rule table too large for a per-task lookup; use apply_rules")
+    rules = read_table(spark, base, "rule_changes").where(F.col("effective_from").isNotNull())
+    latest = rules.groupBy("effective_from").agg(F.max_by("value", "seq").alias("value"))
+    ranges = with_neighbors(latest, [], ["effective_from"], [1], ["effective_from"]).select(
+        F.col("effective_from").alias("starts"), F.coalesce("next1.effective_from", F.lit(2**63 - 1)).alias("ends"), "value"
+    )
     folder = new_work_dir(spark, "rule_lookup")
-    latest.coalesce(1).write.json(folder)
-    part = spark.read.text(folder).inputFiles()[0]
-    spark.sparkContext.addFile(part)
-    readings = read_table(spark, base, "sensor_log")
+    ranges.repartitionByRange("starts").sortWithinPartitions("starts").write.parquet(folder)
+    spark.sparkContext.addFile(folder, recursive=True)
+    name = folder.rsplit("/", 1)[-1]
     return udfs.map_with_resource(
-        readings, _open_rules(part.rsplit("/", 1)[-1]), _tag_with_rules, "seq long, id string, ts long, vc int, logic string"
+        read_table(spark, base, "sensor_log"), lambda: RuleReader(SparkFiles.get(name)), _tag_with_rules,
+        "seq long, id string, ts long, vc int, logic string", RuleReader.close,
     )
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from eventide.functions.time import epoch_to_timestamp, utc_date, with_disorder
-from eventide.operators import text
+from eventide.operators import text, windows
 from eventide.operators.ranking import top_n
 from eventide.operators.scan import Running, running
+from eventide.plans.ads import _subtotals
 from eventide.plans.logins import login_failures_by_time_from
 from eventide.plans.shop import hot_items_from
 from eventide.session import new_work_dir
@@ -449,65 +450,63 @@ def streaming_group_aggregate(spark: SparkSession, base: str) -> DataFrame:
     return run_updating(spark, base, "sensor_log", "seq", "stream_group_aggregate", build, ["id"])
 
 
-def streaming_tumble_sums(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
-    """Five-second level sums per sensor on the stream, updated as rows arrive.
+def run_window_sums(
+    spark: SparkSession, base: str, table: str, order: str, job: str, build, keys: list[str], sums: list[str]
+) -> DataFrame:
+    """Replay ``table`` and return the columns ``sums`` of the aggregate ``build(rows)`` per ``keys``.
 
-    The watermark allowance ``delay`` bounds how long a window's state is
-    kept; rows later than that are dropped, so with an allowance above the
-    log's lateness the final values equal the batch sums.
+    Each micro-batch stores the counts and sums of its own rows (replacing the
+    batch's earlier attempt); reading adds them up. The stream keeps no state,
+    so no watermark is needed and a row counts however late it comes.
     """
-    from eventide.operators.windows import tumble
+    work = new_work_dir(spark, job)
+    rows = _staged(spark, base, table, order, f"{work}/in")
+    sink = idempotent_batches(f"{work}/parts", lambda batch, batch_id: build(batch))
+    run_to_end(rows.writeStream.foreachBatch(sink), f"{work}/checkpoint")
+    parts = spark.read.parquet(f"{work}/parts")
+    return parts.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
 
-    aggs = [F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")]
-    build = lambda rows: tumble(_sensor_time(rows, delay), ["id"], "et", "5 seconds", aggs)
-    out = run_updating(spark, base, "sensor_log", "seq", "stream_tumble_sums", build, ["id", "window_start"])
-    return out.select("id", "window_start", "window_end", "readings", "vc_sum")
 
+def _sensor_window_sums(spark: SparkSession, base: str, job: str, build, keys: list[str], sums: list[str]) -> DataFrame:
+    timed = lambda rows: build(rows.withColumn("et", F.timestamp_millis("ts")))
+    return run_window_sums(spark, base, "sensor_log", "seq", job, timed, [*keys, "window_start", "window_end"], sums)
 
-def _sensor_time(rows: DataFrame, delay: str) -> DataFrame:
-    return with_disorder(rows.withColumn("et", F.timestamp_millis("ts")), "et", delay)
 
+def streaming_tumble_sums(spark: SparkSession, base: str) -> DataFrame:
+    """Five-second level sums per sensor, added up from the stream's micro-batches."""
+    aggs = [F.count(F.lit(1)).alias("readings"), F.sum("vc").alias("vc_sum")]
+    build = lambda rows: windows.tumble(rows, ["id"], "et", "5 seconds", aggs)
+    return _sensor_window_sums(spark, base, "stream_tumble_sums", build, ["id"], ["readings", "vc_sum"])
 
-def streaming_hop_sums(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
-    """Level sums per sensor in five-second windows sliding by two seconds, updated on the stream."""
-    from eventide.operators.windows import hop
 
-    build = lambda rows: hop(_sensor_time(rows, delay), ["id"], "et", "5 seconds", "2 seconds", [F.sum("vc").cast("long").alias("vc_sum")])
-    out = run_updating(spark, base, "sensor_log", "seq", "stream_hop_sums", build, ["id", "window_start"])
-    return out.select("id", "window_start", "window_end", "vc_sum")
+def streaming_hop_sums(spark: SparkSession, base: str) -> DataFrame:
+    """Level sums per sensor in five-second windows sliding by two seconds, added up from micro-batches."""
+    build = lambda rows: windows.hop(rows, ["id"], "et", "5 seconds", "2 seconds", [F.sum("vc").alias("vc_sum")])
+    return _sensor_window_sums(spark, base, "stream_hop_sums", build, ["id"], ["vc_sum"])
 
 
 def streaming_cumulate_sums(spark: SparkSession, base: str) -> DataFrame:
-    """Level sums over windows growing by five seconds up to twenty, updated on the stream."""
-    from eventide.operators.windows import cumulate
-
-    build = lambda rows: cumulate(rows.withColumn("et", F.timestamp_millis("ts")), ["id"], "et", 5000, 20000, [F.sum("vc").cast("long").alias("vc_sum")])
-    out = run_updating(spark, base, "sensor_log", "seq", "stream_cumulate_sums", build, ["id", "window_start", "window_end"])
-    return out.select("id", "window_start", "window_end", "vc_sum")
-
+    """Level sums over windows growing by five seconds up to twenty, added up from micro-batches."""
+    build = lambda rows: windows.cumulate(rows, ["id"], "et", 5000, 20000, [F.sum("vc").alias("vc_sum")])
+    return _sensor_window_sums(spark, base, "stream_cumulate_sums", build, ["id"], ["vc_sum"])
 
-def streaming_window_all_counts(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
-    """Readings and level sum per five-second window across all sensors, updated on the stream."""
-    from eventide.operators.windows import window_all
 
-    aggs = [F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")]
-    build = lambda rows: window_all(_sensor_time(rows, delay), "et", "5 seconds", aggs)
-    out = run_updating(spark, base, "sensor_log", "seq", "stream_window_all", build, ["window_start"])
-    return out.select("window_start", "window_end", "readings", "vc_sum")
+def streaming_window_all_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Readings and level sum per five-second window across all sensors, added up from micro-batches."""
+    aggs = [F.count(F.lit(1)).alias("readings"), F.sum("vc").alias("vc_sum")]
+    build = lambda rows: windows.window_all(rows, "et", "5 seconds", aggs)
+    return _sensor_window_sums(spark, base, "stream_window_all", build, [], ["readings", "vc_sum"])
 
 
-def streaming_window_cube(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
-    """Hourly ad clicks with every subtotal over province and city, updated on the click stream."""
-    from eventide.plans.ads import _subtotals
+def streaming_window_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly ad clicks with every subtotal over province and city, added up from the click stream's micro-batches."""
 
     def build(clicks: DataFrame) -> DataFrame:
-        timed = with_disorder(clicks.withColumn("et", epoch_to_timestamp("ts", "s")), "et", delay)
-        rows = timed.select("province", "city", F.window("et", "1 hour").alias("w"))
+        rows = clicks.select("province", "city", F.window(epoch_to_timestamp("ts", "s"), "1 hour").alias("w"))
         return _subtotals(rows, [["province", "city"], ["province"], ["city"], []], ["province", "city"])
 
-    keys = ["window_start", "province", "city", "province_all", "city_all"]
-    out = run_updating(spark, base, "ad_click_log", "seq", "stream_window_cube", build, keys)
-    return out.select("window_start", "window_end", "province", "city", "province_all", "city_all", "clicks")
+    keys = ["window_start", "window_end", "province", "city", "province_all", "city_all"]
+    return run_window_sums(spark, base, "ad_click_log", "seq", "stream_window_cube", build, keys, ["clicks"])
 
 
 # ---------------------------------------------------------------- per-reading sensor state

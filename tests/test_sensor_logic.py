@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from eventide.plans import sensor_flows
@@ -56,6 +58,17 @@ def test_enrich_with_lookup_agrees_with_apply_rules(spark):
     assert a == b
 
 
+def test_rule_reader_reads_only_what_is_asked_for(tmp_path):
+    # Made-up rules, one every ten time units.
+    rules = pa.table({"starts": range(0, 1000, 10), "ends": range(10, 1010, 10), "value": [str(i) for i in range(100)]})
+    pq.write_table(rules, tmp_path / "rules.parquet", row_group_size=10)
+    reader = sensor_flows.RuleReader(str(tmp_path))
+    assert reader.between(95, 110)["value"].tolist() == ["9", "10", "11"]
+    assert reader.between(-5, -1).empty
+    reader.close()
+    assert reader.files[0].closed
+
+
 def test_keyed_process_matches_hand_scan(spark):
     base = os.path.join(data_root(), "odd")
     pdf = read_table(spark, base, "sensor_log").toPandas().sort_values("seq")

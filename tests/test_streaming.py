@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.operators import text as text_ops
-from eventide.plans import ads, orders, shop
+from eventide.plans import ads, orders, sensors, shop
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table, schema_of
 from eventide.streaming import jobs
@@ -28,6 +28,17 @@ def multiset(df):
     return sorted(rows_of_spark(df), key=repr)
 
 
+def test_window_sums_count_rows_however_late(spark, tmp_path):
+    # Made-up readings; every seventh one arrives three days late.
+    late = F.when(F.col("id") % 7 == 0, F.lit(3 * 86_400_000)).otherwise(F.lit(0))
+    rows = spark.range(0, 2000).select(
+        F.col("id").alias("seq"), (F.col("id") % 5).cast("string").alias("id"),
+        (F.lit(1_740_960_000_000) + F.col("id") * 900 - late).alias("ts"), (F.col("id") % 50).cast("int").alias("vc"),
+    )
+    rows.write.parquet(str(tmp_path / "sensor_log.parquet"))
+    assert multiset(jobs.streaming_tumble_sums(spark, str(tmp_path))) == multiset(sensors.tumble_sums(spark, str(tmp_path)))
+
+
 def test_reconciliation_stream_equals_batch(spark, base):
     assert multiset(jobs.streaming_payment_reconciliation(spark, base)) == multiset(orders.payment_reconciliation(spark, base))
 
