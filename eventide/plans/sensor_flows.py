@@ -338,32 +338,35 @@ def rising_alert_from(rows: DataFrame, span_ms: int = 5000) -> DataFrame:
     the end of a run fires if the next run starts at or after it.
     """
     present = rows.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
-    prev = with_neighbors(present, ["id"], ["ts", "seq"], [-1], ["vc"])
+    plan = plan_chunks(present, "ts", keys=["id"])
+    prev = with_neighbors(present, ["id"], ["ts", "seq"], [-1], ["vc"], plan=plan)
     falls = prev.withColumn("_fall", F.when(F.col("vc") < F.col("prev1.vc"), 1).otherwise(0)).drop("prev1")
-    runs = running(falls, ["id"], ["ts", "seq"], [Running("_run", "sum", F.col("_fall"))])
+    runs = running(falls, ["id"], ["ts", "seq"], [Running("_run", "sum", F.col("_fall"))], plan=plan)
 
     def start(key):
-        return {"due": None, "id": key[0], "run": key[1]}
+        return {"due": None, "first": None, "id": key[0], "run": key[1]}
 
     def step(state, row):
         out = []
         if state["due"] is None:
-            state["due"] = row["ts"] + span_ms
+            state["first"], state["due"] = row["ts"], row["ts"] + span_ms
         elif state["due"] <= row["ts"]:
-            out.append((state["id"], state["run"], state["due"], False))
+            out.append((state["id"], state["run"], state["due"], None))
             state["due"] = row["ts"] + span_ms
         return state, out
 
     def finish(state):
-        return [(state["id"], state["run"], state["due"], True)]
-
-    scanned = keyed_scan(runs, ["id", "_run"], ["ts", "seq"], start, step, finish, "id string, run long, due long, pending boolean")
-    firsts = runs.groupBy("id", "_run").agg(F.min("ts").alias("_next_first")).select(
-        "id", (F.col("_run") - 1).alias("run"), "_next_first"
-    )
-    checked = scanned.join(firsts, ["id", "run"], "left")
-    fired = ~F.col("pending") | F.col("_next_first").isNull() | (F.col("due") <= F.col("_next_first"))
-    return checked.where(fired).select("id", F.timestamp_millis("due").alias("alert_time"))
+        return [(state["id"], state["run"], state["due"], state["first"])]
+
+    # The pending period of a run carries the run's first time, which is also sent to the run before.
+    scanned = keyed_scan(runs, ["id", "_run"], ["ts", "seq"], start, step, finish, "id string, run long, due long, first long")
+    none, pending = F.lit(None).cast("long"), F.col("first").isNotNull()
+    place = lambda run, alert, due, following: F.struct(run.alias("run"), alert.alias("alert"), due.alias("due"), following.alias("following"))
+    own = place(F.col("run"), F.when(~pending, F.col("due")), F.col("due"), none)
+    sent = F.when(pending, F.array(own, place(F.col("run") - 1, none, none, F.col("first")))).otherwise(F.array(own))
+    checked = scanned.select("id", F.inline(sent)).groupBy("id", "run", "alert").agg(F.max("due").alias("due"), F.max("following").alias("following"))
+    fired = F.col("alert").isNotNull() | F.col("following").isNull() | (F.col("due") <= F.col("following"))
+    return checked.where(F.col("due").isNotNull() & fired).select("id", F.timestamp_millis("due").alias("alert_time"))
 
 
 def rising_alert(spark: SparkSession, base: str) -> DataFrame:
