@@ -24,11 +24,15 @@ def with_arrival_watermark(
     delay: int,
     name: str = "watermark",
     *,
+    seen: int | None = None,
     target_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: max ``time_col`` over earlier arrivals minus ``delay`` (null for the first)."""
+    """Add ``name``: max ``time_col`` over earlier arrivals minus ``delay`` (null for the first).
+
+    ``seen`` is the largest time among rows that arrived before all of ``df``.
+    """
     out = running(df, [], [order_col], [Running("_seen", "max", F.col(time_col))], inclusive=False, target_rows=target_rows)
-    return out.withColumn(name, F.col("_seen") - F.lit(delay)).drop("_seen")
+    return out.withColumn(name, F.greatest("_seen", F.lit(seen).cast("long")) - F.lit(delay)).drop("_seen")
 
 
 def classify_lateness(
@@ -39,6 +43,7 @@ def classify_lateness(
     delay: int,
     grace: int = 0,
     *,
+    seen: int | None = None,
     target_rows: int | None = None,
 ) -> DataFrame:
     """Add ``window_start``/``window_end`` (epoch units of ``time_col``), ``watermark`` and ``lateness``.
@@ -47,7 +52,7 @@ def classify_lateness(
     ago) or ``too_late``.
     """
     start = F.floor(F.col(time_col) / F.lit(size)).cast("long") * F.lit(size)
-    marked = with_arrival_watermark(df, time_col, order_col, delay, target_rows=target_rows)
+    marked = with_arrival_watermark(df, time_col, order_col, delay, seen=seen, target_rows=target_rows)
     marked = marked.withColumn("window_start", start).withColumn("window_end", start + F.lit(size))
     wm, end = F.col("watermark"), F.col("window_end")
     kind = (
@@ -58,41 +63,34 @@ def classify_lateness(
     return marked.withColumn("lateness", kind)
 
 
-def late_firings(classified: DataFrame, keys: list[str], value_col: str) -> DataFrame:
+def firing_parts(classified: DataFrame, keys: list[str], value_col: str, order_col: str) -> DataFrame:
+    """Counts and sums per key, window and ``trigger_seq``: null for all on-time rows, else that of one late update.
+
+    Takes the output of :func:`classify_lateness`. Parts of one log made from
+    several batches may be put together with ``unionByName``.
+    """
+    trigger = F.when(F.col("lateness") == "late_update", F.col(order_col))
+    kept = classified.where(F.col("lateness") != "too_late").withColumn("trigger_seq", trigger)
+    return kept.groupBy(*keys, "window_start", "window_end", "trigger_seq").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(value_col).cast("long").alias("vc_sum")
+    )
+
+
+def late_firings(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Window results that fire when a window closes and again for each late update.
 
-    Takes the output of :func:`classify_lateness` (with ``grace``). One
-    ``on_time`` firing per key and window with on-time rows, and one ``late``
-    firing per late-update row, covering on-time rows plus late updates that
-    arrived up to it. Windows are short, so the per-window running frame is
-    small.
+    One ``on_time`` firing per key and window with on-time rows, and one
+    ``late`` firing per late update, which covers the on-time rows and the late
+    updates that arrived up to it. Takes the output of :func:`firing_parts`, in
+    which a window has one row and one more for each late update.
     """
     group = [*keys, "window_start", "window_end"]
-    on_time = classified.where(F.col("lateness") == "on_time").groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(value_col).cast("long").alias("_s")
-    )
-    late = classified.where(F.col("lateness") == "late_update")
-    w = Window.partitionBy(*group).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    late = late.select(
-        *group,
-        F.col("seq").alias("trigger_seq"),
-        F.count(F.lit(1)).over(w).alias("_ln"),
-        F.sum(value_col).over(w).cast("long").alias("_ls"),
-    )
-    joined = late.join(on_time, group, "left")
-    both_null = F.col("_s").isNull() & F.col("_ls").isNull()
-    late_out = joined.select(
+    merged = parts.groupBy(*group, "trigger_seq").agg(F.sum("readings").alias("readings"), F.sum("vc_sum").alias("vc_sum"))
+    so_far = Window.partitionBy(*group).orderBy(F.col("trigger_seq").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    return merged.select(
         *group,
-        F.lit("late").alias("kind"),
+        F.when(F.col("trigger_seq").isNull(), "on_time").otherwise("late").alias("kind"),
         "trigger_seq",
-        (F.coalesce(F.col("_n"), F.lit(0)) + F.col("_ln")).cast("long").alias("readings"),
-        F.when(both_null, F.lit(None)).otherwise(F.coalesce(F.col("_s"), F.lit(0)) + F.coalesce(F.col("_ls"), F.lit(0))).alias("vc_sum"),
-    )
-    on_out = on_time.select(
-        *group,
-        F.lit("on_time").alias("kind"),
-        F.lit(None).cast("long").alias("trigger_seq"),
-        F.col("_n").cast("long").alias("readings"),
-        F.col("_s").alias("vc_sum"),
+        F.sum("readings").over(so_far).alias("readings"),
+        F.sum("vc_sum").over(so_far).alias("vc_sum"),
     )
-    return on_out.unionByName(late_out)

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from eventide.functions import udfs
 from eventide.functions.time import with_processing_time
 from eventide.operators.joins import asof_lookup
-from eventide.operators.lateness import classify_lateness, late_firings
+from eventide.operators.lateness import classify_lateness, firing_parts, late_firings
 from eventide.operators.ranking import top_n
 from eventide.operators.routing import route, write_outputs
 from eventide.operators.scan import Running, keyed_scan, plan_chunks, running, with_neighbors
-from eventide.plans.sensors import delayed_alert_from
 from eventide.session import new_work_dir
 from eventide.sources import files
 from eventide.sources.tables import read_table
@@ -39,15 +38,19 @@ def _ms_ts(col: str):
 
 # ---------------------------------------------------------------- late data
 
-def windowed_counts_drop_late(spark: SparkSession, base: str) -> DataFrame:
-    """Five-second sums per sensor over readings that arrived before their window closed."""
-    c = classify_lateness(read_table(spark, base, "sensor_log"), "ts", "seq", WINDOW_MS, DELAY_MS)
-    kept = c.where(F.col("lateness") == "on_time")
+def on_time_sums(classified: DataFrame) -> DataFrame:
+    """Window sums per sensor over the readings that arrived before their window closed."""
+    kept = classified.where(F.col("lateness") == "on_time")
     return kept.groupBy("id", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")
     ).select("id", _ms_ts("window_start").alias("window_start"), _ms_ts("window_end").alias("window_end"), "readings", "vc_sum")
 
 
+def windowed_counts_drop_late(spark: SparkSession, base: str) -> DataFrame:
+    """Five-second sums per sensor over readings that arrived before their window closed."""
+    return on_time_sums(classify_lateness(read_table(spark, base, "sensor_log"), "ts", "seq", WINDOW_MS, DELAY_MS))
+
+
 _WATERMARKED_SQL = """
 WITH m AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm,
                   (ts // 5000) * 5000 AS ws, (ts // 5000) * 5000 + 5000 AS we FROM sensor_log)
@@ -60,23 +63,20 @@ FROM m WHERE wm IS NULL OR we > wm GROUP BY id, ws, we
 """
 
 
-def split_late_outputs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(main, late): per-sensor window sums of on-time readings, and the readings that came too late."""
-    c = classify_lateness(rows, "ts", "seq", WINDOW_MS, DELAY_MS)
-    main = c.where(F.col("lateness") == "on_time").groupBy("id", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("long").alias("vc_sum")
-    )
-    late = c.where(F.col("lateness") != "on_time").select(
+def late_readings(classified: DataFrame) -> DataFrame:
+    """Readings whose window had closed when they arrived, with the watermark they met."""
+    return classified.where(F.col("lateness") != "on_time").select(
         "seq", "id", "ts", _ms_ts("window_start").alias("window_start"), _ms_ts("watermark").alias("watermark")
     )
-    return main, late
 
 
 def split_late(spark: SparkSession, base: str) -> DataFrame:
     """Readings whose window had closed on arrival; the main window sums are written alongside."""
-    main, late = split_late_outputs(read_table(spark, base, "sensor_log"))
-    main.write.parquet(new_work_dir(spark, "split_late_main"))
-    return late
+    folder = new_work_dir(spark, "split_late")
+    classify_lateness(read_table(spark, base, "sensor_log"), "ts", "seq", WINDOW_MS, DELAY_MS).write.parquet(f"{folder}/classified")
+    classified = spark.read.parquet(f"{folder}/classified")
+    on_time_sums(classified).write.parquet(f"{folder}/main")
+    return late_readings(classified)
 
 
 SPLIT_LATE_SQL = _WATERMARKED_SQL + """
@@ -85,16 +85,20 @@ FROM m WHERE wm IS NOT NULL AND we <= wm
 """
 
 
-def allowed_lateness(spark: SparkSession, base: str) -> DataFrame:
-    """Five-second sums firing when a window closes and again per reading arriving in the grace period."""
-    c = classify_lateness(read_table(spark, base, "sensor_log"), "ts", "seq", WINDOW_MS, DELAY_MS, GRACE_MS)
-    out = late_firings(c, ["id"], "vc")
-    return out.select(
+def lateness_firings(parts: DataFrame) -> DataFrame:
+    """The firings of five-second windows with their borders as timestamps."""
+    return late_firings(parts, ["id"]).select(
         "id", _ms_ts("window_start").alias("window_start"), _ms_ts("window_end").alias("window_end"),
         "kind", "trigger_seq", "readings", "vc_sum",
     )
 
 
+def allowed_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """Five-second sums firing when a window closes and again per reading arriving in the grace period."""
+    c = classify_lateness(read_table(spark, base, "sensor_log"), "ts", "seq", WINDOW_MS, DELAY_MS, GRACE_MS)
+    return lateness_firings(firing_parts(c, ["id"], "vc", "seq"))
+
+
 ALLOWED_LATENESS_SQL = _WATERMARKED_SQL + """,
 c AS (SELECT *, CASE WHEN wm IS NULL OR we > wm THEN 'on' WHEN wm < we + 2000 THEN 'late' ELSE 'drop' END AS k FROM m),
 o AS (SELECT id, ws, we, count(*) AS n, sum(vc) AS s FROM c WHERE k = 'on' GROUP BY id, ws, we)
@@ -381,17 +385,6 @@ def processing_time_stamp(spark: SparkSession, base: str) -> DataFrame:
     return with_processing_time(read_table(spark, base, "sensor_log"), "proc_time")
 
 
-def delayed_alert_proctime(spark: SparkSession, base: str) -> DataFrame:
-    """The delayed level alert on processing time: due five seconds after a reading is processed.
-
-    In a batch every reading is processed at one instant, so arrival order
-    (``seq``) decides which reading follows which.
-    """
-    stamped = with_processing_time(read_table(spark, base, "sensor_log"), "proc_time")
-    stamped = stamped.withColumn("proc_ms", F.unix_millis("proc_time"))
-    return delayed_alert_from(stamped, time_col="proc_ms")
-
-
 # ---------------------------------------------------------------- keyed user logic
 
 def keyed_process(spark: SparkSession, base: str) -> DataFrame:

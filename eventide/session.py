@@ -7,6 +7,7 @@ session; only a local-mode session without one gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -59,3 +60,8 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
+
+
+def plain_path(folder: str) -> str:
+    """``folder`` without a ``file:`` scheme, for libraries that open paths themselves."""
+    return re.sub(r"^file:(//)?(?=/)", "", folder)

@@ -117,14 +117,6 @@ def latest_per_key(records: DataFrame, key: Column, order: Sequence[str]) -> Dat
     return keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.max_by("value", "_o").alias("value"))
 
 
-def keyed_messages(df: DataFrame, key_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
-    """Messages keyed by ``{"k": ...}`` JSON with the JSON of ``value_cols`` as value."""
-    return df.select(
-        F.to_json(F.struct(*[F.col(c) for c in key_cols])).alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in value_cols])).alias("value"),
-    )
-
-
 def publish(messages: DataFrame, topic: str, target: str | dict) -> None:
     """Append ``key``/``value`` messages to ``topic``.
 

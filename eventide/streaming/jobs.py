@@ -11,6 +11,7 @@ any point and restarted from its checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,9 +43,16 @@ STREAM_KEYS = {
 }
 
 
-def _staged(spark: SparkSession, base: str, table: str, order: str, folder: str, parts: int = 4) -> DataFrame:
-    files = spark.sparkContext.defaultParallelism
-    stage_log(read_table(spark, base, table), folder, order, parts, key=STREAM_KEYS[table], files_per_range=files)
+# A replayed log is cut into ranges of about this many rows, and into four at least.
+ROWS_PER_RANGE = 1_000_000
+
+
+def staged_stream(spark: SparkSession, base: str, table: str, order: str, folder: str, files: int | None = None) -> DataFrame:
+    """Log ``table`` as a stream in ranges of ``order``; with one file per range, a micro-batch is exactly one range."""
+    files = files or spark.sparkContext.defaultParallelism
+    rows = read_table(spark, base, table)
+    parts = max(4, math.ceil(rows.count() / ROWS_PER_RANGE))
+    stage_log(rows, folder, order, parts, key=STREAM_KEYS[table], files_per_range=files)
     return read_staged(spark, folder, schema_of(table), files_per_batch=files)
 
 
@@ -71,8 +79,8 @@ def reconcile_stream(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 def streaming_payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Payment reconciliation with both logs read as streams."""
     work = new_work_dir(spark, "stream_reconcile")
-    orders = _staged(spark, base, "order_log", "seq", f"{work}/orders")
-    receipts = _staged(spark, base, "receipt_log", "ts", f"{work}/receipts")
+    orders = staged_stream(spark, base, "order_log", "seq", f"{work}/orders")
+    receipts = staged_stream(spark, base, "receipt_log", "ts", f"{work}/receipts")
     out = reconcile_stream(orders, receipts)
     run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
@@ -90,11 +98,12 @@ def _count_to_limit(limit: int):
             for _ in batches:
                 pass
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        need = limit - seen
-        state.update((seen + min(len(rows), need),))
-        if len(rows) >= need:
-            hit = rows.iloc[need - 1]
+        need, first = limit - seen, None
+        for rows in batches:
+            first = pd.concat([first, rows], ignore_index=True).nsmallest(need, "seq")
+        state.update((seen + len(first),))
+        if len(first) == need:
+            hit = first.iloc[-1]
             yield pd.DataFrame(
                 [[key[0], key[1], key[2], int(hit["seq"]), pd.Timestamp(int(hit["ts"]), unit="s", tz="UTC")]],
                 columns=["user_id", "ad_id", "day", "seq", "click_time"],
@@ -118,7 +127,7 @@ def ad_blacklist_stream(clicks: DataFrame, limit: int = 100) -> DataFrame:
 def streaming_ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
     """Click-fraud blacklist on the click stream."""
     work = new_work_dir(spark, "stream_blacklist")
-    clicks = _staged(spark, base, "ad_click_log", "seq", f"{work}/clicks")
+    clicks = staged_stream(spark, base, "ad_click_log", "seq", f"{work}/clicks")
     out = ad_blacklist_stream(clicks)
     run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.parquet(f"{work}/out")
@@ -127,11 +136,11 @@ def streaming_ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- unique visitors
 
 def _first_view(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
+    first = min(int(rows["seq"].min()) for rows in batches)
     if state.exists:
         return
     state.update((True,))
-    yield pd.DataFrame([[key[0], int(rows["seq"].min())]], columns=["user_id", "first_seq"])
+    yield pd.DataFrame([[key[0], first]], columns=["user_id", "first_seq"])
 
 
 def first_page_views_stream(behavior: DataFrame) -> DataFrame:
@@ -172,7 +181,7 @@ def visitor_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Visitor counter emitting a new total for each user's first page view."""
     work = new_work_dir(spark, "stream_visitors")
-    behavior = _staged(spark, base, "user_behavior", "seq", f"{work}/behavior")
+    behavior = staged_stream(spark, base, "user_behavior", "seq", f"{work}/behavior")
     firsts = first_page_views_stream(behavior)
     run_to_end(firsts.writeStream.foreachBatch(number_new_visitors(work)), f"{work}/checkpoint", state_store=ROCKSDB)
     return visitor_numbers(spark, work)
@@ -211,7 +220,7 @@ def restartable_word_count(spark: SparkSession, base: str) -> DataFrame:
     messages if it is replayed, so the latest message per key converges.
     """
     work = new_work_dir(spark, "stream_words")
-    records = _staged(spark, base, "message_log", "offset", f"{work}/records")
+    records = staged_stream(spark, base, "message_log", "offset", f"{work}/records")
     counts = word_count_stream(records)
     sink = idempotent_batches(f"{work}/topic", counts_as_messages)
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
@@ -242,7 +251,7 @@ def streaming_hot_items(spark: SparkSession, base: str) -> DataFrame:
     and ranked from the same log.
     """
     work = new_work_dir(spark, "stream_hot_items")
-    behavior = _staged(spark, base, "user_behavior", "seq", f"{work}/behavior")
+    behavior = staged_stream(spark, base, "user_behavior", "seq", f"{work}/behavior")
     sink = idempotent_batches(f"{work}/out", _rank_batch)
     run_to_end(hot_items_stream(behavior).writeStream.outputMode("append").foreachBatch(sink), f"{work}/checkpoint")
     emitted = spark.read.parquet(f"{work}/out").select("window_end", "item_id", "item_count", "rk")
@@ -312,7 +321,7 @@ def streaming_login_alerts(spark: SparkSession, base: str) -> DataFrame:
     in a running stream.
     """
     work = new_work_dir(spark, "stream_logins")
-    logins = _staged(spark, base, "login_log", "seq", f"{work}/logins")
+    logins = staged_stream(spark, base, "login_log", "seq", f"{work}/logins")
     out = login_alerts_stream(logins)
     run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.parquet(f"{work}/out")
@@ -375,7 +384,7 @@ def order_timeouts_stream(orders: DataFrame, delay: str = "1 hour", timeout_s: i
 def streaming_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """Order timeout check on the order stream with event-time timers."""
     work = new_work_dir(spark, "stream_orders")
-    orders = _staged(spark, base, "order_log", "seq", f"{work}/orders")
+    orders = staged_stream(spark, base, "order_log", "seq", f"{work}/orders")
     out = order_timeouts_stream(orders)
     run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.parquet(f"{work}/out")
@@ -397,7 +406,7 @@ def _words_snapshot(batch: DataFrame, batch_id: int) -> DataFrame:
 def streaming_accumulate_words(spark: SparkSession, base: str) -> DataFrame:
     """Per text source, the ordered list of all words seen, kept in state that survives restarts."""
     work = new_work_dir(spark, "stream_accumulate")
-    lines = _staged(spark, base, "text_lines", "seq", f"{work}/lines")
+    lines = staged_stream(spark, base, "text_lines", "seq", f"{work}/lines")
     sink = idempotent_batches(f"{work}/out", _words_snapshot)
     run_to_end(
         accumulated_words_stream(lines).writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint",
@@ -436,7 +445,7 @@ def run_updating(
     is the aggregate's current value.
     """
     work = new_work_dir(spark, job)
-    rows = _staged(spark, base, table, order, f"{work}/in")
+    rows = staged_stream(spark, base, table, order, f"{work}/in")
     sink = idempotent_batches(f"{work}/out", _tag_batch)
     run_to_end(build(rows).writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
     return latest_per_key(spark, f"{work}/out", keys)
@@ -460,7 +469,7 @@ def run_window_sums(
     so no watermark is needed and a row counts however late it comes.
     """
     work = new_work_dir(spark, job)
-    rows = _staged(spark, base, table, order, f"{work}/in")
+    rows = staged_stream(spark, base, table, order, f"{work}/in")
     sink = idempotent_batches(f"{work}/parts", lambda batch, batch_id: build(batch))
     run_to_end(rows.writeStream.foreachBatch(sink), f"{work}/checkpoint")
     parts = spark.read.parquet(f"{work}/parts")
@@ -553,7 +562,7 @@ def consecutive_high_stream(readings: DataFrame, limit: int = 10) -> DataFrame:
 
 def _run_append(spark: SparkSession, base: str, job: str, build) -> DataFrame:
     work = new_work_dir(spark, job)
-    rows = _staged(spark, base, "sensor_log", "seq", f"{work}/in")
+    rows = staged_stream(spark, base, "sensor_log", "seq", f"{work}/in")
     run_to_end(build(rows).writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.parquet(f"{work}/out")
 

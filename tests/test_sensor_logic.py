@@ -112,19 +112,3 @@ def test_processing_time_stamp_marks_every_row(spark):
     assert len(out) == read_table(spark, base, "sensor_log").count()
     stamps = {r["proc_time"] for r in out}
     assert len(stamps) == 1 and before <= next(iter(stamps)) <= after
-
-
-def test_delayed_alert_proctime_matches_hand_scan(spark):
-    base = os.path.join(data_root(), "odd")
-    pdf = read_table(spark, base, "sensor_log").toPandas()
-    kept = pdf[pdf["vc"].notna() & (pdf["vc"] != 10)].sort_values("seq")
-    want = []
-    for sensor, g in kept.groupby("id", sort=False):
-        vcs, seqs = list(g["vc"]), list(g["seq"])
-        for i, (vc, seq) in enumerate(zip(vcs, seqs)):
-            # Every reading is processed at one instant, so the next reading is always before the due time.
-            cancelled = i + 1 < len(vcs) and vcs[i + 1] < 10
-            if vc > 10 and not cancelled:
-                want.append((sensor, int(seq)))
-    got = [(r["id"], r["seq"]) for r in sensor_flows.delayed_alert_proctime(spark, base).collect()]
-    assert sorted(got) == sorted(want)
