@@ -1,17 +1,15 @@
-"""Language-model scores from a log-frequency Bloom filter of word pairs.
-
-A count is kept as its order of magnitude: a pair seen about ``2**q`` times is
-entered ``q`` times, with a level number from 1 to ``q``. Probing level after
-level until one is missing gives the count back. The filter is broadcast; pairs
-it does not hold fall back to single words, whose exact counts are exchanged:
-texts are grouped into blocks, each block sends its distinct words (as packed
-hashes) to the buckets that add up their counts, and gets the sums back. So no
-table of all words has to fit anywhere, and a frequent word costs one entry for
-each block, not one for each occurrence.
+"""Language-model scores from exact counts of words and word pairs.
+
+Texts are grouped into blocks. Each block sends its distinct words and pairs (as
+packed hashes) to the buckets that add up their counts, and gets the sums back
+in the same order, so the hashes travel once. So no table of all words or pairs
+has to fit anywhere, none is left out however large the input is, and a frequent
+word costs one entry for each block, not one for each occurrence.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,14 +22,11 @@ from eventide.session import shared_root
 from .text_arrays import byte_class, find_words, hash_ranges, lower_ascii, mix, prefix_sums, text_blocks
 
 TEXT_BLOCK_BYTES = 24 << 20
-FILTER_BYTES = 128 << 20
 PAIR_WEIGHT = 0.7
 PAIR_PRIOR = 30
-_BITS = 12
-_PROBES = 5
 _IS_WORD = byte_class(" \t\n\v\f\r", inverted=True)
 _END = np.uint64(0x5851F42D4C957F2D)
-_PACKED = "kind string, bucket int, block int, hashes binary, counts binary"
+_PACKED = "kind string, bucket int, block int, hashes binary, counts binary, large binary"
 
 
 def token_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -53,148 +48,89 @@ def pair_hashes(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def _add_up(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    distinct, inverse = np.unique(hashes, return_inverse=True)
-    return distinct, np.bincount(inverse, counts, len(distinct)).astype(np.int64), inverse
-
-
 def _edges(buckets: int) -> np.ndarray:
     """First hash of each bucket but the first."""
     return np.array([(number << 64) // buckets for number in range(1, buckets)], np.uint64)
 
 
 def _rows(rows: list[tuple]) -> pa.Table:
-    columns = list(zip(*rows, strict=True)) or [()] * 5
-    kinds = (pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["kind", "bucket", "block", "hashes", "counts"])
+    kinds = (pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    names = ["kind", "bucket", "block", "hashes", "counts", "large"]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
+
+def _pack_hashes(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as their differences, whose high bytes are mostly zero and stand together."""
+    return zlib.compress(np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack_hashes(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _pack_counts(counts: np.ndarray) -> tuple[bytes, bytes]:
+    """One byte for each count, and those from 255 on in full."""
+    return zlib.compress(np.minimum(counts, 255).astype(np.uint8).tobytes(), 1), counts[counts >= 255].astype("<i8").tobytes()
+
+
+def _unpack_counts(packed: bytes, large: bytes) -> np.ndarray:
+    counts = np.frombuffer(zlib.decompress(packed), np.uint8).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(large, "<i8")
+    return counts
 
 
 def _count_block(buckets: int):
-    """Distinct words of a block's texts and distinct pairs of its learning texts, with their counts in the latter."""
+    """Distinct words and pairs of a block's texts, with their counts in its learning texts."""
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        found: dict[str, list] = {"word": [], "pair": []}
         learn = table.column("learn").to_numpy()
-        for row, tokens, first in token_hashes(table.column("text").combine_chunks()):
-            use = np.repeat(learn[row : row + len(first) - 1], np.diff(first))
-            for kind, hashes, counts in (("word", tokens, use), ("pair", pair_hashes(tokens, first)[use], use[use])):
-                found[kind].append(_add_up(hashes, counts)[:2])
+        blocks = list(token_hashes(table.column("text").combine_chunks()))
+        use = np.concatenate([np.repeat(learn[row : row + len(first) - 1], np.diff(first)) for row, _, first in blocks])
         rows = []
-        for kind, parts in found.items():
-            hashes, counts, _ = _add_up(*(np.concatenate([part[i] for part in parts]) for i in (0, 1)))
+        for kind in ("word", "pair"):
+            found = np.concatenate([tokens if kind == "word" else pair_hashes(tokens, first) for _, tokens, first in blocks])
+            hashes = np.unique(found)
+            counts = np.zeros(len(hashes), np.int64)
+            learned, times = np.unique(found[use], return_counts=True)
+            counts[np.searchsorted(hashes, learned)] = times
             cuts = [0, *np.searchsorted(hashes, _edges(buckets)), len(hashes)]
-            rows += [(kind, bucket, key[0].as_py(), hashes[a:b].tobytes(), counts[a:b].astype("<u4").tobytes())
+            rows += [(kind, bucket, key[0].as_py(), _pack_hashes(hashes[a:b]), *_pack_counts(counts[a:b]))
                      for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
         return _rows(rows)
     return run
 
 
-def _unpack(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    return ([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")], [np.frombuffer(x.as_buffer(), "<u4") for x in table.column("counts")])
-
-
 def _merge_bucket(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """Adds up a bucket. Words: the sums go back to each block. Pairs: those seen more than once stay."""
+    """Adds up a bucket and sends the sums back to each block, in the order of its hashes."""
     kind, bucket = key[0].as_py(), key[1].as_py()
-    hashes, counts = _unpack(table)
-    distinct, sums, inverse = _add_up(np.concatenate(hashes), np.concatenate(counts))
-    if kind == "pair":
-        keep = sums > 1
-        return _rows([("pair", bucket, None, distinct[keep].tobytes(), np.minimum(sums[keep], 2**32 - 1).astype("<u4").tobytes())])
-    ends = np.cumsum([len(part) for part in hashes])
-    rows = [("word", bucket, block.as_py(), part.tobytes(), sums[inverse[end - len(part) : end]].astype("<u8").tobytes())
-            for block, part, end in zip(table.column("block"), hashes, ends, strict=True)]
-    totals = np.array([sums.sum(), (sums > 0).sum()], "<u8")
-    return _rows([*rows, ("total", bucket, None, b"", totals.tobytes())])
-
-
-class PairFilter:
-    """Log-frequency Bloom filter in segments, one for each bucket of hashes."""
-
-    def __init__(self, segments: dict[int, bytes], buckets: int):
-        parts = [segments.get(bucket, b"") for bucket in range(buckets)]
-        self.sizes = np.array([len(part) * 8 for part in parts], np.uint64)
-        self.begins = np.concatenate([[0], np.cumsum(self.sizes)[:-1]]).astype(np.uint64)
-        self.bits, self.edges = b"".join(parts), _edges(buckets)
-
-    @staticmethod
-    def places(hashes: np.ndarray, level: int, size) -> Iterator[np.ndarray]:
-        """The bits of each hash at a level, within a segment of ``size`` bits."""
-        one = mix(hashes + np.uint64(level * 0x632BE59B))
-        two = mix(one) | np.uint64(1)
-        for probe in range(_PROBES):
-            yield (one + np.uint64(probe) * two) % size
-
-    @classmethod
-    def segment(cls, hashes: np.ndarray, levels: np.ndarray) -> bytes:
-        size = max(1, -(-int(levels.sum()) * _BITS // 8))
-        bits = np.zeros(size * 8, np.uint8)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for places in cls.places(hashes[levels >= level], level, np.uint64(size * 8)):
-                bits[places] = 1
-        return np.packbits(bits).tobytes()
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """The approximate count of each pair, 0 if the filter does not hold it."""
-        levels, alive = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
-        bits = np.frombuffer(self.bits, np.uint8)
-        bucket = np.searchsorted(self.edges, hashes, "right")
-        alive = alive[self.sizes[bucket] > 0]
-        level = 1
-        while len(alive):
-            own = bucket[alive]
-            held = np.ones(len(alive), bool)
-            for places in self.places(hashes[alive], level, self.sizes[own]):
-                places = places + self.begins[own]
-                held &= (bits[places >> np.uint64(3)] >> (np.uint8(7) - (places & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-            alive = alive[held]
-            levels[alive] = level
-            level += 1
-        return np.where(levels > 0, 1.4 * 2.0**levels, 0)
-
-
-def _levels(counts: np.ndarray) -> np.ndarray:
-    return np.log2(np.maximum(counts, 1)).astype(np.int64)
-
-
-def _build_filter(pairs: DataFrame, buckets: int, filter_bytes: int) -> PairFilter:
-    """A filter of at most ``filter_bytes``; if all pairs need more, the rarest orders of magnitude are left to the words."""
-    def sizes(batches):
-        for batch in batches:
-            for counts in _unpack(pa.table(batch))[1]:
-                entries = np.bincount(_levels(counts), minlength=33)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(entries))), pa.array(entries * np.arange(len(entries)))], ["level", "entries"])
-
-    entries = dict(pairs.mapInArrow(sizes, "level long, entries long").groupBy("level").agg(F.sum("entries")).collect())
-    least = 1
-    while sum(n for level, n in entries.items() if level >= least) * _BITS / 8 > filter_bytes:
-        least += 1
-
-    def build(batches):
-        for batch in batches:
-            for bucket, hashes, counts in zip(batch.column("bucket").to_pylist(), *_unpack(pa.table(batch)), strict=True):
-                levels = _levels(counts)
-                keep = levels >= least
-                if keep.any():
-                    yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([PairFilter.segment(hashes[keep], levels[keep])])], ["bucket", "bits"])
-
-    rows = pairs.mapInArrow(build, "bucket int, bits binary").toArrow()
-    return PairFilter(dict(zip(rows.column("bucket").to_pylist(), rows.column("bits").to_pylist(), strict=True)), buckets)
-
-
-def _score_block(pairs, total: int, distinct: int):
-    def run(key: tuple[pa.Scalar, ...], texts: pa.Table, words: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in words.column("hashes")]
-        known = np.concatenate([np.zeros(0, np.uint64), *parts])
-        counts = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), "<u8") for x in words.column("counts"))])
-        order = np.argsort(known)
-        known, counts = known[order], counts[order].astype(np.float64)
+    parts = [_unpack_hashes(packed) for packed in table.column("hashes").to_pylist()]
+    distinct = np.unique(np.concatenate(parts))
+    sums = np.zeros(len(distinct), np.int64)
+    for part, packed, large in zip(parts, table.column("counts").to_pylist(), table.column("large").to_pylist(), strict=True):
+        sums[np.searchsorted(distinct, part)] += _unpack_counts(packed, large)
+    rows = [(kind, bucket, block, None, *_pack_counts(sums[np.searchsorted(distinct, part)]))
+            for block, part in zip(table.column("block").to_pylist(), parts, strict=True)]
+    if kind == "word":
+        rows.append(("total", bucket, None, None, None, np.array([sums.sum(), (sums > 0).sum()], "<i8").tobytes()))
+    return _rows(rows)
+
+
+def _score_block(total: int, distinct: int):
+    def run(key: tuple[pa.Scalar, ...], texts: pa.Table, sums: pa.Table) -> pa.Table:
+        blocks = list(token_hashes(texts.column("text").combine_chunks()))
+        words = np.unique(np.concatenate([tokens for _, tokens, _ in blocks]))
+        pairs = np.unique(np.concatenate([pair_hashes(tokens, first) for _, tokens, first in blocks]))
+        counts: dict[str, list] = {"word": [], "pair": []}
+        for row in sums.sort_by("bucket").to_pylist():
+            counts[row["kind"]].append(_unpack_counts(row["counts"], row["large"]))
+        word_counts, pair_counts = (np.concatenate(counts[kind]).astype(np.float64) for kind in ("word", "pair"))
         results = []
-        for _, tokens, first in token_hashes(texts.column("text").combine_chunks()):
-            seen = counts[np.searchsorted(known, tokens)]
+        for _, tokens, first in blocks:
+            seen = word_counts[np.searchsorted(words, tokens)]
+            together = pair_counts[np.searchsorted(pairs, pair_hashes(tokens, first))]
             single = (seen + 0.5) / (total + 0.5 * (distinct + 1))
             before = np.roll(seen, 1)
-            before[first[:-1]] = counts[np.searchsorted(known, _END)]
-            together = np.minimum(pairs.value.counts(pair_hashes(tokens, first)), np.minimum(before, seen))
+            before[first[:-1]] = word_counts[np.searchsorted(words, _END)]
             # A word seen often tells more about what follows it.
             weight = PAIR_WEIGHT * before / (before + PAIR_PRIOR)
             mixed = weight * together / np.maximum(before, 1) + (1 - weight) * single
@@ -205,13 +141,13 @@ def _score_block(pairs, total: int, distinct: int):
 
 
 def score_texts(documents: DataFrame, learn: Column, *, id_column: str = "doc_id", text_column: str = "text",
-                block_bytes: int = TEXT_BLOCK_BYTES, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+                block_bytes: int = TEXT_BLOCK_BYTES) -> DataFrame:
     """Log10 probability of every whole text, learned from the rows where ``learn`` holds.
 
     Returns ``id_column``, ``n_tokens`` (with the end), ``n_known`` (tokens that
     learning texts hold), ``train_tokens``, ``base_score`` from exact counts of
     single tokens with half a count added to each, and ``score``, which mixes in
-    how often a token follows the one before it.
+    how often a token follows the one before it, also from exact counts.
 
     Null and empty texts consist of an end. Without learning texts no token is
     known. An empty table gives an empty result; other columns are ignored.
@@ -223,14 +159,12 @@ def score_texts(documents: DataFrame, learn: Column, *, id_column: str = "doc_id
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks)).cast("int"))
     counted = rows.groupBy("block").applyInArrow(_count_block(blocks), _PACKED)
     merged = counted.groupBy("kind", "bucket").applyInArrow(_merge_bucket, _PACKED).checkpoint()
-    totals = [np.frombuffer(row[0], "<u8") for row in merged.where("kind = 'total'").select("counts").collect()]
+    totals = [np.frombuffer(row[0], "<i8") for row in merged.where("kind = 'total'").select("large").collect()]
     total, distinct = (int(x) for x in np.sum(totals, axis=0)) if totals else (0, 0)
-    pairs = _build_filter(merged.where("kind = 'pair'"), blocks, filter_bytes)
-    held = documents.sparkSession.sparkContext.broadcast(pairs)
     kind = dict(rows.dtypes)["id"]
-    words = merged.where("kind = 'word'").select("block", "hashes", "counts")
-    scored = rows.drop("learn").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        _score_block(held, total, distinct), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    sums = merged.where("kind <> 'total'").select("kind", "bucket", "block", "counts", "large")
+    scored = rows.drop("learn").groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        _score_block(total, distinct), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

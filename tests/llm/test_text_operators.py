@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -153,6 +154,22 @@ def test_language_model_counts_are_exact(spark, odd_texts):
         assert rows[i]["base_score"] == pytest.approx(base) and rows[i]["score"] < 0
 
 
+def test_language_model_uses_every_pair(spark, odd_texts):
+    texts = [*odd_texts, "often " * 300, "often " * 300]
+    rows = language_model.score_texts(texts_of(spark, texts), F.col("doc_id") % 2 == 0, block_bytes=20_000).collect()
+    tokens = [[None, *re.findall("[^ \t-\r]+", text or ""), None] for text in texts]
+    words = collections.Counter(token for own in tokens[::2] for token in own[1:])
+    pairs = collections.Counter(pair for own in tokens[::2] for pair in itertools.pairwise(own))
+    assert 1 in pairs.values() and max(words.values()) > 255
+    for row in rows:
+        score = 0
+        for before, token in itertools.pairwise(tokens[row["doc_id"]]):
+            weight = language_model.PAIR_WEIGHT * words[before] / (words[before] + language_model.PAIR_PRIOR)
+            single = (words[token] + 0.5) / (words.total() + 0.5 * (len(words) + 1))
+            score += np.log10(weight * pairs[before, token] / max(words[before], 1) + (1 - weight) * single)
+        assert row["score"] == pytest.approx(score)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [rng.normal(0, 1, 8).round(1).tolist() for _ in range(900)]
