@@ -213,3 +213,12 @@ def test_secrets_are_found_and_masked(spark):
     masked = secrets.mask_secrets(table, found)
     assert masked.columns == table.columns and masked.count() == table.count()
     assert masked.where(F.col("text").contains(f"password={secrets.MASK}")).count() == 30
+
+
+def test_names_of_other_numbers_count_as_whole_words_before_a_secret(spark):
+    # Made-up tokens.
+    value = "0123456789abcdef0123456789abcdef01234567"
+    texts = [f'token = "{value}" theshast', f'rehashed token "{value}" commits', f"the sha256 {value} of a token", f"commit_hash={value}"]
+    found = {row["doc_id"]: row for row in secrets.label_findings(secrets.find_candidates(texts_of(spark, texts))).collect()}
+    assert [found[i]["other_name"] for i in range(4)] == [0, 0, 1, 1]
+    assert [found[i]["label"] for i in range(4)] == [1, 1, 0, 0]
