@@ -222,3 +222,17 @@ def test_names_of_other_numbers_count_as_whole_words_before_a_secret(spark):
     found = {row["doc_id"]: row for row in secrets.label_findings(secrets.find_candidates(texts_of(spark, texts))).collect()}
     assert [found[i]["other_name"] for i in range(4)] == [0, 0, 1, 1]
     assert [found[i]["label"] for i in range(4)] == [1, 1, 0, 0]
+
+
+def test_assigned_secrets_of_any_form_are_masked(spark):
+    # Made-up credentials, few among many long tokens.
+    random.seed(6)
+    values = ["Tr0ub4dor&3", "hunter2hunter", "9f8e7d6c5b4a", "aB3$kL9!mN2@pQ7#", "correct-horse-battery-staple", "don't tell  anyone", "s3cr3t!"]
+    forms = ["password={}", "password: {}", "api_key={}", "pwd = {}", 'secret="{}"', 'so passphrase = "{}" it is', '{{"user":"me","dbPassword":"{}","port":1}}']
+    plain = ["password: required", "token = get_token(user)", "the secretary: Johnson", "max_tokens=100000"]
+    tokens = [f'token = "{random.randbytes(20).hex()}" and invoice {random.randrange(10**15, 10**16)}' for _ in range(200)]
+    texts = [*(form.format(value) for form, value in zip(forms, values, strict=True)), *plain, *tokens]
+    table = texts_of(spark, texts)
+    masked = {row["doc_id"]: row["text"] for row in secrets.mask_secrets(table, secrets.scan(table)).collect()}
+    assert [masked[i] for i in range(len(forms))] == [form.format(secrets.MASK) for form in forms]
+    assert [masked[len(forms) + i] for i in range(len(plain))] == plain
