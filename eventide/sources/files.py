@@ -21,6 +21,28 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     return spark.read.schema(_schema(schema)).option("header", "false").option("mode", "FAILFAST").csv(path)
 
 
+# Text fields are quoted, with quotes doubled, and keep their white space and line breaks.
+_EXACT_CSV = {
+    "header": "false", "escape": '"', "multiLine": "true", "lineSep": "\n", "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def read_csv_stream(spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int = 1) -> DataFrame:
+    """Headerless comma-separated files as a stream that picks up each file as it arrives.
+
+    An empty field is null, also in text columns. A line that does not match the
+    declared schema stops the stream.
+    """
+    reader = spark.readStream.schema(_schema(schema)).options(**_EXACT_CSV, mode="FAILFAST", maxFilesPerTrigger=files_per_batch)
+    return reader.csv(path)
+
+
+def write_delivery(df: DataFrame, path: str) -> None:
+    """Adds headerless comma-separated files that :func:`read_csv_stream` reads back unchanged."""
+    df.write.mode("append").options(**_EXACT_CSV, quoteAll="true").csv(path)
+
+
 def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """JSON-lines files with a declared schema."""
     return spark.read.schema(_schema(schema)).json(path)

@@ -88,49 +88,31 @@ def streaming_payment_reconciliation(spark: SparkSession, base: str) -> DataFram
 
 # ---------------------------------------------------------------- click-fraud blacklist
 
-BLACKLIST_SCHEMA = "user_id long, ad_id long, day date, seq long, click_time timestamp"
+def first_clicks(limit: int = 100):
+    """What a micro-batch of clicks stores: the first ``limit`` clicks of each user, ad and UTC day, in arrival order.
 
-
-def _count_to_limit(limit: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else 0
-        if seen >= limit:
-            for _ in batches:
-                pass
-            return
-        need, first = limit - seen, None
-        for rows in batches:
-            first = pd.concat([first, rows], ignore_index=True).nsmallest(need, "seq")
-        state.update((seen + len(first),))
-        if len(first) == need:
-            hit = first.iloc[-1]
-            yield pd.DataFrame(
-                [[key[0], key[1], key[2], int(hit["seq"]), pd.Timestamp(int(hit["ts"]), unit="s", tz="UTC")]],
-                columns=["user_id", "ad_id", "day", "seq", "click_time"],
-            )
+    No later click of the batch can be the group's ``limit``-th, so no more are needed.
+    """
+    def fn(batch: DataFrame, batch_id: int) -> DataFrame:
+        click_time = epoch_to_timestamp("ts", "s")
+        dated = batch.select("user_id", "ad_id", utc_date(click_time).alias("day"), "seq", click_time.alias("click_time"))
+        return top_n(dated, ["user_id", "ad_id", "day"], [F.col("seq")], limit, "_place").drop("_place")
 
     return fn
 
 
-def ad_blacklist_stream(clicks: DataFrame, limit: int = 100) -> DataFrame:
-    """Per (user, ad, UTC day) a running click count in arrival order; one alert at ``limit``.
-
-    The count per key is kept in state (capped at ``limit``), so restarts
-    resume the counts and alerts are neither repeated nor lost.
-    """
-    dated = clicks.select("seq", "user_id", "ad_id", "ts", utc_date(epoch_to_timestamp("ts", "s")).alias("day"))
-    return dated.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        _count_to_limit(limit), BLACKLIST_SCHEMA, "clicks long", "append", "NoTimeout"
-    )
+def limit_reached(clicks: DataFrame, limit: int = 100) -> DataFrame:
+    """The ``limit``-th click of each user, ad and day that has so many, from the clicks that micro-batches stored."""
+    ranked = top_n(clicks, ["user_id", "ad_id", "day"], [F.col("seq")], limit, "_place")
+    return ranked.where(F.col("_place") == limit).select("user_id", "ad_id", "day", "seq", "click_time")
 
 
 def streaming_ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
     """Click-fraud blacklist on the click stream."""
     work = new_work_dir(spark, "stream_blacklist")
     clicks = staged_stream(spark, base, "ad_click_log", "seq", f"{work}/clicks")
-    out = ad_blacklist_stream(clicks)
-    run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
-    return spark.read.parquet(f"{work}/out")
+    run_to_end(clicks.writeStream.foreachBatch(idempotent_batches(f"{work}/first", first_clicks())), f"{work}/checkpoint")
+    return limit_reached(spark.read.parquet(f"{work}/first"))
 
 
 # ---------------------------------------------------------------- unique visitors
@@ -392,33 +374,28 @@ def streaming_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- accumulated words
 
-def accumulated_words_stream(lines: DataFrame) -> DataFrame:
-    """Per source, every word seen so far with its line and position, kept in streaming state."""
-    tokens = lines.select("source", "seq", F.posexplode(text.words_of(F.col("line"))).alias("pos", "word"))
-    return tokens.groupBy("source").agg(F.collect_list(F.struct("seq", "pos", "word")).alias("_words"))
+def words_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    """A micro-batch's own words with their line and position; a line without words leaves one row without a word."""
+    return batch.select("source", "seq", F.posexplode_outer(text.words_of(F.col("line"))).alias("pos", "word"))
 
 
-def _words_snapshot(batch: DataFrame, batch_id: int) -> DataFrame:
-    words = F.transform(F.array_sort("_words"), lambda t: t["word"])
-    return batch.select("source", words.alias("words"), F.lit(batch_id).cast("long").alias("batch"))
+def words_per_source(words: DataFrame) -> DataFrame:
+    """Each source's words in order, from the words that all micro-batches added."""
+    found = F.collect_list(F.when(F.col("word").isNotNull(), F.struct("seq", "pos", "word")))
+    listed = words.groupBy("source").agg(F.transform(F.array_sort(found), lambda token: token["word"]).alias("words"))
+    return listed.withColumn("n_words", F.size("words").cast("long"))
 
 
 def streaming_accumulate_words(spark: SparkSession, base: str) -> DataFrame:
-    """Per text source, the ordered list of all words seen, kept in state that survives restarts."""
+    """Per text source, the ordered list of all words seen, kept across restarts.
+
+    Each micro-batch adds its own words to a table, so its cost does not grow with
+    what a source has shown before; the list is put together when it is read.
+    """
     work = new_work_dir(spark, "stream_accumulate")
     lines = staged_stream(spark, base, "text_lines", "seq", f"{work}/lines")
-    sink = idempotent_batches(f"{work}/out", _words_snapshot)
-    run_to_end(
-        accumulated_words_stream(lines).writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint",
-        state_store=ROCKSDB,
-    )
-    snaps = spark.read.parquet(f"{work}/out")
-    latest = snaps.groupBy("source").agg(F.max_by("words", "batch").alias("words"))
-    everyone = spark.read.parquet(f"{work}/lines").select("source").distinct()
-    out = everyone.join(latest, "source", "left").select(
-        "source", F.coalesce("words", F.array().cast("array<string>")).alias("words")
-    )
-    return out.withColumn("n_words", F.size("words").cast("long"))
+    run_to_end(lines.writeStream.foreachBatch(idempotent_batches(f"{work}/words", words_of_batch)), f"{work}/checkpoint")
+    return words_per_source(spark.read.parquet(f"{work}/words"))
 
 
 # ---------------------------------------------------------------- updating aggregates

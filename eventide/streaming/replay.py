@@ -2,14 +2,16 @@
 
 A production stream reads the message bus. For backfills, tests and
 re-processing, :func:`stage_log` lays a stored log out as files in
-arrival-order ranges, written one range after another, so a file stream with
-``maxFilesPerTrigger=1`` replays it in arrival order, one range per
-micro-batch. :func:`run_to_end` runs a query over everything available and
-stops; rerunning it with the same checkpoint resumes where it stopped.
+arrival-order ranges whose files are as old as their place in the log, so a
+file stream replays it in arrival order (on a file system that keeps the
+modification times it is given, such as HDFS or a local disk).
+:func:`run_to_end` runs a query over everything available and stops; rerunning
+it with the same checkpoint resumes where it stopped.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,32 +38,42 @@ def stage_log(
     key: str | None = None,
     files_per_range: int | None = None,
 ) -> None:
-    """Write ``df`` to ``folder`` as ``parts`` arrival-order ranges, one write per range, in order.
+    """Write ``df`` to ``folder`` as ``parts`` arrival-order ranges, in one pass.
 
     ``first``/``last`` stage only ranges ``first..last-1`` (to replay a log
     in several sittings, as a stream that stops and resumes would see it).
-    With ``key``, each range is hash-partitioned on it into at most
-    ``files_per_range`` files (default: the cluster's parallelism), as a
+    Each range is one file. With ``key``, it is hash-partitioned on it into at
+    most ``files_per_range`` files (default: the cluster's parallelism), as a
     message bus partitions by key: all rows of one key in one range sit in
     one file, so each key's rows reach the stream in arrival order however
     the files are batched.
     """
     bounds = range_bounds(df, order_col, parts)
-    edges = [None, *bounds, None]
-    stop = len(edges) - 1 if last is None else min(last, len(edges) - 1)
-    col = F.col(order_col)
-    files = files_per_range or df.sparkSession.sparkContext.defaultParallelism
-    for i in range(first, stop):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (col > F.lit(lo))
-        if hi is not None:
-            cond = cond & (col <= F.lit(hi))
-        chunk = df.where(cond)
-        if key is not None:
-            chunk = chunk.repartition(files, key)
-        chunk.sortWithinPartitions(order_col).write.mode("append").parquet(folder)
+    stop = len(bounds) + 1 if last is None else min(last, len(bounds) + 1)
+    files = (files_per_range or df.sparkSession.sparkContext.defaultParallelism) if key else 1
+    number = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < F.col(order_col))) if bounds else F.lit(0)
+    number = F.coalesce(number, F.lit(0))
+    rows = df.where((number >= first) & (number < stop))
+    place = (number - first) * files + (F.pmod(F.hash(key), F.lit(files)) if key else 0)
+    before = {status.getPath().getName() for status in _files(df.sparkSession, folder)}
+    rows.repartitionById(max(stop - first, 1) * files, place).sortWithinPartitions(order_col).write.mode("append").parquet(folder)
+    _age_in_order(df.sparkSession, folder, before)
+
+
+def _files(spark: SparkSession, folder: str) -> list:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status for status in system.listStatus(path) if status.isFile()] if system.exists(path) else []
+
+
+def _age_in_order(spark: SparkSession, folder: str, before: set[str]) -> None:
+    """Give the files that were not there ``before`` rising modification times, since a file stream reads the oldest first."""
+    files = {status.getPath().getName(): status for status in _files(spark, folder)}
+    latest = max((files[name].getModificationTime() for name in before), default=0)
+    start = max(latest + 1, int(time.time() * 1000))
+    for number, name in enumerate(sorted(files.keys() - before)):
+        path = files[name].getPath()
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).setTimes(path, start + number, -1)
 
 
 def read_staged(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int = 1) -> DataFrame:

@@ -14,7 +14,7 @@ from eventide.plans import ads, orders, sensors, shop
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table, schema_of
 from eventide.streaming import jobs
-from eventide.streaming.replay import read_staged, run_to_end, stage_log
+from eventide.streaming.replay import idempotent_batches, read_staged, run_to_end, stage_log
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
 
@@ -48,14 +48,17 @@ def test_blacklist_survives_restart(spark, base):
     work = new_work_dir(spark, "restart_blacklist")
     # Each range is four files partitioned by user, read three files per micro-batch,
     # so batches mix files of neighbouring ranges.
-    query = lambda: jobs.ad_blacklist_stream(read_staged(spark, f"{work}/in", schema_of("ad_click_log"), files_per_batch=3))
+    def start():
+        rows = read_staged(spark, f"{work}/in", schema_of("ad_click_log"), files_per_batch=3)
+        run_to_end(rows.writeStream.foreachBatch(idempotent_batches(f"{work}/first", jobs.first_clicks())), f"{work}/cp")
+
     # First sitting: only the first half of the log has arrived.
     stage_log(clicks, f"{work}/in", "seq", parts=8, first=0, last=4, key="user_id", files_per_range=4)
-    run_to_end(query().writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/cp")
+    start()
     # The rest arrives; the query resumes from its checkpoint.
     stage_log(clicks, f"{work}/in", "seq", parts=8, first=4, key="user_id", files_per_range=4)
-    run_to_end(query().writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/cp")
-    assert multiset(spark.read.parquet(f"{work}/out")) == multiset(ads.ad_blacklist(spark, base))
+    start()
+    assert multiset(jobs.limit_reached(spark.read.parquet(f"{work}/first"))) == multiset(ads.ad_blacklist(spark, base))
 
 
 def test_unique_visitors_stream(spark, base):
@@ -176,8 +179,6 @@ def test_visitor_numbers_survive_restart(spark, base):
 
 
 def test_word_count_survives_restart(spark, base):
-    from eventide.streaming.replay import idempotent_batches
-
     work = new_work_dir(spark, "restart_words")
 
     def start():
