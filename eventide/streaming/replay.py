@@ -102,30 +102,29 @@ def run_to_end(
     store, are fixed when it first starts and kept in its checkpoint. The
     count is set to ``state_partitions`` (by default the cluster's default
     parallelism) and the store to ``state_store`` (a provider class, e.g.
-    :data:`ROCKSDB` for state larger than memory) for the start only; the
-    session's own settings are restored right after, so other queries in
-    the session are unaffected.
+    :data:`ROCKSDB` for state larger than memory). A query takes them over from
+    the session some time after it starts, so the session has them until the
+    query ends and then gets its own settings back.
     """
-    spark = SparkSession.getActiveSession()
+    spark = writer._spark  # the active session can be that of an earlier micro-batch
     temporary = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
     if state_store:
         temporary["spark.sql.streaming.stateStore.providerClass"] = state_store
     before = {k: spark.conf.get(k, None) for k in temporary}
     for k, v in temporary.items():
         spark.conf.set(k, v)
+    query = None
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        ended = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() or True
     finally:
+        if query is not None and query.isActive:
+            query.stop()
         for k, v in before.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    try:
-        ended = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() or True
-    finally:
-        if query.isActive:
-            query.stop()
     if query.exception() is not None:
         raise query.exception()
     if not ended:
