@@ -48,6 +48,21 @@ def pair_hashes(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in ascending order, and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[starts], np.diff(starts, append=len(values))
+
+
+def _places(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct values in ascending order."""
+    order = np.argsort(values)
+    values, places = values[order], np.empty(len(order), np.int64)
+    places[order] = np.cumsum(np.append(False, values[1:] != values[:-1])[: len(values)])
+    return places
+
+
 def _edges(buckets: int) -> np.ndarray:
     """First hash of each bucket but the first."""
     return np.array([(number << 64) // buckets for number in range(1, buckets)], np.uint64)
@@ -89,9 +104,9 @@ def _count_block(buckets: int):
         rows = []
         for kind in ("word", "pair"):
             found = np.concatenate([tokens if kind == "word" else pair_hashes(tokens, first) for _, tokens, first in blocks])
-            hashes = np.unique(found)
+            hashes, _ = _distinct(found)
             counts = np.zeros(len(hashes), np.int64)
-            learned, times = np.unique(found[use], return_counts=True)
+            learned, times = _distinct(found[use])
             counts[np.searchsorted(hashes, learned)] = times
             cuts = [0, *np.searchsorted(hashes, _edges(buckets)), len(hashes)]
             rows += [(kind, bucket, key[0].as_py(), _pack_hashes(hashes[a:b]), *_pack_counts(counts[a:b]))
@@ -104,7 +119,7 @@ def _merge_bucket(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """Adds up a bucket and sends the sums back to each block, in the order of its hashes."""
     kind, bucket = key[0].as_py(), key[1].as_py()
     parts = [_unpack_hashes(packed) for packed in table.column("hashes").to_pylist()]
-    distinct = np.unique(np.concatenate(parts))
+    distinct, _ = _distinct(np.concatenate(parts))
     sums = np.zeros(len(distinct), np.int64)
     for part, packed, large in zip(parts, table.column("counts").to_pylist(), table.column("large").to_pylist(), strict=True):
         sums[np.searchsorted(distinct, part)] += _unpack_counts(packed, large)
@@ -118,19 +133,20 @@ def _merge_bucket(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
 def _score_block(total: int, distinct: int):
     def run(key: tuple[pa.Scalar, ...], texts: pa.Table, sums: pa.Table) -> pa.Table:
         blocks = list(token_hashes(texts.column("text").combine_chunks()))
-        words = np.unique(np.concatenate([tokens for _, tokens, _ in blocks]))
-        pairs = np.unique(np.concatenate([pair_hashes(tokens, first) for _, tokens, first in blocks]))
+        words = _places(np.concatenate([tokens for _, tokens, _ in blocks]))
+        pairs = _places(np.concatenate([pair_hashes(tokens, first) for _, tokens, first in blocks]))
         counts: dict[str, list] = {"word": [], "pair": []}
         for row in sums.sort_by("bucket").to_pylist():
             counts[row["kind"]].append(_unpack_counts(row["counts"], row["large"]))
         word_counts, pair_counts = (np.concatenate(counts[kind]).astype(np.float64) for kind in ("word", "pair"))
-        results = []
+        results, start = [], 0
+        ends = word_counts[words[blocks[0][2][1] - 1]]  # the first text's last token is an end
         for _, tokens, first in blocks:
-            seen = word_counts[np.searchsorted(words, tokens)]
-            together = pair_counts[np.searchsorted(pairs, pair_hashes(tokens, first))]
+            own = slice(start, start + len(tokens))
+            seen, together, start = word_counts[words[own]], pair_counts[pairs[own]], own.stop
             single = (seen + 0.5) / (total + 0.5 * (distinct + 1))
             before = np.roll(seen, 1)
-            before[first[:-1]] = word_counts[np.searchsorted(words, _END)]
+            before[first[:-1]] = ends
             # A word seen often tells more about what follows it.
             weight = PAIR_WEIGHT * before / (before + PAIR_PRIOR)
             mixed = weight * together / np.maximum(before, 1) + (1 - weight) * single

@@ -13,6 +13,7 @@ every document in one pass without a shuffle.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -164,6 +165,19 @@ class ConvolutionalClassifier:
             guess[full] = np.add.reduceat(self.language_weights[whole], first[full], axis=0).argmax(axis=1)
         return guess
 
+    def learn(self, texts: list, toxic: np.ndarray, languages: list[str | None]) -> None:
+        """Fits everything to ``texts``, of which a fifth only sets the thresholds."""
+        held = np.arange(len(texts)) % 5 == 0
+        use = np.flatnonzero(~held)
+        self.fit_languages([texts[i] for i in use], [languages[i] for i in use])
+        if 0 < toxic[use].sum() < len(use):
+            self.fit([texts[i] for i in use], toxic[use])
+        logits, guesses = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        for i, (whole, stem) in enumerate(texts):
+            first = np.array([0, len(whole)])
+            logits[i], guesses[i] = self.logits(whole, stem, first)[0], self.guess_languages(whole, first)[0]
+        self.calibrate(logits[held], toxic[held], guesses[held])
+
     def calibrate(self, logits: np.ndarray, toxic: np.ndarray, languages: np.ndarray, least: int = 15) -> None:
         """The best threshold for each guessed language; a language with few toxic texts gets the common one."""
         common = best_threshold(logits, toxic)
@@ -208,39 +222,41 @@ def _pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, whole, stem, first in hashed_words(batch.column("text")):
             packed = [pa.array([words[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary()) for words in (whole, stem)]
             part = batch.slice(row, len(first) - 1)
-            yield pa.RecordBatch.from_arrays([*packed, part.column("toxic"), part.column("lang")], ["whole", "stem", "toxic", "lang"])
+            yield pa.RecordBatch.from_arrays([*packed, *(part.column(name) for name in ("toxic", "lang", "place"))], ["whole", "stem", "toxic", "lang", "place"])
+
+
+def _fit(per_label: int):
+    """Fits a classifier on all rows of the task and returns it in one row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, batches = ConvolutionalClassifier(), list(batches)
+        sample = pa.Table.from_batches(batches).sort_by([("toxic", "ascending"), ("place", "ascending")]) if batches else None
+        if sample is not None and sample.num_rows:
+            toxic = sample.column("toxic").to_numpy()
+            sample = sample.take(np.concatenate([np.flatnonzero(toxic == label)[:per_label] for label in (0, 1)]))
+        if sample is None or not sample.num_rows:
+            model.thresholds += 1
+        else:
+            packed = (([np.frombuffer(x.as_buffer(), np.int32) for x in sample.column(name)]) for name in ("whole", "stem"))
+            model.learn(list(zip(*packed, strict=True)), sample.column("toxic").to_numpy(), sample.column("lang").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+    return run
 
 
 def train(labelled: DataFrame, *, text_column: str = "text", label_column: str = "toxic", language_column: str | None = "lang",
           per_label: int = SAMPLE_PER_LABEL) -> ConvolutionalClassifier:
-    """Fits the classifier on at most ``per_label`` texts of each label, chosen by text hash.
+    """Fits the classifier on ``labelled``, a sample of bounded size such as :func:`labelled_sample` gives.
 
-    A fifth of them sets the thresholds. Rows with a null label are left out.
-    Without any row the classifier gives every text the same low score.
+    Tasks turn the texts into word numbers, and one task fits the model, on at most
+    ``per_label`` texts of each label, chosen by text hash. A fifth of them sets
+    the thresholds. Rows with a null label are left out. Without any row the
+    classifier gives every text the same low score.
     """
+    text = F.coalesce(text_column, F.lit(""))
     language = F.col(language_column) if language_column else F.lit(None).cast("string")
-    rows = labelled.select(F.coalesce(text_column, F.lit("")).alias("text"), F.col(label_column).cast("int").alias("toxic"), language.alias("lang"))
-    parts = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(per_label) for label in (0, 1)]
-    # Tasks hash the words, so the driver holds word numbers only.
-    sample = parts[0].unionByName(parts[1]).mapInArrow(_pack_words, "whole binary, stem binary, toxic int, lang string").toArrow()
-    model = ConvolutionalClassifier()
-    if not sample.num_rows:
-        model.thresholds += 1
-        return model
-    packed = (([np.frombuffer(x.as_buffer(), np.int32) for x in sample.column(name)]) for name in ("whole", "stem"))
-    texts = list(zip(*packed, strict=True))
-    toxic, languages = sample.column("toxic").to_numpy(), sample.column("lang").to_pylist()
-    held = np.arange(len(texts)) % 5 == 0
-    use = np.flatnonzero(~held)
-    model.fit_languages([texts[i] for i in use], [languages[i] for i in use])
-    if 0 < toxic[use].sum() < len(use):
-        model.fit([texts[i] for i in use], toxic[use])
-    logits, guesses = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-    for i, (whole, stem) in enumerate(texts):
-        first = np.array([0, len(whole)])
-        logits[i], guesses[i] = model.logits(whole, stem, first)[0], model.guess_languages(whole, first)[0]
-    model.calibrate(logits[held], toxic[held], guesses[held])
-    return model
+    rows = labelled.select(text.alias("text"), F.col(label_column).cast("int").alias("toxic"), language.alias("lang"), F.xxhash64(text).alias("place"))
+    packed = rows.where("toxic in (0, 1)").mapInArrow(_pack_words, "whole binary, stem binary, toxic int, lang string, place long")
+    fitted = packed.repartition(1).mapInArrow(_fit(per_label), "model binary").collect()
+    return pickle.loads(fitted[0]["model"])
 
 
 def score(documents: DataFrame, model: ConvolutionalClassifier, *, text_column: str = "text", score_column: str = "score") -> DataFrame:
