@@ -93,12 +93,14 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, begins: np.ndarray) ->
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's bag as two checksums, and its band keys; texts without words are left out."""
+    """Each row's bag as two checksums, and its band keys; nulls for texts without words."""
     steps = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for batch in batches:
         for first, last, shingles, counts, begins in shingle_bags(batch.column("text")):
             full = np.flatnonzero(np.diff(begins))
+            own = batch.slice(first, last - first).select(["id", "key"])
             if not len(full):
+                yield _sketched(own, [None] * 3)
                 continue
             sums = [np.add.reduceat(mix(shingles + np.uint64(salt)) * counts.astype(np.uint64), begins[full]) for salt in (1, 2)]
             places = signatures(shingles, counts, begins)[full].reshape(len(full), BANDS, BAND_PLACES)
@@ -106,8 +108,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for place in range(BAND_PLACES):
                 keys = mix(keys + places[:, :, place])
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * BANDS, pa.int32()), pa.array(keys.astype(np.int64).ravel()))
-            ids = batch.column("id").slice(first, last - first).take(pa.array(full))
-            yield pa.RecordBatch.from_arrays([ids, *(pa.array(x.astype(np.int64)) for x in sums), bands], ["id", "bag", "bag2", "bands"])
+            # Rows without words take nothing.
+            at = np.full(last - first, -1)
+            at[full] = np.arange(len(full))
+            at = pa.array(at, mask=at < 0)
+            yield _sketched(own, [*(pa.array(x.astype(np.int64)).take(at) for x in sums), bands.take(at)])
+
+
+def _sketched(rows: pa.RecordBatch, found: list) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+    found = [pa.nulls(rows.num_rows, kind) if column is None else column for column, kind in zip(found, kinds, strict=True)]
+    return pa.RecordBatch.from_arrays([*rows.columns, *found], ["id", "key", "bag", "bag2", "bands"])
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +126,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, shingles, counts, begins in shingle_bags(batch.column("text")):
             short = (shingles >> np.uint64(24)).astype(np.uint64) << np.uint64(24) | np.minimum(counts, 2**24 - 1).astype(np.uint64)
             packed = [short[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, last - first), pa.array(packed, pa.binary())], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("node").slice(first, last - first), pa.array(packed, pa.binary())], ["node", "shingles"])
 
 
 def _verify(similarity: float):
@@ -145,12 +156,44 @@ def _verify(similarity: float):
             links += [(text, other) for other in rest[near]]
             queue += list(rest[near])
             rest = rest[~near]
-        ids = group.column("id")
+        ids = group.column("node")
         pairs = np.array(links, np.int64).reshape(-1, 2)
         return pa.table([ids.take(pa.array(pairs[:, side])) for side in (0, 1)], ["a", "b"])
     return run
 
 
+def _classes(documents: DataFrame, id_column: str, text_column: str, similarity: float) -> DataFrame:
+    """Each row's id, a checksum of its text as ``key``, and its class as ``root``; null for a text without words.
+
+    Neither ids nor checksums identify rows here: bags of shingles do, each of
+    which gets a number of its own.
+    """
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("key"))
+    shared_root(documents.sparkSession)
+    sketched = rows.mapInArrow(_sketch, "id long, key long, bag long, bag2 long, bands array<long>").checkpoint()
+    # Equal bags are one text from here on, so a thousand copies cost as much as one.
+    texts = sketched.where("bag is not null").groupBy("bag", "bag2").agg(F.min(F.struct("key", "id")).alias("one"), F.first("bands").alias("bands"))
+    texts = texts.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    found = texts.select("node", F.explode("bands").alias("band"))
+    bucket = Window.partitionBy("band")
+    checksum = lambda salt: F.sum(F.xxhash64("node", F.lit(salt)) % (1 << 40)).over(bucket)
+    members = found.select(
+        "node", F.count("*").over(bucket).alias("n"), F.struct(checksum(1).alias("a"), checksum(2).alias("b")).alias("set"),
+        F.row_number().over(bucket.orderBy("node")).alias("place")).where("n > 1")
+    # Bands with the same members need one comparison.
+    members = members.dropDuplicates(["set", "n", "place"]).select(
+        "node", "set", "n", F.floor((F.col("place") - 1) / GROUP_TEXTS).cast("int").alias("part"), F.ceil(F.col("n") / GROUP_TEXTS).cast("int").alias("parts"))
+    shared = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "node", "set", "n", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).where((F.col("n") <= GROUP_TEXTS) | (F.col("low") < F.col("high")))
+    wanted = texts.join(members.select("node").distinct(), "node").select("node", F.col("one.key").alias("_key"), F.col("one.id").alias("_id"))
+    own = rows.join(wanted.hint("shuffle_hash"), (F.col("key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id"))).select("node", "text")
+    bags = own.mapInArrow(_bags, "node long, shingles binary")
+    links = shared.join(bags, "node").groupBy("set", "n", "low", "high").applyInArrow(_verify(similarity), "a long, b long")
+    named = texts.select("bag", "bag2", "node").join(connected_components(links), "node", "left")
+    named = named.select("bag", "bag2", F.coalesce("root", "node").alias("root"))
+    return sketched.select("id", "key", "bag", "bag2").join(named, ["bag", "bag2"], "left").select("id", "key", "root")
+
+
 def duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``id_column``, ``class_id`` and ``class_size`` for every row.
 
@@ -160,33 +203,32 @@ def duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", text_c
     and without punctuation; a text of fewer than five words is one shingle.
 
     Null texts and texts without words are alone in their class. Equal texts
-    always share one. Ids must be integers that identify rows; other columns are
-    ignored, and an empty table gives an empty result.
+    always share one. Ids are integers; rows with a null or repeated id are rows
+    like any other, and a class of rows without ids has none either. Other
+    columns are ignored, and an empty table gives an empty result.
     """
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    shared_root(documents.sparkSession)
-    sketched = rows.mapInArrow(_sketch, "id long, bag long, bag2 long, bands array<long>").checkpoint()
-    # Equal bags are one text from here on, so a thousand copies cost as much as one.
-    texts = sketched.groupBy("bag", "bag2").agg(F.min("id").alias("same"), F.first("bands").alias("bands"))
-    found = texts.select("same", F.explode("bands").alias("band"))
-    bucket = Window.partitionBy("band")
-    members = found.select(
-        "same", F.count("*").over(bucket).alias("n"), F.sum(F.xxhash64("same") % (1 << 40)).over(bucket).alias("set"),
-        F.row_number().over(bucket.orderBy("same")).alias("place")).where("n > 1")
-    # Bands with the same members need one comparison.
-    members = members.dropDuplicates(["set", "n", "place"]).select(
-        F.col("same").alias("id"), "set", "n", F.floor((F.col("place") - 1) / GROUP_TEXTS).cast("int").alias("part"), F.ceil(F.col("n") / GROUP_TEXTS).cast("int").alias("parts"))
-    shared = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "id", "set", "n", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).where((F.col("n") <= GROUP_TEXTS) | (F.col("low") < F.col("high")))
-    wanted = members.select("id").distinct()
-    bags = rows.join(wanted.hint("shuffle_hash"), "id", "left_semi").mapInArrow(_bags, "id long, shingles binary")
-    links = shared.join(bags, "id").groupBy("set", "n", "low", "high").applyInArrow(_verify(similarity), "a long, b long")
-    classes = connected_components(links).withColumnRenamed("node", "same")
-    same = sketched.select("id", "bag", "bag2").join(texts.select("bag", "bag2", "same"), ["bag", "bag2"]).select("id", "same")
-    named = same.join(classes, "same", "left").select("id", F.coalesce("root", "same").alias("class_id"))
-    every = rows.select("id").join(named, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
-    sizes = every.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return every.join(sizes, "class_id").select(F.col("id").alias(id_column), "class_id", "class_size")
+    rows = _classes(documents, id_column, text_column, similarity)
+    sizes = rows.where("root is not null").groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
+    return rows.join(sizes, "root", "left").select(
+        F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size"))
+
+
+def keep_one_of_each(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """``documents`` with one row of each class of :func:`duplicate_classes`: that with the smallest id, a null id coming last.
+
+    Rows whose text is null or has no words all stay, and so do all columns.
+    """
+    rows = _classes(documents, id_column, text_column, similarity).where("root is not null")
+    order = F.struct(F.col("id").isNull(), "id", "key")
+    counted = rows.groupBy("root", "id", "key").agg(F.count("*").alias("n"))
+    chosen = counted.groupBy("root").agg(F.min_by(F.struct("id", "key", "n"), order).alias("one")).select("root", "one.*")
+    marked = counted.join(chosen.select("root", F.col("id").alias("_id"), F.col("key").alias("_key")), "root")
+    is_chosen = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
+    # Most rows are alone in their class. Only rows that go, or that are there more than once, need to be known.
+    special = marked.where(~is_chosen | (F.col("n") > 1)).select(F.col("id").alias("_id"), F.col("key").alias("_key"), is_chosen.alias("_stays")).checkpoint()
+    same = (F.xxhash64(text_column) == F.col("_key")) & F.col(id_column).cast("long").eqNullSafe(F.col("_id"))
+    repeated = documents.join(special.where("_stays"), same).dropDuplicates(["_id", "_key"]).select(*documents.columns)
+    return documents.join(special, same, "left_anti").unionByName(repeated)
 
 
 def document_classes(spark: SparkSession, base: str) -> DataFrame:

@@ -131,6 +131,47 @@ def test_near_duplicates(spark, odd_texts):
     assert all(rows[i]["class_size"] == 1 for i in range(4))
 
 
+def _bag(text):
+    words = re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return collections.Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, min(len(words), 1))))
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    # Made-up texts, with some words of earlier ones changed; ids are null or repeated now and then.
+    random.seed(8)
+    words = ["".join(random.choices("abcdefgh", k=4)) for _ in range(500)]
+    texts = [None, "", "?!", None]
+    for _ in range(150):
+        own = random.choices(words, k=random.randint(60, 200))
+        texts.append(" ".join(own))
+        for _ in range(random.randint(0, 3)):
+            own = list(own)
+            for at in random.sample(range(len(own)), random.choice([0, 0, 1, 2, 8])):
+                own[at] = "changed"
+            texts.append(" ".join(own))
+    ids = [None if i % 11 == 0 else i - i % 3 for i in range(len(texts))]
+    table = spark.createDataFrame(list(zip(ids, texts, range(len(texts)))), "doc_id long, text string, key int").repartition(5)
+    bags, group = [_bag(text) for text in texts], list(range(len(texts)))
+    links = 0
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if bags[a] and bags[b] and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+            links += 1
+            group = [group[a] if own == group[b] else own for own in group]
+    classes = collections.defaultdict(list)
+    for i, own in enumerate(group):
+        classes[own].append(ids[i])
+    least = lambda own: min((i for i in own if i is not None), default=None)
+    want = sorted(((ids[i], least(classes[own]), len(classes[own])) for i, own in enumerate(group)), key=repr)
+    got = sorted(map(tuple, near_duplicates.duplicate_classes(table).collect()), key=repr)
+    missed = sum(a != b for a, b in zip(want, got, strict=True))
+    assert links > 100 and missed <= 0.05 * len(want), (links, missed)
+    kept = near_duplicates.keep_one_of_each(table).collect()
+    assert [sum(row["text"] == text for row in kept) for text in (None, "", "?!")] == [2, 1, 1]
+    assert len({row["key"] for row in kept}) == len(kept) and abs(len(kept) - len(classes)) <= 0.05 * len(classes)
+    held = {group[row["key"]] for row in kept}
+    assert held == set(classes)
+
+
 def test_shards_are_even_and_stable(spark, odd_texts):
     rows = sharding.assign_shards(texts_of(spark, odd_texts * 20), 7, key="doc_id").collect()
     slots = collections.defaultdict(list)
