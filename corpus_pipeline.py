@@ -14,6 +14,14 @@ from eventide.llm import byte_pairs, contamination, near_duplicates, secrets, to
 from eventide.session import new_work_dir
 
 
+TEXT_KEY = "_text_key"
+
+
+def _by_text(docs: DataFrame) -> DataFrame:
+    """Names documents by a checksum of their text, on which alone the next stages decide; ids may be null or repeated."""
+    return docs.withColumn(TEXT_KEY, F.xxhash64("text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that score as toxic. The classifier learns from the labelled documents of the original table."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -24,19 +32,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near-duplicates."""
-    classes = near_duplicates.duplicate_classes(docs)
-    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    return near_duplicates.keep_one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that hold a passage of a benchmark item verbatim."""
-    return contamination.remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return contamination.remove_contaminated(_by_text(docs), items, id_column=TEXT_KEY).drop(TEXT_KEY)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks passwords, tokens and keys in the texts; every document stays."""
-    return secrets.mask_secrets(docs, secrets.scan(docs))
+    docs = _by_text(docs)
+    return secrets.mask_secrets(docs, secrets.scan(docs, id_column=TEXT_KEY), id_column=TEXT_KEY).drop(TEXT_KEY)
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
