@@ -265,6 +265,27 @@ def test_names_of_other_numbers_count_as_whole_words_before_a_secret(spark):
     assert [found[i]["label"] for i in range(4)] == [1, 1, 0, 0]
 
 
+def test_forest_removes_findings_that_people_labelled_as_false(spark):
+    # Made-up settings: long values next to a credential's name are real, those in a path of examples are not.
+    random.seed(4)
+    value = lambda: "".join(random.choices("abcdefghijk0123456789", k=24)) + "7"
+    texts = [f"set password={value()} here" if i % 2 else f"see token=/docs/examples/{value()} here" for i in range(80)]
+    found = secrets.find_candidates(texts_of(spark, texts[:60]))
+    labelled = found.withColumn("label", (F.col("doc_id") % 2).cast("double"))
+    judged = secrets.scan(texts_of(spark, texts), labelled).where("doc_id >= 60").collect()
+    assert judged and all(row["secret"] == bool(row["doc_id"] % 2) for row in judged)
+    by_rules = secrets.label_findings(secrets.find_candidates(texts_of(spark, texts)))
+    assert by_rules.where("label = 1 and doc_id % 2 = 0").count() > 0
+
+
+def test_long_passphrases_are_masked_whole(spark):
+    # Made-up passphrases, one of them longer than any line of a book.
+    long = " ".join(f"word{i}" for i in range(60))
+    texts = [f'first secret = "{long}" then', f"password='{long}',token='four more made up words' end", f'an open "quote and {long}']
+    found = secrets.find_candidates(texts_of(spark, texts)).where("assigned = 1").select("doc_id", "value").collect()
+    assert sorted((row[0], row[1]) for row in found) == sorted([(0, long), (1, long), (1, "four more made up words")])
+
+
 def test_assigned_secrets_of_any_form_are_masked(spark):
     # Made-up credentials, few among many long tokens.
     random.seed(6)
