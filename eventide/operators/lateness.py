@@ -35,6 +35,12 @@ def with_arrival_watermark(
     return out.withColumn(name, F.greatest("_seen", F.lit(seen).cast("long")) - F.lit(delay)).drop("_seen")
 
 
+def drop_late(df: DataFrame, time_col: str, order_col: str, allowed: int, *, seen: int | None = None) -> DataFrame:
+    """Rows at most ``allowed`` below the largest ``time_col`` of earlier arrivals; ``seen`` is that of rows before ``df``."""
+    marked = with_arrival_watermark(df, time_col, order_col, allowed, "_watermark", seen=seen)
+    return marked.where(F.col("_watermark").isNull() | (F.col(time_col) >= F.col("_watermark"))).drop("_watermark")
+
+
 def classify_lateness(
     df: DataFrame,
     time_col: str,

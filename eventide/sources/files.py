@@ -16,6 +16,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def compact_lines(spark: SparkSession, source: str, target: str, files: int) -> DataFrame:
+    """Writes the lines of all text files under ``source`` as ``files`` files of even length, and reads them back with their ``file_no``.
+
+    Every input task deals its lines out in turn, so lengths differ by at most one
+    line for each task, however uneven the input files are.
+    """
+    read_lines(spark, source).repartition(files).write.text(target)
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int")
+    return read_lines(spark, target).select(number.alias("file_no"), F.col("value").alias("line"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Headerless comma-separated files with a declared schema; a bad line fails the read."""
     return spark.read.schema(_schema(schema)).option("header", "false").option("mode", "FAILFAST").csv(path)

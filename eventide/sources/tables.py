@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 SCHEMAS: dict[str, str] = {
     "user_behavior": "seq BIGINT, user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT",
     "sensor_log": "seq BIGINT, id STRING, ts BIGINT, vc INT",
+    "sensor_limits": "seq BIGINT, id STRING, effective_from BIGINT, max_vc INT",
     "ad_click_log": "seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city STRING, ts BIGINT",
     "login_log": "seq BIGINT, user_id BIGINT, ip STRING, event_type STRING, ts BIGINT",
     "order_log": "seq BIGINT, order_id BIGINT, event_type STRING, tx_id STRING, ts BIGINT",

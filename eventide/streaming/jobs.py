@@ -38,6 +38,7 @@ STREAM_KEYS = {
     "order_log": "order_id",
     "receipt_log": "tx_id",
     "sensor_log": "id",
+    "sensor_limits": "id",
     "text_lines": "source",
     "message_log": "partition",
 }
