@@ -137,10 +137,11 @@ FROM sensor_log s ASOF LEFT JOIN r ON s.ts >= r.effective_from
 
 
 class RuleReader:
-    """Control rules by time in a folder of Parquet files, of which only the needed row groups are read."""
+    """Control rules by time in a folder's Parquet files (or only those ``named``), of which only the needed row groups are read."""
 
-    def __init__(self, folder: str):
-        self.files = [pq.ParquetFile(path) for path in sorted(glob.glob(f"{folder}/*.parquet"))]
+    def __init__(self, folder: str, named: list[str] | None = None):
+        paths = sorted(glob.glob(f"{folder}/*.parquet")) if named is None else [f"{folder}/{name}" for name in named]
+        self.files = [pq.ParquetFile(path) for path in paths]
 
     def between(self, first: int, last: int) -> pd.DataFrame:
         """Rules in effect at any time from ``first`` to ``last``, in order of time."""
@@ -172,8 +173,9 @@ def enrich_with_lookup(spark: SparkSession, base: str) -> DataFrame:
 
     The control rules are stored as Parquet files sorted by time, each rule with
     the time at which the next one replaces it, and ``addFile`` copies them to
-    every executor's disk. A task reads only the rules in effect during a batch
-    of its readings, so its memory does not grow with the number of rules.
+    every executor's disk, file by file, since a cluster takes no local folders.
+    A task reads only the rules in effect during a batch of its readings, so its
+    memory does not grow with the number of rules.
     """
     rules = read_table(spark, base, "rule_changes").where(F.col("effective_from").isNotNull())
     latest = rules.groupBy("effective_from").agg(F.max_by("value", "seq").alias("value"))
@@ -182,10 +184,12 @@ def enrich_with_lookup(spark: SparkSession, base: str) -> DataFrame:
     )
     folder = new_work_dir(spark, "rule_lookup")
     ranges.repartitionByRange("starts").sortWithinPartitions("starts").write.parquet(folder)
-    spark.sparkContext.addFile(folder, recursive=True)
-    name = folder.rsplit("/", 1)[-1]
+    paths = sorted(spark.read.parquet(folder).inputFiles())
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    names = [path.rsplit("/", 1)[-1] for path in paths]
     return udfs.map_with_resource(
-        read_table(spark, base, "sensor_log"), lambda: RuleReader(SparkFiles.get(name)), _tag_with_rules,
+        read_table(spark, base, "sensor_log"), lambda: RuleReader(SparkFiles.getRootDirectory(), names), _tag_with_rules,
         "seq long, id string, ts long, vc int, logic string", RuleReader.close,
     )
 

@@ -58,6 +58,18 @@ def test_enrich_with_lookup_agrees_with_apply_rules(spark):
     assert a == b
 
 
+def test_lookup_files_are_sent_as_a_cluster_takes_them(spark, monkeypatch):
+    send = spark.sparkContext.addFile
+
+    def send_file(path, recursive=False):
+        assert not recursive, "a cluster takes no local folders"
+        send(path)
+
+    monkeypatch.setattr(spark.sparkContext, "addFile", send_file)
+    tagged = sensor_flows.enrich_with_lookup(spark, os.path.join(data_root(), "sf0.001"))
+    assert tagged.where("logic != 'default'").count()
+
+
 def test_rule_reader_reads_only_what_is_asked_for(tmp_path):
     # Made-up rules, one every ten time units.
     rules = pa.table({"starts": range(0, 1000, 10), "ends": range(10, 1010, 10), "value": [str(i) for i in range(100)]})
