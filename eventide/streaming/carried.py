@@ -50,6 +50,10 @@ class BatchTables:
         row = self.read("clock", batch_id).first()
         return row and row["seen"]
 
+    def watermark(self, batch_id: int, delay: int) -> int:
+        """The largest event time before a batch, less ``delay``; 0 before there is any. Rows behind the previous batch's are late."""
+        return max((self.seen(batch_id - 1) or 0) - delay, 0)
+
     def store_clock(self, seen: int | None, batch_id: int) -> None:
         self.store(self.spark.createDataFrame([(seen,)], self.schemas["clock"]).coalesce(1), "clock", batch_id)
 

@@ -12,7 +12,7 @@ any point and restarted from its checkpoint neither loses nor repeats rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from eventide.plans.logins import login_failures_by_time_from
 from eventide.plans.shop import hot_items_from
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table, schema_of
+from eventide.streaming.carried import BatchTables, latest_time
 from eventide.streaming.replay import ROCKSDB, idempotent_batches, read_staged, run_to_end, stage_log
 
 # The column each log is partitioned by on the bus, which keeps each key's rows in order.
@@ -46,15 +47,22 @@ STREAM_KEYS = {
 
 # A replayed log is cut into ranges of about this many rows, and into four at least.
 ROWS_PER_RANGE = 1_000_000
+# The most micro-batches for jobs of which each one costs something besides its rows, such as what is carried on from the last.
+FEW_BATCHES = 12
 
 
-def staged_stream(spark: SparkSession, base: str, table: str, order: str, folder: str, files: int | None = None) -> DataFrame:
-    """Log ``table`` as a stream in ranges of ``order``; with one file per range, a micro-batch is exactly one range."""
+def staged_stream(
+    spark: SparkSession, base: str, table: str, order: str, folder: str, files: int | None = None, most_batches: int | None = None
+) -> DataFrame:
+    """Log ``table`` as a stream in ranges of ``order``; with one file per range, a micro-batch is exactly one range.
+
+    With ``most_batches``, a long log's micro-batches take several neighbouring ranges each.
+    """
     files = files or spark.sparkContext.defaultParallelism
     rows = read_table(spark, base, table)
     parts = max(4, math.ceil(rows.count() / ROWS_PER_RANGE))
     stage_log(rows, folder, order, parts, key=STREAM_KEYS[table], files_per_range=files)
-    return read_staged(spark, folder, schema_of(table), files_per_batch=files)
+    return read_staged(spark, folder, schema_of(table), files_per_batch=files * math.ceil(parts / (most_batches or parts)))
 
 
 # ---------------------------------------------------------------- payment reconciliation
@@ -317,60 +325,75 @@ def login_alerts_batch(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- order timeouts
 
-ORDER_OUT_SCHEMA = "order_id long, status string, event_time timestamp"
-ORDER_STATE_SCHEMA = "create_ts long, pay_ts long, reported boolean"
+ORDER_TABLES = {
+    "open": "order_id long, create_ts long, pay_ts long, due long",
+    "outcomes": "order_id long, status string, event_ts long",
+}
 
 
-def _order_timers(timeout_s: int):
-    """One outcome for each order, from its first create and its first pay; re-sent events change nothing."""
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        create_ts, pay_ts, reported = state.get if state.exists else (None, None, False)
-        for rows in batches if not state.hasTimedOut else ():
-            for kind, ts in rows.groupby("event_type")["ts"].min().items():
-                if kind == "create":
-                    create_ts = int(ts) if create_ts is None else min(create_ts, int(ts))
-                elif kind == "pay":
-                    pay_ts = int(ts) if pay_ts is None else min(pay_ts, int(ts))
-        outcome = None
-        if create_ts is not None and pay_ts is not None and pay_ts >= create_ts:
-            outcome = ("normal" if pay_ts - create_ts < timeout_s else "paid_late", pay_ts)
-        elif state.hasTimedOut:
-            outcome = ("unpaid", create_ts + timeout_s) if pay_ts is None else ("pay_without_create", pay_ts)
-        report = outcome is not None and not reported
-        reported = reported or report
-        state.update((create_ts, pay_ts, reported))
-        if not reported and (create_ts is not None or pay_ts is not None):
-            # A pay alone waits until its create can no longer arrive. A timer must lie ahead of the watermark.
-            due = create_ts + timeout_s if pay_ts is None else pay_ts
-            state.setTimeoutTimestamp(max(due * 1000, state.getCurrentWatermarkMs() + 1))
-        if report:
-            pdf = pd.DataFrame([(key[0], *outcome)], columns=["order_id", "status", "event_time"])
-            pdf["event_time"] = pd.to_datetime(pdf["event_time"], unit="s", utc=True)
-            yield pdf
-
-    return fn
+def _timed_out(orders: DataFrame, timeout_s: int) -> DataFrame:
+    """Outcomes of orders whose timer ran out."""
+    unpaid = F.col("pay_ts").isNull()
+    return orders.select(
+        "order_id", F.when(unpaid, "unpaid").otherwise("pay_without_create").alias("status"),
+        F.when(unpaid, F.col("create_ts") + timeout_s).otherwise(F.col("pay_ts")).alias("event_ts"))
 
 
-def order_timeouts_stream(orders: DataFrame, delay: str = "1 hour", timeout_s: int = 1800) -> DataFrame:
-    """Per order, an event-time timer at create + ``timeout_s`` reports ``unpaid`` if no pay came first.
+def report_orders(tables: BatchTables, delay_s: int = 3600, timeout_s: int = 1800) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` body that reports one outcome for each order, from its first create and its first pay.
 
-    Pays report ``normal`` (within the timeout), ``paid_late`` or
-    ``pay_without_create``; every order is reported once. ``delay`` is the disorder allowance of the
-    watermark that drives the timers.
+    Pays report ``normal`` (within the timeout) or ``paid_late`` when they
+    arrive. A timer at create + ``timeout_s`` reports ``unpaid`` if no pay came
+    first; a pay alone waits until its create can no longer arrive, and is then a
+    ``pay_without_create``. Re-sent events change nothing. ``delay_s`` is the
+    disorder allowance of the watermark that drives the timers. Only orders
+    without an outcome are carried from batch to batch.
     """
-    rows = with_disorder(orders.select("order_id", "seq", "event_type", "ts", epoch_to_timestamp("ts", "s").alias("et")), "et", delay)
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _order_timers(timeout_s), ORDER_OUT_SCHEMA, ORDER_STATE_SCHEMA, "append", "EventTimeTimeout"
-    )
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("order_id", "event_type", "ts").persist()
+        watermark = tables.watermark(batch_id, delay_s)
+        first = lambda kind: F.min(F.when(F.col("event_type") == kind, F.col("ts")))
+        new = batch.where(F.col("ts") > tables.watermark(batch_id - 1, delay_s)).groupBy("order_id").agg(
+            first("create").alias("create_ts"), first("pay").alias("pay_ts")).where("create_ts is not null or pay_ts is not null")
+        told = tables.read_all("outcomes").where(F.col("batch") < batch_id).select(F.col("order_id").alias("_told"))
+        new = new.join(told, F.col("order_id").eqNullSafe(F.col("_told")), "left_anti")
+
+        orders = tables.read("open", batch_id - 1).unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        orders = orders.groupBy("order_id").agg(
+            F.min("create_ts").alias("create_ts"), F.min("pay_ts").alias("pay_ts"), F.max("due").alias("due"), F.max("is_new").alias("is_new"))
+        paid = F.coalesce(F.col("pay_ts") >= F.col("create_ts"), F.lit(False))
+        over = ~paid & F.col("is_new").isNull() & (F.col("due") < watermark)
+        orders = orders.withColumn("state", F.when(paid, "paid").when(over, "over").otherwise("open")).persist()
+        in_time = F.col("pay_ts") - F.col("create_ts") < timeout_s
+        pays = orders.where("state = 'paid'").select("order_id", F.when(in_time, "normal").otherwise("paid_late").alias("status"), F.col("pay_ts").alias("event_ts"))
+        tables.store(pays.unionByName(_timed_out(orders.where("state = 'over'"), timeout_s)), "outcomes", batch_id)
+        # New events set the timer again. It runs out in a later batch, when the watermark has passed it.
+        timer = F.greatest(F.coalesce("pay_ts", F.col("create_ts") + timeout_s), F.lit(watermark))
+        due = F.when(F.col("is_new"), timer).otherwise(F.col("due"))
+        tables.store(orders.where("state = 'open'").select("order_id", "create_ts", "pay_ts", due.alias("due")), "open", batch_id)
+        tables.store_clock(latest_time(batch, tables.seen(batch_id - 1)), batch_id)
+        for frame in (orders, batch):
+            frame.unpersist()
+
+    return body
+
+
+def order_outcomes(tables: BatchTables, delay_s: int = 3600, timeout_s: int = 1800) -> DataFrame:
+    """The outcomes reported so far, and those of the timers that the last batch lets run out."""
+    last = tables.last_batch()
+    over = tables.read("open", last).where(F.col("due") < tables.watermark(last + 1, delay_s))
+    outcomes = tables.read_all("outcomes").drop("batch").unionByName(_timed_out(over, timeout_s))
+    return outcomes.select("order_id", "status", F.timestamp_seconds("event_ts").alias("event_time"))
 
 
 def streaming_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """Order timeout check on the order stream with event-time timers."""
     work = new_work_dir(spark, "stream_orders")
-    orders = staged_stream(spark, base, "order_log", "seq", f"{work}/orders")
-    out = order_timeouts_stream(orders)
-    run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
-    return spark.read.parquet(f"{work}/out")
+    tables = BatchTables(spark, work, ORDER_TABLES)
+    orders = staged_stream(spark, base, "order_log", "seq", f"{work}/in", files=1, most_batches=FEW_BATCHES)
+    run_to_end(orders.writeStream.foreachBatch(report_orders(tables)), f"{work}/checkpoint")
+    return order_outcomes(tables)
 
 
 # ---------------------------------------------------------------- accumulated words

@@ -11,9 +11,11 @@ it with the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -51,15 +53,24 @@ def stage_log(
     bounds = range_bounds(df, order_col, parts)
     stop = len(bounds) + 1 if last is None else min(last, len(bounds) + 1)
     files = (files_per_range or df.sparkSession.sparkContext.defaultParallelism) if key else 1
-    number = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < F.col(order_col))) if bounds else F.lit(0)
-    number = F.coalesce(number, F.lit(0))
-    rows = df.where((number >= first) & (number < stop))
+    number = F.col("_range").cast("int")
+    rows = _with_range(df, order_col, bounds).where((number >= first) & (number < stop))
     place = (number - first) * files + (F.pmod(F.hash(key), F.lit(files)) if key else 0)
     before = {status.getPath().getName() for status in _files(df.sparkSession, folder)}
-    rows.repartitionById(max(stop - first, 1) * files, place).sortWithinPartitions(order_col).write.mode("append").parquet(folder)
+    placed = rows.repartitionById(max(stop - first, 1) * files, place).drop("_range")
+    placed.sortWithinPartitions(order_col).write.mode("append").parquet(folder)
     _age_in_order(df.sparkSession, folder, before)
 
 
+def _with_range(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame:
+    """Add ``_range``, the number of ``bounds`` below ``order_col``, found by binary search; rows without a value come first."""
+    if not bounds:
+        return df.withColumn("_range", F.lit(0))
+    splits = [-math.inf, *(math.nextafter(bound, math.inf) for bound in bounds), math.inf]
+    placed = df.withColumn("_order", F.coalesce(F.col(order_col).cast("double"), F.lit(-math.inf)))
+    return Bucketizer(splits=splits, inputCol="_order", outputCol="_range").transform(placed).drop("_order")
+
+
 def _files(spark: SparkSession, folder: str) -> list:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import importlib
 import os
 
 import pandas as pd
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 
 from eventide.operators import text as text_ops
 from eventide.plans import ads, orders, sensors, shop
-from eventide.session import new_work_dir
+from eventide.session import new_work_dir, shared_root
 from eventide.sources.tables import read_table, schema_of
 from eventide.streaming import jobs
+from eventide.streaming.carried import BatchTables
 from eventide.streaming.replay import idempotent_batches, read_staged, run_to_end, stage_log
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
@@ -214,3 +217,17 @@ def test_keyed_stream_scans_equal_batch(spark, base):
 
     assert multiset(jobs.streaming_running_avg(spark, base)) == multiset(sensors.running_avg(spark, base))
     assert multiset(jobs.streaming_consecutive_high(spark, base)) == multiset(sensors.consecutive_high(spark, base))
+
+
+def test_order_timers_run_out_once_and_late_pays_change_nothing(spark):
+    # Made-up events. Order 1 is paid in time, 2 late, 3 never, 4 has a pay only; the last create drives the timers.
+    batches = [
+        [(1, "create", 10_000), (2, "create", 10_000), (3, "create", 10_000), (4, "pay", 10_100)],
+        [(1, "pay", 10_500), (2, "pay", 12_000), (1, "pay", 10_500)], [(5, "create", 20_000)], [(6, "create", 20_001)], [(3, "pay", 19_000)],
+    ]
+    tables = BatchTables(spark, new_work_dir(spark, "timers"), jobs.ORDER_TABLES)
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # the second time as after a failure
+            jobs.report_orders(tables)(spark.createDataFrame(rows, "order_id long, event_type string, ts long"), number)
+    found = sorted(tuple(row) for row in tables.read_all("outcomes").collect())
+    assert found == [(1, "normal", 10_500, 1), (2, "paid_late", 12_000, 1), (3, "unpaid", 11_800, 3), (4, "pay_without_create", 10_100, 3)]
