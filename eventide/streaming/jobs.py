@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
@@ -253,55 +253,48 @@ def streaming_hot_items(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- login alerts
 
-def _login_pairs(span_s: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending = [tuple(r) for r in state.get[0]] if state.exists and state.get[0] else []
-        last = tuple(state.get[1]) if state.exists and state.get[1] else None
-        if not state.hasTimedOut:
-            for pdf in batches:
-                pending += [(int(t), int(s), bool(f)) for t, s, f in zip(pdf["ts"], pdf["seq"], pdf["is_fail"])]
-        wm = state.getCurrentWatermarkMs()
-        pending.sort()
-        ready = [p for p in pending if p[0] * 1000 <= wm]
-        pending = [p for p in pending if p[0] * 1000 > wm]
-        out = []
-        for event in ready:
-            if last is not None and last[2] and event[2] and event[0] - last[0] <= span_s:
-                out.append((key[0], last[1], event[1], last[0], event[0]))
-            last = event
-        state.update((pending, last))
-        if pending:
-            state.setTimeoutTimestamp(pending[0][0] * 1000 + 1)
-        if out:
-            pdf = pd.DataFrame(out, columns=["user_id", "first_seq", "second_seq", "first_ts", "second_ts"])
-            pdf["first_ts"] = pd.to_datetime(pdf["first_ts"], unit="s", utc=True)
-            pdf["second_ts"] = pd.to_datetime(pdf["second_ts"], unit="s", utc=True)
-            yield pdf
-
-    return fn
+LOGIN_TABLES = {
+    "recent": "user_id long, ts long, seq long, is_fail boolean",  # logins that a coming one can still be next to
+    "alerts": "user_id long, first_seq long, second_seq long, first_ts long, second_ts long",
+}
 
 
-LOGIN_PAIR_SCHEMA = "user_id long, first_seq long, second_seq long, first_ts timestamp, second_ts timestamp"
-LOGIN_STATE_SCHEMA = (
-    "pending array<struct<ts: long, seq: long, is_fail: boolean>>, last struct<ts: long, seq: long, is_fail: boolean>"
-)
+def failure_pairs(logins: DataFrame, after: int, until: int, span_s: int) -> DataFrame:
+    """Adjacent failures of a user at most ``span_s`` apart, the second of them later than ``after`` and no later than ``until``."""
+    order = Window.partitionBy("user_id").orderBy("ts", "seq")
+    paired = logins.withColumn("last", F.lag(F.struct("ts", "seq", "is_fail")).over(order))
+    close = F.col("is_fail") & F.col("last.is_fail") & (F.col("ts") - F.col("last.ts") <= span_s)
+    return paired.where(close & (F.col("ts") > after) & (F.col("ts") <= until)).select(
+        "user_id", F.col("last.seq").alias("first_seq"), F.col("seq").alias("second_seq"), F.col("last.ts").alias("first_ts"), F.col("ts").alias("second_ts"))
 
 
-def login_alerts_stream(logins: DataFrame, delay: str = "3 seconds", span_s: int = 2) -> DataFrame:
-    """Adjacent failures in event time at most ``span_s`` apart, under a disorder allowance of ``delay``.
+def report_failures(tables: BatchTables, delay_s: int = 3, span_s: int = 2) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` body that reports adjacent failures in event time at most ``span_s`` apart.
 
-    Each user's events wait in state until the watermark passes them; they
-    are then final in ``(ts, seq)`` order and compared with the previous
-    final event. Events later than the allowance are dropped by the watermark.
+    Logins are final, in ``(ts, seq)`` order, once the watermark with a disorder
+    allowance of ``delay_s`` passes them; later ones are dropped. Carried to the
+    next batch are only those that wait, and final ones less than ``span_s`` behind the watermark.
     """
-    rows = logins.select(
-        "user_id", "seq", "ts", (F.col("event_type") == "fail").alias("is_fail"),
-        epoch_to_timestamp("ts", "s").alias("et"),
-    )
-    rows = with_disorder(rows, "et", delay)
-    return rows.groupBy("user_id").applyInPandasWithState(
-        _login_pairs(span_s), LOGIN_PAIR_SCHEMA, LOGIN_STATE_SCHEMA, "append", "EventTimeTimeout"
-    )
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        logins = batch.select("user_id", "ts", "seq", (F.col("event_type") == "fail").alias("is_fail")).persist()
+        before, watermark = tables.watermark(batch_id - 1, delay_s), tables.watermark(batch_id, delay_s)
+        recent = tables.read("recent", batch_id - 1).unionByName(logins.where(F.col("ts") > before)).persist()
+        tables.store(failure_pairs(recent, before, watermark, span_s), "alerts", batch_id)
+        tables.store(recent.where(F.col("ts") > watermark - span_s), "recent", batch_id)
+        tables.store_clock(latest_time(logins, tables.seen(batch_id - 1)), batch_id)
+        for frame in (recent, logins):
+            frame.unpersist()
+
+    return body
+
+
+def failure_alerts(tables: BatchTables, delay_s: int = 3, span_s: int = 2) -> DataFrame:
+    """The alerts reported so far, and those that the last batch makes final."""
+    last = tables.last_batch()
+    final = failure_pairs(tables.read("recent", last), tables.watermark(last, delay_s), tables.watermark(last + 1, delay_s), span_s)
+    return tables.read_all("alerts").drop("batch").unionByName(final).select(
+        "user_id", "first_seq", "second_seq", F.timestamp_seconds("first_ts").alias("first_ts"), F.timestamp_seconds("second_ts").alias("second_ts"))
 
 
 def streaming_login_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -312,10 +305,10 @@ def streaming_login_alerts(spark: SparkSession, base: str) -> DataFrame:
     in a running stream.
     """
     work = new_work_dir(spark, "stream_logins")
-    logins = staged_stream(spark, base, "login_log", "seq", f"{work}/logins")
-    out = login_alerts_stream(logins)
-    run_to_end(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
-    return spark.read.parquet(f"{work}/out")
+    tables = BatchTables(spark, work, LOGIN_TABLES)
+    logins = staged_stream(spark, base, "login_log", "seq", f"{work}/in", files=1, most_batches=FEW_BATCHES)
+    run_to_end(logins.writeStream.foreachBatch(report_failures(tables)), f"{work}/checkpoint")
+    return failure_alerts(tables)
 
 
 def login_alerts_batch(spark: SparkSession, base: str) -> DataFrame:

@@ -231,3 +231,12 @@ def test_order_timers_run_out_once_and_late_pays_change_nothing(spark):
             jobs.report_orders(tables)(spark.createDataFrame(rows, "order_id long, event_type string, ts long"), number)
     found = sorted(tuple(row) for row in tables.read_all("outcomes").collect())
     assert found == [(1, "normal", 10_500, 1), (2, "paid_late", 12_000, 1), (3, "unpaid", 11_800, 3), (4, "pay_without_create", 10_100, 3)]
+
+
+def test_failures_next_to_each_other_across_batches(spark):
+    # Made-up logins, one batch each; the success of user 8 arrives last but lies between the failures.
+    rows = [(7, "fail", 100, 1), (8, "fail", 100, 2), (7, "fail", 102, 3), (8, "fail", 102, 4), (8, "success", 101, 5), (9, "fail", 200, 6)]
+    tables = BatchTables(spark, new_work_dir(spark, "pairs"), jobs.LOGIN_TABLES)
+    for number, row in enumerate(rows):
+        jobs.report_failures(tables)(spark.createDataFrame([row], "user_id long, event_type string, ts long, seq long"), number)
+    assert [tuple(row)[:3] for row in jobs.failure_alerts(tables).collect()] == [(7, 1, 3)]
