@@ -12,12 +12,11 @@ any point and restarted from its checkpoint neither loses nor repeats rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from eventide.functions.time import epoch_to_timestamp, utc_date, with_disorder
 from eventide.operators import text, windows
@@ -126,24 +125,13 @@ def streaming_ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- unique visitors
 
-def _first_view(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    first = min(int(rows["seq"].min()) for rows in batches)
-    if state.exists:
-        return
-    state.update((True,))
-    yield pd.DataFrame([[key[0], first]], columns=["user_id", "first_seq"])
-
-
 def first_page_views_stream(behavior: DataFrame) -> DataFrame:
-    """Each user's first page view, emitted once when it arrives."""
-    pv = behavior.where(F.col("behavior") == "pv").select("user_id", "seq")
-    return pv.groupBy("user_id").applyInPandasWithState(
-        _first_view, "user_id long, first_seq long", "seen boolean", "append", "NoTimeout"
-    )
+    """The page views that can be a user's first; :func:`number_new_visitors` keeps those of users not seen before."""
+    return behavior.where(F.col("behavior") == "pv").select("user_id", F.col("seq").alias("first_seq"))
 
 
 def number_new_visitors(folder: str):
-    """foreachBatch body storing each batch's first page views and the visitor total after it.
+    """foreachBatch body storing the first page view of each new user and the visitor total after the batch.
 
     The total after a batch is a count, right in whatever order users arrive;
     it is stored next to the output so the next batch can add to it. A
@@ -153,9 +141,12 @@ def number_new_visitors(folder: str):
     def body(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = 0
+        firsts = batch.groupBy("user_id").agg(F.min("first_seq").alias("first_seq"))
         if batch_id > 0:
             before = spark.read.parquet(f"{folder}/totals/batch={batch_id - 1}").first()["total"]
-        batch.select("user_id", "first_seq").write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
+            known = spark.read.schema("user_id long, batch long").parquet(f"{folder}/out").where(F.col("batch") < batch_id)
+            firsts = firsts.join(known.select(F.col("user_id").alias("_known")), F.col("user_id").eqNullSafe(F.col("_known")), "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
         total = spark.read.parquet(f"{folder}/out/batch={batch_id}").count() + before
         spark.createDataFrame([(total,)], "total long").write.mode("overwrite").parquet(f"{folder}/totals/batch={batch_id}")
 
@@ -172,9 +163,9 @@ def visitor_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Visitor counter emitting a new total for each user's first page view."""
     work = new_work_dir(spark, "stream_visitors")
-    behavior = staged_stream(spark, base, "user_behavior", "seq", f"{work}/behavior")
+    behavior = staged_stream(spark, base, "user_behavior", "seq", f"{work}/behavior", files=1, most_batches=FEW_BATCHES)
     firsts = first_page_views_stream(behavior)
-    run_to_end(firsts.writeStream.foreachBatch(number_new_visitors(work)), f"{work}/checkpoint", state_store=ROCKSDB)
+    run_to_end(firsts.writeStream.foreachBatch(number_new_visitors(work)), f"{work}/checkpoint")
     return visitor_numbers(spark, work)
 
 
