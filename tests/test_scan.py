@@ -149,3 +149,11 @@ def test_chunks_split_a_sharp_burst(spark):
     out = running(rows, ["k"], ["ts", "seq"], [Running("n", "count", F.lit(1))], target_rows=500)
     plain = running(rows, ["k"], ["ts", "seq"], [Running("n", "count", F.lit(1))])
     same(out.select("seq", "n"), plain.select("seq", "n"))
+
+
+def test_running_sets_are_made_where_values_are_new(spark):
+    # Made-up readings: one key, three levels, many rows.
+    rows = spark.range(0, 1000).select(F.lit("a").alias("k"), F.col("id").alias("o"), F.when(F.col("id") > 0, F.col("id") % 3).alias("v"))
+    out = running(rows, ["k"], ["o"], [Running("s", "set", F.col("v"))])
+    assert [row["s"] for row in out.orderBy("o").limit(5).collect()] == [[], [1], [1, 2], [0, 1, 2], [0, 1, 2]]
+    assert "collect_set" not in out._jdf.queryExecution().optimizedPlan().toString()
