@@ -170,7 +170,11 @@ def adjacent(
     offsets: Sequence[int],
     cols: Sequence[str],
     *,
+    descending: bool = False,
     target_rows: int | None = None,
 ) -> DataFrame:
-    """Rows with their neighbours at ``offsets`` (``next1``, ``prev2`` ... structs of ``cols``)."""
-    return with_neighbors(df, keys, order, offsets, cols, target_rows=target_rows)
+    """Rows with their neighbours at ``offsets`` (``next1``, ``prev2`` ... structs of ``cols``).
+
+    ``descending`` shares the sort of a :func:`first_after` on the same rows.
+    """
+    return with_neighbors(df, keys, order, offsets, cols, descending=descending, target_rows=target_rows)

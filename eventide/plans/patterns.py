@@ -61,10 +61,11 @@ MATCH_NEXT_SQL = _LEAD + "SELECT user_id, seq AS a_seq, s1 AS b_seq FROM n WHERE
 def match_next_followed_by(spark: SparkSession, base: str) -> DataFrame:
     """Page view, next add-to-cart, then the first later purchase."""
     rows = first_after(_rows(spark, base), KEYS, ORDER, _is("behavior", "buy"), ["seq"], "_next_buy")
-    n = adjacent(rows, KEYS, ORDER, [1], ["seq", "behavior", "_next_buy"])
-    hit = _is("behavior", "pv") & _is("next1.behavior", "cart") & F.col("next1._next_buy").isNotNull()
+    n = adjacent(rows, KEYS, ORDER, [1], ["seq", "behavior"], descending=True)
+    # The next event is a cart, so the first purchase after the page view also comes after the cart.
+    hit = _is("behavior", "pv") & _is("next1.behavior", "cart") & F.col("_next_buy").isNotNull()
     return n.where(hit).select(
-        "user_id", F.col("seq").alias("a_seq"), F.col("next1.seq").alias("b_seq"), F.col("next1._next_buy.seq").alias("c_seq")
+        "user_id", F.col("seq").alias("a_seq"), F.col("next1.seq").alias("b_seq"), F.col("_next_buy.seq").alias("c_seq")
     )
 
 

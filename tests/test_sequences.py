@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.sequences import first_after, later_pairs, runs_within_segments, skip_past_last
+from eventide.plans import patterns
 from eventide.sources.tables import read_table
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
@@ -69,3 +70,9 @@ def test_later_pairs_chunked(behavior):
     a = later_pairs(buys, buys, ["user_id"], ORDER, "a", "b", inclusive=True, target_rows=300)
     b = later_pairs(buys, buys, ["user_id"], ORDER, "a", "b", inclusive=True)
     same(a.select("a.seq", "b.seq"), b.select("a.seq", "b.seq"))
+
+
+@pytest.mark.parametrize("job", [patterns.match_next_followed_by])
+def test_one_sort_finds_the_next_event_and_the_next_purchase(spark, job):
+    plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
