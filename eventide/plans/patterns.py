@@ -94,7 +94,7 @@ WHERE a.behavior = 'cart' AND b.behavior = 'buy'
 def match_not_next(spark: SparkSession, base: str) -> DataFrame:
     """A page view whose next event exists and is not add-to-cart, then the first later purchase."""
     rows = first_after(_rows(spark, base), KEYS, ORDER, _is("behavior", "buy"), ["seq"], "_next_buy")
-    n = adjacent(rows, KEYS, ORDER, [1], ["behavior"])
+    n = adjacent(rows, KEYS, ORDER, [1], ["behavior"], descending=True)
     hit = _is("behavior", "pv") & F.col("next1").isNotNull() & ~F.coalesce(_is("next1.behavior", "cart"), F.lit(False))
     return n.where(hit & F.col("_next_buy").isNotNull()).select(
         "user_id", F.col("seq").alias("a_seq"), F.col("_next_buy.seq").alias("c_seq")

@@ -72,7 +72,7 @@ def test_later_pairs_chunked(behavior):
     same(a.select("a.seq", "b.seq"), b.select("a.seq", "b.seq"))
 
 
-@pytest.mark.parametrize("job", [patterns.match_next_followed_by])
+@pytest.mark.parametrize("job", [patterns.match_next_followed_by, patterns.match_not_next])
 def test_one_sort_finds_the_next_event_and_the_next_purchase(spark, job):
     plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1
