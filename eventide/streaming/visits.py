@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventide.operators.lateness import drop_late
 from eventide.session import new_work_dir
 from eventide.streaming.carried import BatchTables, latest_time
-from eventide.streaming.jobs import staged_stream
+from eventide.streaming.jobs import FEW_BATCHES, staged_stream
 from eventide.streaming.replay import run_to_end
 
 PAUSE_S = 1800
@@ -100,7 +100,7 @@ def streaming_shop_visits(spark: SparkSession, base: str) -> DataFrame:
     """Each user's shop visits on the behaviour stream, with what was looked at and whether it led to a cart or a purchase."""
     work = new_work_dir(spark, "stream_visits")
     tables = BatchTables(spark, work, TABLES)
-    behavior = staged_stream(spark, base, "user_behavior", "seq", f"{work}/in", files=1)
+    behavior = staged_stream(spark, base, "user_behavior", "seq", f"{work}/in", files=1, most_batches=FEW_BATCHES)
     run_to_end(behavior.writeStream.foreachBatch(report_visits(tables)), f"{work}/checkpoint")
     return shop_visits(tables)
 

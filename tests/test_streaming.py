@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import glob
-import importlib
 import os
 
 import pandas as pd
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import text as text_ops
 from eventide.plans import ads, orders, sensors, shop
-from eventide.session import new_work_dir, shared_root
+from eventide.session import new_work_dir
 from eventide.sources.tables import read_table, schema_of
 from eventide.streaming import jobs
 from eventide.streaming.carried import BatchTables
@@ -240,3 +238,14 @@ def test_failures_next_to_each_other_across_batches(spark):
     for number, row in enumerate(rows):
         jobs.report_failures(tables)(spark.createDataFrame([row], "user_id long, event_type string, ts long, seq long"), number)
     assert [tuple(row)[:3] for row in jobs.failure_alerts(tables).collect()] == [(7, 1, 3)]
+
+
+def test_long_logs_take_few_batches(spark, tmp_path, monkeypatch):
+    # A made-up log, cut into more ranges than there may be micro-batches.
+    monkeypatch.setattr(jobs, "ROWS_PER_RANGE", 10)
+    spark.range(0, 60).select(F.col("id").alias("seq"), F.lit("a").alias("id"), F.col("id").alias("ts"), F.lit(1).alias("vc")).write.parquet(
+        str(tmp_path / "sensor_log.parquet"))
+    rows = jobs.staged_stream(spark, str(tmp_path), "sensor_log", "seq", f"{tmp_path}/in", files=1, most_batches=2)
+    run_to_end(rows.writeStream.foreachBatch(idempotent_batches(f"{tmp_path}/out", lambda batch, _: batch)), f"{tmp_path}/cp")
+    got = spark.read.parquet(f"{tmp_path}/out").groupBy("batch").agg(F.min("seq"), F.max("seq"), F.count("*")).orderBy("batch").collect()
+    assert len(got) == 2 and got[0][2] < got[1][1] and got[0][3] + got[1][3] == 60
