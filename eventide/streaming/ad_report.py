@@ -22,7 +22,7 @@ from eventide.operators.lateness import drop_late
 from eventide.operators.scan import Running, running
 from eventide.session import new_work_dir
 from eventide.streaming.carried import BatchTables, latest_time
-from eventide.streaming.jobs import staged_stream
+from eventide.streaming.jobs import FEW_BATCHES, staged_stream
 from eventide.streaming.replay import run_to_end
 
 DAY_S = 86_400
@@ -112,8 +112,8 @@ def streaming_ad_report(spark: SparkSession, base: str) -> DataFrame:
     """Clicks, users reached and purchases won per ad and day, from the click stream and the shop stream."""
     work = new_work_dir(spark, "stream_ad_report")
     tables = BatchTables(spark, work, TABLES)
-    clicks = staged_stream(spark, base, "ad_click_log", "seq", f"{work}/clicks", files=1)
-    behavior = staged_stream(spark, base, "user_behavior", "seq", f"{work}/behavior", files=1)
+    clicks = staged_stream(spark, base, "ad_click_log", "seq", f"{work}/clicks", files=1, most_batches=FEW_BATCHES)
+    behavior = staged_stream(spark, base, "user_behavior", "seq", f"{work}/behavior", files=1, most_batches=FEW_BATCHES)
     run_to_end(clicks_and_shop(clicks, behavior).writeStream.foreachBatch(update_report(tables)), f"{work}/checkpoint")
     return ad_report(tables)
 
