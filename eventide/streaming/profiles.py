@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.session import new_work_dir
-from eventide.streaming.jobs import staged_stream
+from eventide.streaming.jobs import FEW_BATCHES, staged_stream
 from eventide.streaming.replay import ROCKSDB, run_to_end
 
+# So many levels are read from the state store at once; of more, only those that a micro-batch brings are looked up.
+FEW_LEVELS = 500
 PROFILE_SCHEMA = "seq long, id string, readings long, vc_sum long, levels long, top3 array<int>, last3_sum long"
 
 
@@ -35,7 +37,10 @@ class SensorProfile(StatefulProcessor):
         readings, total, levels, top, latest = self.profile.get() if self.profile.exists() else (0, None, 0, [], [])
         top, latest, profiles = list(top), list(latest), []
         present = {int(vc) for vc in batch["vc"].dropna().unique()}
-        fresh = {vc for vc in present if not self.levels.containsKey((vc,))}
+        if levels <= FEW_LEVELS:
+            fresh = present - {vc for (vc,) in self.levels.keys()} if levels else set(present)
+        else:
+            fresh = {vc for vc in present if not self.levels.containsKey((vc,))}
         for vc in fresh:
             self.levels.updateValue((vc,), (True,))
         for seq, vc in zip(batch["seq"].tolist(), batch["vc"].tolist(), strict=True):
@@ -67,7 +72,7 @@ def sensor_profiles(readings: DataFrame) -> DataFrame:
 def streaming_sensor_profile(spark: SparkSession, base: str) -> DataFrame:
     """After each reading of the sensor stream: count, level sum, distinct levels, top three levels and sum of the last three readings."""
     work = new_work_dir(spark, "stream_profiles")
-    profiles = sensor_profiles(staged_stream(spark, base, "sensor_log", "seq", f"{work}/in"))
+    profiles = sensor_profiles(staged_stream(spark, base, "sensor_log", "seq", f"{work}/in", files=1, most_batches=FEW_BATCHES))
     run_to_end(profiles.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.schema(PROFILE_SCHEMA).parquet(f"{work}/out")
 
