@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState
 from eventide.functions.time import with_disorder
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
-from eventide.streaming.jobs import staged_stream
+from eventide.streaming.jobs import FEW_BATCHES, staged_stream
 from eventide.streaming.replay import ROCKSDB, run_to_end
 
 ALERT_SCHEMA = "id string, seq long, due timestamp"
@@ -82,7 +82,8 @@ def delayed_alerts_stream(
 def streaming_delayed_alert(spark: SparkSession, base: str) -> DataFrame:
     """Delayed level alerts on the sensor stream by event time; those not yet due when the input ends stay pending."""
     work = new_work_dir(spark, "stream_delayed_alert")
-    alerts = delayed_alerts_stream(staged_stream(spark, base, "sensor_log", "seq", f"{work}/in", files=1))
+    readings = staged_stream(spark, base, "sensor_log", "seq", f"{work}/in", files=1, most_batches=FEW_BATCHES)
+    alerts = delayed_alerts_stream(readings)
     run_to_end(alerts.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint", state_store=ROCKSDB)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/out")
 
