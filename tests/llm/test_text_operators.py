@@ -265,6 +265,16 @@ def test_names_of_other_numbers_count_as_whole_words_before_a_secret(spark):
     assert [found[i]["label"] for i in range(4)] == [1, 1, 0, 0]
 
 
+def test_findings_are_compared_with_the_words_of_the_whole_text(spark):
+    # Made-up names and numbers.
+    filler = " ".join(["so it is"] * 200)
+    texts = [f"Harbour, then {filler} see harbour-lantern-20250303 {filler} (lantern) and harbour.", "see harbour-lantern-20250303 here", "password: sunshine",
+             "one harbour-lantern-20250303 two harbour-20250303-copper", "password=a1b2c3d4e5f6a7b8 and password=b1b2c3d4e5f6a7b8"]
+    found = secrets.find_candidates(texts_of(spark, texts)).orderBy("doc_id", "word").select("doc_id", "dictionary").collect()
+    assert [(row[0], round(row[1], 9)) for row in found] == [
+        (0, round(14 / 24, 9)), (1, 0), (2, 0), (3, round(7 / 24, 9)), (3, round(7 / 23, 9)), (4, 0), (4, 0)]
+
+
 def test_forest_removes_findings_that_people_labelled_as_false(spark):
     # Made-up settings: long values next to a credential's name are real, those in a path of examples are not.
     random.seed(4)
