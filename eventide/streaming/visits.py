@@ -66,9 +66,11 @@ def report_visits(tables: BatchTables) -> Callable[[DataFrame, int], None]:
         batch = batch.select("user_id", "item_id", "behavior", "ts", "seq").persist()
         now = latest_time(batch, seen)
         new = half_hourly(drop_late(batch, "ts", "seq", LATE_S, seen=seen))
-        activity = tables.read("activity", batch_id - 1).unionByName(new).groupBy("user_id", "half_hour", "item_id").agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"), F.max("outcome").alias("outcome"))
-        placed = with_visits(activity).persist()
+        # with_visits() takes activity twice. Kept, it is worked out once; partitioned like this, it is not shuffled again.
+        known = tables.read("activity", batch_id - 1).unionByName(new).repartition("user_id", "half_hour")
+        activity = known.groupBy("user_id", "half_hour", "item_id").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"), F.max("outcome").alias("outcome")).persist()
+        placed = with_visits(activity)
         reachable = F.col("visit_end") + PAUSE_S >= F.lit(now).cast("long") - LATE_S
         tables.store(placed.where(reachable).drop("visit_start", "visit_end"), "activity", batch_id)
 
@@ -79,7 +81,7 @@ def report_visits(tables: BatchTables) -> Callable[[DataFrame, int], None]:
         both = over.select("user_id", "visit_start", report.alias("report")).join(before, ["user_id", "visit_start"], "full")
         tables.store(both.where(~F.col("report").eqNullSafe(F.col("before"))).select("user_id", "visit_start", "report.*"), "reports", batch_id)
         tables.store_clock(now, batch_id)
-        for frame in (over, placed, batch):
+        for frame in (over, activity, batch):
             frame.unpersist()
 
     return body

@@ -54,6 +54,34 @@ def test_a_late_row_joins_two_reported_visits(spark):
     assert found == {(1, 4, 3, "bought"), (2, 1, 1, "browsed")}
 
 
+def test_known_activity_is_read_once_in_a_batch(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows_read.add(part.num_rows)
+            yield part
+
+    class CountedTables(BatchTables):
+        def read(self, name, batch_id):
+            rows = super().read(name, batch_id)
+            return rows.mapInArrow(counted, rows.schema) if name == "activity" else rows
+
+    # Made-up rows: some come twice, some have no user, item, behaviour or time, and one batch is empty.
+    batches = [
+        [(1, 1, 5, "pv", 0), (1, 1, 5, "pv", 0), (2, None, 6, "buy", 10), (3, 1, None, None, 20), (4, 2, 5, "cart", 1800)],
+        [],
+        [(5, 1, 6, "buy", 1820), (6, 2, None, "pv", 3601), (7, 3, 7, "pv", None), (7, 3, 7, "pv", 9000)],
+    ]
+    tables = CountedTables(spark, new_work_dir(spark, "read_once"), visits.TABLES)
+    for number, rows in enumerate(batches):
+        visits.report_visits(tables)(spark.createDataFrame(rows, "seq long, user_id long, item_id long, behavior string, ts long"), number)
+    assert rows_read.value == sum(BatchTables.read(tables, "activity", number).count() for number in (0, 1)) == 6
+    found = visits.shop_visits(tables).selectExpr("user_id", "unix_seconds(visit_start)", "unix_seconds(visit_end)", "events", "items", "outcome")
+    assert sorted(tuple(row) for row in found.collect()) == [
+        (1, 0, 1820, 4, 2, "bought"), (2, 1800, 1800, 1, 1, "carted"), (2, 3601, 3601, 1, 0, "browsed"), (3, 9000, 9000, 1, 1, "browsed")]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_login_breakins(spark, folder):
     base = os.path.join(data_root(), folder)
