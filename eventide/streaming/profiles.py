streaming_sensor_profile: work out each sensor's profiles by column

Symptom: The job spent most of its CPU time in Python, going through readings one by one.
Evidence: On 1.5 million readings it took 4,828 CPU seconds a GB in all; in the large run Python had 4,033 of them and Spark's tasks 761. A profile showed the time in the loop over readings and in building a table and a list for each of them.
Fix: The readings that a sensor has in one micro-batch are summed, counted and ranked as whole columns. The top three come back as three numbers, which Spark puts together as an array. What is kept in the state store is the same as before.
Effect: at 1 GB of input CPU 1645 -> 1325 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9959 -> 7530 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 94 -> 74 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1665 -> 1274 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,16 +3,20 @@
 The profile lives in Spark's state store. Counts, sums and the few levels that a
 profile shows are one small value; the distinct levels are a map, of which a
 micro-batch touches only the levels it brings. So a sensor that has shown
-thousands of levels costs no more than any other.
+thousands of levels costs no more than any other. A sensor's readings of one
+micro-batch are worked out together, column by column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.session import new_work_dir
@@ -21,9 +25,15 @@ from eventide.streaming.replay import ROCKSDB, run_to_end
 
 # So many levels are read from the state store at once; of more, only those that a micro-batch brings are looked up.
 FEW_LEVELS = 500
+NO_LEVEL = -(2**31) - 1  # stands for a missing level; below every int
+PLACES = ("highest", "second", "third")
 PROFILE_SCHEMA = "seq long, id string, readings long, vc_sum long, levels long, top3 array<int>, last3_sum long"
 
 
+def _nullable(values: np.ndarray, present: np.ndarray) -> pd.arrays.IntegerArray:
+    return pd.arrays.IntegerArray(values, ~present)
+
+
 class SensorProfile(StatefulProcessor):
     """Keeps one sensor's profile and returns it as it was after each reading."""
 
@@ -32,33 +42,47 @@ class SensorProfile(StatefulProcessor):
         self.levels = handle.getMapState("levels", "vc int", "known boolean")
 
     def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        # Readings of a micro-batch come in no order.
-        batch = pd.concat(rows, ignore_index=True).sort_values("seq", kind="stable")
+        parts = list(rows)
+        seq, vc = (np.concatenate([part[name] for part in parts]) for name in ("seq", "vc"))
+        order = np.argsort(seq, kind="stable")  # readings of a micro-batch come in no order
+        seq, vc = seq[order], vc[order].astype("float64")
+        known = ~np.isnan(vc)
+        vc = np.where(known, vc, NO_LEVEL).astype("int64")
         readings, total, levels, top, latest = self.profile.get() if self.profile.exists() else (0, None, 0, [], [])
-        top, latest, profiles = list(top), list(latest), []
-        present = {int(vc) for vc in batch["vc"].dropna().unique()}
+
+        sums = (total or 0) + np.cumsum(np.where(known, vc, 0))
+        summed = np.logical_or.accumulate(known) | (total is not None)
+        counts = levels + np.cumsum(self._shows_new_level(vc, known, levels))
+        places, rest = [], vc
+        for best in [*top, NO_LEVEL, NO_LEVEL, NO_LEVEL][:3]:  # what a place does not keep goes on to the next
+            highest = np.maximum.accumulate(np.append(best, rest))
+            places.append(highest[1:])
+            rest = np.minimum(rest, highest[:-1])
+        before = [NO_LEVEL, NO_LEVEL, *(NO_LEVEL if level is None else level for level in latest)][-2:]
+        last3 = np.lib.stride_tricks.sliding_window_view(np.append(before, vc), 3)
+
+        top = [int(place[-1]) for place in places if place[-1] != NO_LEVEL]
+        latest = [*latest, *(None if level == NO_LEVEL else level for level in vc[-3:].tolist())][-3:]
+        self.profile.update((readings + len(vc), int(sums[-1]) if summed[-1] else None, int(counts[-1]), top, latest))
+        yield pd.DataFrame({
+            "seq": seq, "id": key[0], "readings": readings + np.arange(1, len(vc) + 1), "vc_sum": _nullable(sums, summed), "levels": counts,
+            **{name: _nullable(place, place != NO_LEVEL) for name, place in zip(PLACES, places, strict=True)},
+            "last3_sum": _nullable(np.where(last3 == NO_LEVEL, 0, last3).sum(axis=1), (last3 != NO_LEVEL).any(axis=1))})
+
+    def _shows_new_level(self, vc: np.ndarray, known: np.ndarray, levels: int) -> np.ndarray:
+        """Whether each reading is the first with its level; such levels are stored."""
+        present, first = np.unique(vc[known], return_index=True)
+        present = present.tolist()
         if levels <= FEW_LEVELS:
-            fresh = present - {vc for (vc,) in self.levels.keys()} if levels else set(present)
+            stored = {level for (level,) in self.levels.keys()} if levels else set()
+            fresh = [level not in stored for level in present]
         else:
-            fresh = {vc for vc in present if not self.levels.containsKey((vc,))}
-        for vc in fresh:
-            self.levels.updateValue((vc,), (True,))
-        for seq, vc in zip(batch["seq"].tolist(), batch["vc"].tolist(), strict=True):
-            vc = None if pd.isna(vc) else int(vc)
-            readings += 1
-            latest = [*latest[-2:], vc]
-            if vc is not None:
-                total = (total or 0) + vc
-                if len(top) < 3 or vc > top[-1]:
-                    top = sorted([*top, vc], reverse=True)[:3]
-                if vc in fresh:
-                    fresh.remove(vc)
-                    levels += 1
-            known = [level for level in latest if level is not None]
-            profiles.append((seq, key[0], readings, total, levels, top, sum(known) if known else None))
-        self.profile.update((readings, total, levels, top, latest))
-        out = pd.DataFrame(profiles, columns=["seq", "id", "readings", "vc_sum", "levels", "top3", "last3_sum"])
-        yield out.astype({"vc_sum": "Int64", "last3_sum": "Int64"})
+            fresh = [not self.levels.containsKey((level,)) for level in present]
+        for level in compress(present, fresh):
+            self.levels.updateValue((level,), (True,))
+        new = np.zeros(len(vc), dtype=bool)
+        new[np.flatnonzero(known)[first[fresh]]] = True
+        return new
 
     def close(self) -> None:
         pass
@@ -66,7 +90,9 @@ class SensorProfile(StatefulProcessor):
 
 def sensor_profiles(readings: DataFrame) -> DataFrame:
     """One profile for each reading of a stream that delivers each sensor's readings in order from batch to batch."""
-    return readings.select("id", "seq", "vc").groupBy("id").transformWithStateInPandas(SensorProfile(), PROFILE_SCHEMA, "Append", "None")
+    schema = PROFILE_SCHEMA.replace("top3 array<int>", ", ".join(f"{name} int" for name in PLACES))
+    profiles = readings.select("id", "seq", "vc").groupBy("id").transformWithStateInPandas(SensorProfile(), schema, "Append", "None")
+    return profiles.select("seq", "id", "readings", "vc_sum", "levels", F.array_compact(F.array(*PLACES)).alias("top3"), "last3_sum")
 
 
 def streaming_sensor_profile(spark: SparkSession, base: str) -> DataFrame:

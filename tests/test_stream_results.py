@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import sys
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,34 @@ def test_sensor_profiles(spark):
     assert_same_rows(spark.read.parquet(f"{work}/out"), duckdb_views(base), profiles.SENSOR_PROFILE_SQL)
 
 
+class _Memory(dict):
+    """A sensor's state, kept in a dictionary."""
+
+    getValueState = getMapState = lambda self, *names: _Memory()
+    exists, get, containsKey, updateValue = dict.__len__, lambda self: self["value"], dict.__contains__, dict.__setitem__
+
+    def update(self, value):
+        self["value"] = value
+
+
+def test_sensor_profiles_are_worked_out_by_column():
+    def calls(count):
+        """Function calls for so many made-up readings, some without a level and some that come twice."""
+        sensor, made = profiles.SensorProfile(), []
+        sensor.init(_Memory())
+        readings = pd.DataFrame({"seq": [i // 2 for i in range(count)], "vc": [None if i % 5 == 0 else i % 7 for i in range(count)]})
+        sys.setprofile(lambda frame, event, value: made.append(event) if event in ("call", "c_call") else None)
+        try:
+            (out,) = sensor.handleInputRows(("s",), iter([readings]), None)
+        finally:
+            sys.setprofile(None)
+        assert len(out) == count and out["levels"].iloc[-1] == 7
+        return len(made)
+
+    calls(100)  # some modules are loaded at first use
+    assert calls(10_000) < 2 * calls(100)
+
+
 def test_daily_archive_keeps_every_value(spark):
     # Made-up sensor ids that are awkward in CSV files.
     ids = ["", " ", "a,b", 'say "x"', '"', '""', "two\nlines", "cr\r\nlf", "\rend", "\\", '\\"', "#no", "Äé水", "null", "\t tab ", "'", ",", "a" * 5000]
