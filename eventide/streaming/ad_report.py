@@ -76,7 +76,8 @@ def update_report(tables: BatchTables) -> Callable[[DataFrame, int], None]:
         tables.store(reached.unionByName(users).where(from_then((F.col("day") + 1) * DAY_S - 1, next_click)), "reached", batch_id)
 
         known = tables.read("clicks", batch_id - 1).unionByName(clicks).persist()
-        purchases = tables.read("purchases", batch_id - 1).unionByName(bought, allowMissingColumns=True)
+        # Kept, since with_credit() counts them before it goes through them.
+        purchases = tables.read("purchases", batch_id - 1).unionByName(bought, allowMissingColumns=True).persist()
         credited = with_credit(purchases, known).persist()
         still_open = credited.where(from_then(F.col("ts"), next_click))
         tables.store(still_open.select("user_id", "ts", "seq", F.col("now").alias("credit")), "purchases", batch_id)
@@ -92,7 +93,7 @@ def update_report(tables: BatchTables) -> Callable[[DataFrame, int], None]:
         tables.store(_totals(changes), "changes", batch_id)
         tables.store(tables.spark.createDataFrame([(now["clicks"], now["shop"])], TABLES["clocks"]).coalesce(1), "clocks", batch_id)
         tables.store_clock(None, batch_id)
-        for frame in (credited, known, users, clicks, batch):
+        for frame in (credited, purchases, known, users, clicks, batch):
             frame.unpersist()
 
     return body

@@ -54,10 +54,11 @@ def test_a_late_row_joins_two_reported_visits(spark):
     assert found == {(1, 4, 3, "bought"), (2, 1, 1, "browsed")}
 
 
-def test_known_activity_is_read_once_in_a_batch(spark):
+def counted_tables(spark, schemas, counted):
+    """Tables of batches, and a counter of the rows of table ``counted`` that are read."""
     rows_read = spark.sparkContext.accumulator(0)
 
-    def counted(parts):
+    def count(parts):
         for part in parts:
             rows_read.add(part.num_rows)
             yield part
@@ -65,15 +66,19 @@ def test_known_activity_is_read_once_in_a_batch(spark):
     class CountedTables(BatchTables):
         def read(self, name, batch_id):
             rows = super().read(name, batch_id)
-            return rows.mapInArrow(counted, rows.schema) if name == "activity" else rows
+            return rows.mapInArrow(count, rows.schema) if name == counted else rows
+
+    return CountedTables(spark, new_work_dir(spark, "read_once"), schemas), rows_read
+
 
+def test_known_activity_is_read_once_in_a_batch(spark):
     # Made-up rows: some come twice, some have no user, item, behaviour or time, and one batch is empty.
     batches = [
         [(1, 1, 5, "pv", 0), (1, 1, 5, "pv", 0), (2, None, 6, "buy", 10), (3, 1, None, None, 20), (4, 2, 5, "cart", 1800)],
         [],
         [(5, 1, 6, "buy", 1820), (6, 2, None, "pv", 3601), (7, 3, 7, "pv", None), (7, 3, 7, "pv", 9000)],
     ]
-    tables = CountedTables(spark, new_work_dir(spark, "read_once"), visits.TABLES)
+    tables, rows_read = counted_tables(spark, visits.TABLES, "activity")
     for number, rows in enumerate(batches):
         visits.report_visits(tables)(spark.createDataFrame(rows, "seq long, user_id long, item_id long, behavior string, ts long"), number)
     assert rows_read.value == sum(BatchTables.read(tables, "activity", number).count() for number in (0, 1)) == 6
@@ -124,3 +129,18 @@ def test_ad_report(spark, folder):
     assert_same_rows(ad_report.ad_report(tables), duckdb_views(base), ad_report.AD_REPORT_SQL)
     kept = tables.read("clicks", tables.last_batch()).count()
     assert folder == "odd" or 0 < kept < read_table(spark, base, "ad_click_log").count() / 2
+
+
+def test_known_purchases_are_read_once_in_a_batch(spark):
+    # Made-up clicks (with an ad) and purchases: some come twice, some have no user or time, and one batch is empty.
+    batches = [
+        [(1, 0, 1, 7, False), (1, 0, 1, 7, False), (1, 50, 1, None, True), (1, 50, 1, None, True), (None, 60, 2, None, True), (2, 70, 3, None, True)],
+        [],
+        [(2, 65, 2, 8, False), (None, 55, 3, 8, False), (1, None, 4, None, True), (1, 90, 5, None, False)],
+    ]
+    tables, rows_read = counted_tables(spark, ad_report.TABLES, "purchases")
+    for number, rows in enumerate(batches):
+        ad_report.update_report(tables)(spark.createDataFrame(rows, "user_id long, ts long, seq long, ad_id long, is_buy boolean"), number)
+    assert rows_read.value == sum(BatchTables.read(tables, "purchases", number).count() for number in (0, 1)) == 8
+    found = ad_report.ad_report(tables).select("ad_id", "clicks", "users", "purchases").collect()
+    assert sorted(tuple(row) for row in found) == [(7, 2, 1, 2), (8, 2, 2, 2)]
